@@ -1,0 +1,41 @@
+"""Dense surrogate keys without a single-partition window."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def assign_surrogate_keys(
+    df: DataFrame,
+    order_by: Sequence[Column],
+    name: str,
+    bucket: Sequence[Column],
+) -> DataFrame:
+    """Number rows 1..N with no gap in the global order ``order_by``.
+
+    A plain ``row_number()`` over an unpartitioned window moves every row into
+    one task.  Instead, ``bucket`` gives coarse ordering columns whose
+    ascending (NULLs first) order agrees with ``order_by`` - for example
+    ``floor(id / 4096)`` for an integer id.  Rows are numbered inside their
+    bucket in parallel, and each bucket is shifted by the number of rows in
+    all earlier buckets, taken from a running sum over the small table of
+    bucket sizes.  The result equals the global numbering.
+    """
+    names = [f"_bucket{i}" for i in range(len(bucket))]
+    bucketed = df.withColumns(dict(zip(names, bucket)))
+    sizes = bucketed.groupBy(*names).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy(*[F.col(n).asc_nulls_first() for n in names]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select(*names, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*names).orderBy(*order_by)
+    numbered = bucketed.withColumn("_inside", F.row_number().over(inside))
+    cond = None
+    for n in names:
+        c = numbered[n].eqNullSafe(offsets[n])
+        cond = c if cond is None else cond & c
+    joined = numbered.join(offsets, cond, "inner")
+    key = (joined["_offset"] + joined["_inside"]).cast("long").alias(name)
+    return joined.select(key, *[numbered[c] for c in df.columns])

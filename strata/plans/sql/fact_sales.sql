@@ -1,0 +1,16 @@
+-- Sales fact: every cleansed order line with the surrogate keys of its
+-- current product version and of its customer.  Unmatched lines keep a NULL
+-- key; repeated dimension matches multiply the line.
+SELECT
+  s.sls_ord_num AS order_number,
+  p.product_key,
+  c.customer_key,
+  s.sls_order_dt AS order_date,
+  s.sls_ship_dt AS shipping_date,
+  s.sls_due_dt AS due_date,
+  s.sls_sales AS sales_amount,
+  s.sls_quantity AS quantity,
+  s.sls_price AS price
+FROM {sales} s
+LEFT JOIN {dim_products} p ON upper(rtrim(s.sls_prd_key)) = upper(rtrim(p.product_number))
+LEFT JOIN {dim_customers} c ON s.sls_cust_id = c.customer_id
