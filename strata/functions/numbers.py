@@ -33,30 +33,32 @@ def strict_int(c: ColumnOrName, what: str) -> Column:
                   ).otherwise(value).cast("int")
 
 
-def repair_sales(sales: Column, quantity: Column, price: Column, sales_raw: Column) -> Column:
+def repair_sales(sales: Column, quantity: Column, price: Column, sales_missing: Column) -> Column:
     """Sales amount restated from quantity and price.
 
-    ``sales``, ``quantity`` and ``price`` are the parsed ints of the raw text;
-    ``sales_raw`` is the raw text.  The amount becomes ``quantity * |price|``
-    when the raw sales is empty, not positive, or differs from that product
-    (both known); otherwise it is kept.
+    ``sales``, ``quantity`` and ``price`` are ints; ``sales_missing`` tells
+    whether the source left the sales empty (for raw text, :func:`is_raw_null`;
+    unparseable text is not missing).  The amount becomes
+    ``quantity * |price|`` when sales is missing, not positive, or differs
+    from that product (both known); otherwise it is kept.
     """
     expected = quantity.cast("long") * F.abs(price.cast("long"))
-    bad = is_raw_null(sales_raw) | (sales <= 0) | (sales.cast("long") != expected)
+    bad = sales_missing | (sales <= 0) | (sales.cast("long") != expected)
     return F.when(bad, expected.try_cast("int")).otherwise(sales)
 
 
-def repair_price(sales: Column, quantity: Column, price: Column, price_raw: Column) -> Column:
+def repair_price(sales: Column, quantity: Column, price: Column, price_missing: Column) -> Column:
     """Unit price restated from sales and quantity.
 
     A negative price becomes its absolute value; a zero or empty price becomes
     ``sales / quantity`` truncated toward zero (NULL for a zero or unknown
-    quantity); otherwise the price is kept.  Reads the original values.
+    quantity); otherwise the price is kept.  Reads the original values;
+    ``price_missing`` tells whether the source left the price empty.
     """
     derived = F.try_divide(sales.cast("long"), F.nullif(quantity, F.lit(0)).cast("long"))
     truncated = F.when(derived >= 0, F.floor(derived)).otherwise(F.ceil(derived))
     return (
         F.when(price < 0, F.abs(price.cast("long")).try_cast("int"))
-        .when((price == 0) | is_raw_null(price_raw), truncated.try_cast("int"))
+        .when((price == 0) | price_missing, truncated.try_cast("int"))
         .otherwise(price)
     )

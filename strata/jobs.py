@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import gold, reports, silver
+from strata.plans import checks, gold, reports, silver
 from strata.plans.silver import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from strata.sources import read_raw_table
+from strata.sources.warehouse import Warehouse
 
 
 # ---- cleansed (silver) tables ------------------------------------------------
@@ -66,3 +67,121 @@ def sales_star_flat(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_by_country_category(sales_star_flat(spark, source_dir))
+
+
+# ---- data-quality checks and profiles -----------------------------------------
+
+def check_customer_id_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_customer_id_keys(silver_customers(spark, source_dir))
+
+
+def check_product_id_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_product_id_keys(silver_products(spark, source_dir))
+
+
+def check_text_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_text_whitespace(read_raw_table(spark, source_dir, "crm_prd_info"),
+                                        silver_products(spark, source_dir),
+                                        read_raw_table(spark, source_dir, "erp_px_cat_g1v2"))
+
+
+def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_product_cost(silver_products(spark, source_dir))
+
+
+def check_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_product_date_order(silver_products(spark, source_dir))
+
+
+def check_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_sales_date_order(silver_sales(spark, source_dir))
+
+
+def check_sales_unknown_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_sales_unknown_product(silver_sales(spark, source_dir), silver_products(spark, source_dir))
+
+
+def check_sales_unknown_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_sales_unknown_customer(read_raw_table(spark, source_dir, "crm_sales_details"),
+                                               silver_customers(spark, source_dir))
+
+
+def check_erp_customer_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_erp_customer_orphans(read_raw_table(spark, source_dir, "erp_cust_az12"),
+                                             silver_customers(spark, source_dir))
+
+
+def check_location_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_location_orphans(read_raw_table(spark, source_dir, "erp_loc_a101"),
+                                         silver_customers(spark, source_dir))
+
+
+def check_unused_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_unused_categories(read_raw_table(spark, source_dir, "erp_px_cat_g1v2"),
+                                          silver_products(spark, source_dir))
+
+
+def check_compact_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_compact_dates(read_raw_table(spark, source_dir, "crm_sales_details"))
+
+
+def check_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_sales_consistency(silver_sales(spark, source_dir))
+
+
+def check_birthdate_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_birthdate_range(silver_erp_customers(spark, source_dir), DEFAULT_AS_OF)
+
+
+def profile_code_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.profile_code_domains(silver_customers(spark, source_dir), silver_products(spark, source_dir),
+                                       silver_erp_customers(spark, source_dir),
+                                       silver_erp_categories(spark, source_dir))
+
+
+def profile_gender_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.profile_gender_mapping(read_raw_table(spark, source_dir, "erp_cust_az12"))
+
+
+def profile_country_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.profile_country_mapping(read_raw_table(spark, source_dir, "erp_loc_a101"))
+
+
+def check_surrogate_key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_surrogate_key_uniqueness(dim_customers(spark, source_dir), dim_products(spark, source_dir))
+
+
+def check_gold_natural_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_gold_natural_keys(dim_customers(spark, source_dir), dim_products(spark, source_dir))
+
+
+def check_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_star_integrity(sales_star_flat(spark, source_dir))
+
+
+SILVER_CHECKS = [
+    "check_customer_id_keys", "check_product_id_keys", "check_text_whitespace", "check_product_cost",
+    "check_product_date_order", "check_sales_date_order", "check_sales_unknown_product",
+    "check_sales_unknown_customer", "check_erp_customer_orphans", "check_location_orphans",
+    "check_unused_categories", "check_compact_dates", "check_sales_consistency", "check_birthdate_range",
+]
+GOLD_CHECKS = ["check_surrogate_key_uniqueness", "check_gold_natural_keys", "check_star_integrity"]
+
+
+def _run_suite(spark: SparkSession, source_dir: str, names: list[str], suite: str,
+               warehouse_dir: str | None) -> DataFrame:
+    wh = Warehouse.for_session(spark, warehouse_dir)
+    wh.create_layers()
+    kept = {name: wh.write_result(globals()[name](spark, source_dir), "audit", name) for name in names}
+    return wh.write_result(checks.summarize(kept), "audit", suite)
+
+
+def quality_suite_silver(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run every raw and cleansed-layer check, keep each check's violating rows
+    as an audit table, and store the per-check summary."""
+    return _run_suite(spark, source_dir, SILVER_CHECKS, "quality_suite_silver", warehouse_dir)
+
+
+def quality_suite_gold(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the star-schema checks, keep their violating rows and store the summary."""
+    return _run_suite(spark, source_dir, GOLD_CHECKS, "quality_suite_gold", warehouse_dir)

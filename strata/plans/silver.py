@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.functions import (
+    is_raw_null,
     map_codes,
     match_key,
     normalize_country,
@@ -113,9 +114,9 @@ def silver_sales(raw: DataFrame, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
         parse_compact_date("sls_order_dt").alias("sls_order_dt"),
         parse_compact_date("sls_ship_dt").alias("sls_ship_dt"),
         parse_compact_date("sls_due_dt").alias("sls_due_dt"),
-        repair_sales(s, q, p, F.col("sls_sales")).alias("sls_sales"),
+        repair_sales(s, q, p, is_raw_null("sls_sales")).alias("sls_sales"),
         q.alias("sls_quantity"),
-        repair_price(s, q, p, F.col("sls_price")).alias("sls_price"),
+        repair_price(s, q, p, is_raw_null("sls_price")).alias("sls_price"),
     )
     return _finish(out, "crm_sales_details", loaded_at)
 
