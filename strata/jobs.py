@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import checks, gold, reports, silver
 from strata.plans.silver import DEFAULT_AS_OF, DEFAULT_LOADED_AT
+from strata.operators import repeated_rows
 from strata.sources import read_raw_table
 from strata.sources.warehouse import Warehouse
 
@@ -69,6 +70,34 @@ def revenue_by_country_category(spark: SparkSession, source_dir: str) -> DataFra
     return reports.revenue_by_country_category(sales_star_flat(spark, source_dir))
 
 
+def _star_report(name):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return getattr(reports, name)(sales_star_flat(spark, source_dir))
+    job.__name__ = name
+    job.__doc__ = getattr(reports, name).__doc__
+    return job
+
+
+sales_by_month = _star_report("sales_by_month")
+sales_running_totals = _star_report("sales_running_totals")
+top_products_by_revenue = _star_report("top_products_by_revenue")
+top_customers_per_country = _star_report("top_customers_per_country")
+category_revenue_share = _star_report("category_revenue_share")
+product_yearly_performance = _star_report("product_yearly_performance")
+customer_report = _star_report("customer_report")
+product_report = _star_report("product_report")
+sales_by_age_band_gender = _star_report("sales_by_age_band_gender")
+shipping_lead_times = _star_report("shipping_lead_times")
+gross_margin_by_category = _star_report("gross_margin_by_category")
+customer_cohorts = _star_report("customer_cohorts")
+product_pairs_in_orders = _star_report("product_pairs_in_orders")
+
+
+def repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order lines delivered more than once, with their number of copies."""
+    return repeated_rows(read_raw_table(spark, source_dir, "crm_sales_details"), "copies")
+
+
 # ---- data-quality checks and profiles -----------------------------------------
 
 def check_customer_id_keys(spark: SparkSession, source_dir: str) -> DataFrame:
