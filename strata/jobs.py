@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import checks, gold, reports, silver
+from strata import schemas
+from strata.plans import checks, gold, reports, silver, warehouse
 from strata.plans.silver import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from strata.operators import repeated_rows
 from strata.sources import read_raw_table
@@ -188,29 +189,37 @@ def check_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.check_star_integrity(sales_star_flat(spark, source_dir))
 
 
-SILVER_CHECKS = [
-    "check_customer_id_keys", "check_product_id_keys", "check_text_whitespace", "check_product_cost",
-    "check_product_date_order", "check_sales_date_order", "check_sales_unknown_product",
-    "check_sales_unknown_customer", "check_erp_customer_orphans", "check_location_orphans",
-    "check_unused_categories", "check_compact_dates", "check_sales_consistency", "check_birthdate_range",
-]
-GOLD_CHECKS = ["check_surrogate_key_uniqueness", "check_gold_natural_keys", "check_star_integrity"]
-
-
-def _run_suite(spark: SparkSession, source_dir: str, names: list[str], suite: str,
-               warehouse_dir: str | None) -> DataFrame:
-    wh = Warehouse.for_session(spark, warehouse_dir)
-    wh.create_layers()
-    kept = {name: wh.write_result(globals()[name](spark, source_dir), "audit", name) for name in names}
-    return wh.write_result(checks.summarize(kept), "audit", suite)
+def _raw_and_cleansed(spark: SparkSession, source_dir: str):
+    raw = {t: read_raw_table(spark, source_dir, t) for t in schemas.TABLE_ORDER}
+    cleansed = {t: silver.cleanse(t, raw[t], DEFAULT_AS_OF, DEFAULT_LOADED_AT) for t in schemas.TABLE_ORDER}
+    return raw, cleansed
 
 
 def quality_suite_silver(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run every raw and cleansed-layer check, keep each check's violating rows
     as an audit table, and store the per-check summary."""
-    return _run_suite(spark, source_dir, SILVER_CHECKS, "quality_suite_silver", warehouse_dir)
+    raw, cleansed = _raw_and_cleansed(spark, source_dir)
+    wh = Warehouse.for_session(spark, warehouse_dir)
+    wh.create_layers()
+    return checks.run_suite(wh, checks.silver_layer_checks(raw, cleansed, DEFAULT_AS_OF), "quality_suite_silver")
 
 
 def quality_suite_gold(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the star-schema checks, keep their violating rows and store the summary."""
-    return _run_suite(spark, source_dir, GOLD_CHECKS, "quality_suite_gold", warehouse_dir)
+    _, cleansed = _raw_and_cleansed(spark, source_dir)
+    dc = gold.dim_customers(cleansed["crm_cust_info"], cleansed["erp_cust_az12"], cleansed["erp_loc_a101"])
+    dp = gold.dim_products(cleansed["crm_prd_info"], cleansed["erp_px_cat_g1v2"])
+    star = gold.sales_star_flat(cleansed["crm_sales_details"], dp, dc)
+    wh = Warehouse.for_session(spark, warehouse_dir)
+    wh.create_layers()
+    return checks.run_suite(wh, checks.gold_layer_checks(dc, dp, star), "quality_suite_gold")
+
+
+def preview_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to ten rows of each raw table, in long form, to browse the extracts."""
+    return warehouse.preview({t: read_raw_table(spark, source_dir, t) for t in schemas.TABLE_ORDER})
+
+
+def validate_bronze_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values the cleansed load would reject; empty means the load can run."""
+    return warehouse.validate_bronze_types({t: read_raw_table(spark, source_dir, t) for t in schemas.TABLE_ORDER})

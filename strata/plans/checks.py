@@ -181,3 +181,42 @@ def summarize(results: dict[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("check_name"), "violations")
         counted = one if counted is None else counted.unionByName(one)
     return counted.withColumn("passed", F.col("violations") == 0)
+
+
+def silver_layer_checks(raw: dict[str, DataFrame], cleansed: dict[str, DataFrame],
+                        as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The raw and cleansed-layer checks, by name, over the given tables."""
+    c, p, s = cleansed["crm_cust_info"], cleansed["crm_prd_info"], cleansed["crm_sales_details"]
+    return {
+        "check_customer_id_keys": check_customer_id_keys(c),
+        "check_product_id_keys": check_product_id_keys(p),
+        "check_text_whitespace": check_text_whitespace(raw["crm_prd_info"], p, raw["erp_px_cat_g1v2"]),
+        "check_product_cost": check_product_cost(p),
+        "check_product_date_order": check_product_date_order(p),
+        "check_sales_date_order": check_sales_date_order(s),
+        "check_sales_unknown_product": check_sales_unknown_product(s, p),
+        "check_sales_unknown_customer": check_sales_unknown_customer(raw["crm_sales_details"], c),
+        "check_erp_customer_orphans": check_erp_customer_orphans(raw["erp_cust_az12"], c),
+        "check_location_orphans": check_location_orphans(raw["erp_loc_a101"], c),
+        "check_unused_categories": check_unused_categories(raw["erp_px_cat_g1v2"], p),
+        "check_compact_dates": check_compact_dates(raw["crm_sales_details"]),
+        "check_sales_consistency": check_sales_consistency(s),
+        "check_birthdate_range": check_birthdate_range(cleansed["erp_cust_az12"], as_of),
+    }
+
+
+def gold_layer_checks(dim_customers: DataFrame, dim_products: DataFrame, star: DataFrame) -> dict[str, DataFrame]:
+    """The star-schema checks, by name."""
+    return {
+        "check_surrogate_key_uniqueness": check_surrogate_key_uniqueness(dim_customers, dim_products),
+        "check_gold_natural_keys": check_gold_natural_keys(dim_customers, dim_products),
+        "check_star_integrity": check_star_integrity(star),
+    }
+
+
+def run_suite(wh, results: dict[str, DataFrame], suite: str) -> DataFrame:
+    """Store each check's violating rows as an audit table, then store and
+    return the per-check summary, counted from the stored rows.  A failing
+    check does not stop the others."""
+    kept = {name: wh.write_result(df, "audit", f"{suite}__{name}") for name, df in results.items()}
+    return wh.write_result(summarize(kept), "audit", suite)

@@ -1,10 +1,11 @@
 """Independent DuckDB statements of the checks in :mod:`strata.plans.checks`."""
 
-from strata.plans.gold_sql import CUSTOMER_DIMENSION, FLAT_STAR, PRODUCT_DIMENSION
+from strata.plans.gold_sql import CUSTOMER_DIMENSION, FLAT_STAR, PRODUCT_DIMENSION, SALES_FACT
 from strata.plans.silver_sql import (
     CLEANSED_CATEGORIES,
     CLEANSED_CUSTOMERS,
     CLEANSED_ERP_CUSTOMERS,
+    CLEANSED_LOCATIONS,
     CLEANSED_PRODUCTS,
     CLEANSED_SALES,
     _int,
@@ -198,3 +199,23 @@ WITH star AS ({FLAT_STAR})
 SELECT order_number, product_key, customer_key, order_date, shipping_date, due_date, sales_amount, quantity, price
 FROM star WHERE customer_id IS NULL OR product_number IS NULL
 """
+
+
+PUBLISHED_VIEW_ROWS = f"""
+SELECT 'gold' AS layer, 'dim_customers' AS view_name, CAST((SELECT count(*) FROM ({CUSTOMER_DIMENSION})) AS BIGINT) AS rows
+UNION ALL SELECT 'gold', 'dim_products', CAST((SELECT count(*) FROM ({PRODUCT_DIMENSION})) AS BIGINT)
+UNION ALL SELECT 'gold', 'fact_sales', CAST((SELECT count(*) FROM ({SALES_FACT})) AS BIGINT)
+"""
+
+_SILVER_BY_TABLE = {
+    "crm_cust_info": CLEANSED_CUSTOMERS, "crm_prd_info": CLEANSED_PRODUCTS, "crm_sales_details": CLEANSED_SALES,
+    "erp_cust_az12": CLEANSED_ERP_CUSTOMERS, "erp_loc_a101": CLEANSED_LOCATIONS, "erp_px_cat_g1v2": CLEANSED_CATEGORIES,
+}
+
+WAREHOUSE_OBJECT_ROWS = "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}"
+     for t in _SILVER_BY_TABLE]
+    + [f"SELECT 'silver', '{t}', CAST((SELECT count(*) FROM ({q})) AS BIGINT)" for t, q in _SILVER_BY_TABLE.items()]
+    + [f"SELECT 'gold', 'dim_customers', CAST((SELECT count(*) FROM ({CUSTOMER_DIMENSION})) AS BIGINT)",
+       f"SELECT 'gold', 'dim_products', CAST((SELECT count(*) FROM ({PRODUCT_DIMENSION})) AS BIGINT)",
+       f"SELECT 'gold', 'fact_sales', CAST((SELECT count(*) FROM ({SALES_FACT})) AS BIGINT)"])
