@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import schemas
-from strata.plans import checks, gold, reports, silver, warehouse
+from strata.plans import approx, checks, gold, models, reports, silver, warehouse
 from strata.plans.silver import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from strata.operators import repeated_rows
 from strata.sources import read_raw_table
@@ -94,6 +94,26 @@ customer_cohorts = _star_report("customer_cohorts")
 product_pairs_in_orders = _star_report("product_pairs_in_orders")
 
 
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(sales_star_flat(spark, source_dir))
+
+
+def approx_sales_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_sales_quantiles_by_category(sales_star_flat(spark, source_dir))
+
+
+def approx_top_products_by_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_products_by_lines(fact_sales(spark, source_dir))
+
+
+def forecast_monthly_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.forecast_monthly_category_sales(sales_star_flat(spark, source_dir))
+
+
+def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_value_segments(sales_star_flat(spark, source_dir))
+
+
 def repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order lines delivered more than once, with their number of copies."""
     return repeated_rows(read_raw_table(spark, source_dir, "crm_sales_details"), "copies")

@@ -1,6 +1,7 @@
 """Independent DuckDB statements of the reports in :mod:`strata.plans.reports`."""
 
-from strata.plans.gold_sql import FLAT_STAR
+from strata.plans.gold_sql import FLAT_STAR, SALES_FACT
+from strata.plans.silver_sql import CLEANSED_SALES
 
 REVENUE_BY_COUNTRY_CATEGORY = f"""
 WITH star AS ({FLAT_STAR})
@@ -190,3 +191,17 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due
 FROM crm_sales_details
 GROUP BY ALL HAVING count(*) > 1
 """
+
+PRODUCTS_ON_OVER_ONE_PERCENT_OF_LINES = f"""
+WITH f AS ({SALES_FACT}),
+c AS (SELECT product_key, count(*) AS lines FROM f GROUP BY product_key)
+SELECT product_key, CAST(lines AS DOUBLE) / (SELECT sum(lines) FROM c) AS est_share
+FROM c WHERE product_key IS NOT NULL AND CAST(lines AS DOUBLE) / (SELECT sum(lines) FROM c) > 0.01
+"""
+
+DAILY_REVENUE = f"""
+WITH s AS ({CLEANSED_SALES})
+SELECT sls_order_dt AS order_date, CAST(sum(sls_sales) AS BIGINT) AS total_sales,
+       CAST(sum(sls_quantity) AS BIGINT) AS total_quantity, CAST(count(*) AS BIGINT) AS line_count
+FROM s WHERE sls_order_dt IS NOT NULL GROUP BY sls_order_dt
+"""
