@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import match_key
@@ -22,10 +22,6 @@ from strata.plans import silver
 from strata.sources.warehouse import Warehouse
 
 
-def _table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
 def _write_version(wh: Warehouse, df: DataFrame, layer: str, table: str) -> DataFrame:
     """Write ``df`` as a new version folder of ``layer.table`` and make it current."""
     path = f"{wh.path(layer, table)}/v{time.time_ns()}"
@@ -37,10 +33,7 @@ def _write_version(wh: Warehouse, df: DataFrame, layer: str, table: str) -> Data
 
 
 def _delivery_log(wh: Warehouse) -> str:
-    name = wh.name("audit", "applied_deliveries")
-    wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (target string, delivery_id string, applied_at timestamp) "
-                 f"USING parquet LOCATION '{wh.path('audit', 'applied_deliveries')}'")
-    return name
+    return wh.bind_table("audit", "applied_deliveries", "target string, delivery_id string, applied_at timestamp")
 
 
 def _already_applied(wh: Warehouse, target: str, delivery_id: str) -> bool:
@@ -79,10 +72,9 @@ def upsert_customers(wh: Warehouse, delivery: DataFrame, delivery_id: str,
     Keeps, per raw customer id, the record the full cleansing would keep over
     all deliveries so far.  Returns the cleansed table.
     """
-    spark = wh.spark
     wh.create_layers()
     state_name = wh.name("silver", "crm_cust_info_records")
-    state = spark.table(state_name) if _table_exists(spark, state_name) else None
+    state = wh.current("silver", "crm_cust_info_records")
     if not _already_applied(wh, state_name, delivery_id):
         merged = merge_customer_records(state, delivery, delivery_id, delivered_at or dt.datetime.now())
         state = _write_version(wh, merged, "silver", "crm_cust_info_records")
@@ -120,10 +112,9 @@ def merge_products(wh: Warehouse, delivery: DataFrame, delivery_id: str,
                    delivered_at: dt.datetime | None = None) -> DataFrame:
     """Merge one raw product delivery into the product version history and
     rewrite the cleansed product table.  Returns the cleansed table."""
-    spark = wh.spark
     wh.create_layers()
     state_name = wh.name("silver", "crm_prd_info_versions")
-    state = spark.table(state_name) if _table_exists(spark, state_name) else None
+    state = wh.current("silver", "crm_prd_info_versions")
     if not _already_applied(wh, state_name, delivery_id):
         merged = merge_product_versions(state, delivery, delivery_id, delivered_at or dt.datetime.now())
         state = _write_version(wh, merged, "silver", "crm_prd_info_versions")
@@ -188,10 +179,8 @@ def scd2_merge(history: DataFrame | None, snapshot: DataFrame, key: str, tracked
 def record_dimension_history(wh: Warehouse, snapshot: DataFrame, key: str, tracked: list[str],
                              load_date: dt.date, table: str = "dim_customers_history") -> DataFrame:
     """Apply one dimension snapshot to the stored type-2 history table."""
-    spark = wh.spark
     wh.create_layers()
-    name = wh.name("gold", table)
-    history = spark.table(name) if _table_exists(spark, name) else None
+    history = wh.current("gold", table)
     if history is not None and history.where(F.col("valid_from") >= F.lit(load_date)).limit(1).collect():
         return history  # this load (or a later one) is already recorded
     return _write_version(wh, scd2_merge(history, snapshot, key, tracked, load_date), "gold", table)

@@ -195,9 +195,7 @@ def preview(raw: dict[str, DataFrame], n: int = 10) -> DataFrame:
 def write_load_report(spark: SparkSession, wh: Warehouse, report: LoadReport, run_id: str) -> None:
     """Append a run's report rows to the audit table ``load_report``."""
     wh.create_layers()
-    name = wh.name("audit", "load_report")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (run_id string, {REPORT_DDL}) USING parquet "
-              f"LOCATION '{wh.path('audit', 'load_report')}'")
+    name = wh.bind_table("audit", "load_report", f"run_id string, {REPORT_DDL}")
     report.frame(spark).select(F.lit(run_id).alias("run_id"), "*").write.insertInto(name)
 
 

@@ -9,6 +9,7 @@ again on every read.
 
 from __future__ import annotations
 
+import re
 import time
 from dataclasses import dataclass
 
@@ -18,6 +19,12 @@ from pyspark.sql import functions as F
 LAYERS = ("bronze", "silver", "gold", "audit")
 
 
+def _bare(path: str) -> str:
+    """A path without its ``scheme:`` / ``scheme://`` prefix or trailing slash,
+    so that ``file:/a/b``, ``file:///a/b`` and ``/a/b`` compare equal."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//)?", "", path).rstrip("/")
+
+
 def session_work_dir(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
@@ -67,6 +74,32 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{self.path(layer, table)}'")
 
+    def bind_table(self, layer: str, table: str, ddl: str) -> str:
+        """Make ``layer.table`` name this warehouse's folder for it, keeping any
+        rows already stored there (for tables that are appended to)."""
+        name = self.name(layer, table)
+        if self.owns(layer, table):
+            return name
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{self.path(layer, table)}'")
+        return name
+
+    def owns(self, layer: str, table: str) -> bool:
+        """Whether ``layer.table`` exists and stores its data in this
+        warehouse's folder for it (or a version folder beneath it)."""
+        name = self.name(layer, table)
+        if not self.spark.catalog.tableExists(name):
+            return False
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+        if not rows:
+            return False
+        location, mine = _bare(rows[0]["data_type"]), _bare(self.path(layer, table))
+        return location == mine or location.startswith(mine + "/")
+
+    def current(self, layer: str, table: str) -> DataFrame | None:
+        """The table if this warehouse holds it, else None."""
+        return self.read(layer, table) if self.owns(layer, table) else None
+
     def overwrite(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a table's contents with ``df`` (columns in table order) and
         return the number of rows written, counted during the write itself."""
