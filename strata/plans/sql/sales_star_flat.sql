@@ -1,10 +1,56 @@
--- The star flattened into one wide table: each fact row with the attributes
--- of its customer and product dimension rows.
+-- The star flattened into one wide table: each cleansed order line with the
+-- surrogate key and attributes of its current product version and customer.
 --
--- Surrogate keys are unique, so joining the fact back to a dimension on its
--- surrogate key returns exactly the dimension row the fact was keyed from.
--- Joining each dimension once, on the natural key that produced the
--- surrogate key, gives the same rows with one join per dimension instead of two.
+-- Surrogate keys are unique, so joining a fact back to a dimension on its
+-- surrogate key returns exactly the dimension row it was keyed from; each
+-- dimension is therefore joined once, on the natural key.
+--
+-- Hot keys are split.  A customer or product holding more than a fixed share
+-- of all lines (so only a bounded number of keys can be hot, which bounds the
+-- broadcast hot-key tables) and more than a set number of lines gets
+-- ceil(lines / lines-per-salt) salts: its order lines are spread over that
+-- many join keys by a hash of the line, and only its dimension rows are
+-- copied once per salt.  Every other key joins with salt 0, unchanged.
+WITH s AS (
+  SELECT *, upper(rtrim(sls_prd_key)) AS product_match FROM {sales}
+),
+line_total AS (
+  SELECT count(*) AS n FROM s
+),
+hot_customers AS (
+  SELECT sls_cust_id AS k, CAST(ceil(count(*) / {rows_per_salt}) AS INT) AS salts
+  FROM s WHERE sls_cust_id IS NOT NULL GROUP BY sls_cust_id
+  HAVING count(*) > {rows_per_salt} AND count(*) * {hot_share_inverse} > (SELECT n FROM line_total)
+),
+hot_products AS (
+  SELECT product_match AS k, CAST(ceil(count(*) / {rows_per_salt}) AS INT) AS salts
+  FROM s WHERE product_match IS NOT NULL GROUP BY product_match
+  HAVING count(*) > {rows_per_salt} AND count(*) * {hot_share_inverse} > (SELECT n FROM line_total)
+),
+salted AS (
+  SELECT /*+ BROADCAST(hc), BROADCAST(hp) */ s.*,
+    CASE WHEN hc.k IS NULL THEN 0
+         ELSE CAST(pmod(xxhash64(s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_sales, s.sls_quantity),
+                        hc.salts) AS INT) END AS customer_salt,
+    CASE WHEN hp.k IS NULL THEN 0
+         ELSE CAST(pmod(xxhash64(s.sls_ord_num, s.sls_cust_id, s.sls_order_dt, s.sls_sales, s.sls_quantity),
+                        hp.salts) AS INT) END AS product_salt
+  FROM s
+  LEFT JOIN hot_customers hc ON s.sls_cust_id = hc.k
+  LEFT JOIN hot_products hp ON s.product_match = hp.k
+),
+p AS (
+  SELECT /*+ BROADCAST(hp) */ d.*, upper(rtrim(d.product_number)) AS product_match,
+    explode(CASE WHEN hp.k IS NULL THEN array(0) ELSE sequence(0, hp.salts - 1) END) AS product_salt
+  FROM {dim_products} d
+  LEFT JOIN hot_products hp ON upper(rtrim(d.product_number)) = hp.k
+),
+c AS (
+  SELECT /*+ BROADCAST(hc) */ d.*,
+    explode(CASE WHEN hc.k IS NULL THEN array(0) ELSE sequence(0, hc.salts - 1) END) AS customer_salt
+  FROM {dim_customers} d
+  LEFT JOIN hot_customers hc ON d.customer_id = hc.k
+)
 SELECT
   s.sls_ord_num AS order_number,
   p.product_key,
@@ -26,6 +72,6 @@ SELECT
   p.subcategory,
   p.product_line,
   p.cost
-FROM {sales} s
-LEFT JOIN {dim_products} p ON upper(rtrim(s.sls_prd_key)) = upper(rtrim(p.product_number))
-LEFT JOIN {dim_customers} c ON s.sls_cust_id = c.customer_id
+FROM salted s
+LEFT JOIN p ON s.product_match = p.product_match AND s.product_salt = p.product_salt
+LEFT JOIN c ON s.sls_cust_id = c.customer_id AND s.customer_salt = c.customer_salt

@@ -19,12 +19,16 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+# Lookup tables that stay small are read as they are.
+LOOKUP_TABLES = {"erp_px_cat_g1v2"}
+
+
 def read_raw_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """One raw table stored as ``<source_dir>/<table>.parquet``, columns in
     declared order.  Column selection reaches the Parquet scan, so a job that
     needs two columns reads two."""
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
-    return spread_small_scan(df.select(*schemas.BRONZE_COLUMNS[table]))
+    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet").select(*schemas.BRONZE_COLUMNS[table])
+    return df if table in LOOKUP_TABLES else spread_small_scan(df)
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
