@@ -26,12 +26,13 @@ def assign_surrogate_keys(
     """
     names = [f"_bucket{i}" for i in range(len(bucket))]
     bucketed = df.withColumns(dict(zip(names, bucket)))
-    sizes = bucketed.groupBy(*names).agg(F.count(F.lit(1)).alias("_size"))
+    inside = Window.partitionBy(*names).orderBy(*order_by)
+    numbered = bucketed.withColumn("_inside", F.row_number().over(inside))
+    # Bucket sizes are read off the numbered rows, so the input is computed once.
+    sizes = numbered.groupBy(*names).agg(F.max("_inside").alias("_size"))
     before = Window.orderBy(*[F.col(n).asc_nulls_first() for n in names]).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = sizes.select(*names, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*names).orderBy(*order_by)
-    numbered = bucketed.withColumn("_inside", F.row_number().over(inside))
     cond = None
     for n in names:
         c = numbered[n].eqNullSafe(offsets[n])

@@ -4,7 +4,8 @@
 -- Text keys compare ignoring case and trailing spaces.  Both lookups join on
 -- the same key expression, so the customer side is shuffled once.
 -- The dense key is computed per bucket of 4096 ids in parallel and shifted by
--- the rows of all earlier buckets, which equals a global row_number().
+-- the rows of all earlier buckets, which equals a global row_number().  Bucket
+-- sizes are read off the numbered rows, so the joins above run once.
 WITH joined AS (
   SELECT
     c.cst_id AS customer_id,
@@ -34,8 +35,7 @@ bucket_offsets AS (
   SELECT bucket,
     coalesce(sum(rows_in_bucket) OVER (
       ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rows_before
-  FROM (SELECT floor(customer_id / 4096) AS bucket, count(*) AS rows_in_bucket
-        FROM joined GROUP BY floor(customer_id / 4096))
+  FROM (SELECT bucket, max(row_in_bucket) AS rows_in_bucket FROM numbered GROUP BY bucket)
 )
 SELECT
   CAST(o.rows_before + n.row_in_bucket AS BIGINT) AS customer_key,

@@ -3,7 +3,8 @@
 --
 -- Buckets are (start date, first six characters of the product number),
 -- whose order agrees with the numbering order, so rows are numbered per
--- bucket in parallel and shifted by the rows of all earlier buckets.
+-- bucket in parallel and shifted by the rows of all earlier buckets, whose
+-- sizes are read off the numbered rows.
 WITH joined AS (
   SELECT
     p.prd_id AS product_id,
@@ -36,9 +37,8 @@ bucket_offsets AS (
     coalesce(sum(rows_in_bucket) OVER (
       ORDER BY bucket_date, bucket_prefix
       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rows_before
-  FROM (SELECT start_date AS bucket_date, substring(product_number, 1, 6) AS bucket_prefix,
-               count(*) AS rows_in_bucket
-        FROM joined GROUP BY start_date, substring(product_number, 1, 6))
+  FROM (SELECT bucket_date, bucket_prefix, max(row_in_bucket) AS rows_in_bucket
+        FROM numbered GROUP BY bucket_date, bucket_prefix)
 )
 SELECT
   CAST(o.rows_before + n.row_in_bucket AS BIGINT) AS product_key,

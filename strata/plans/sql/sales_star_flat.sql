@@ -14,18 +14,22 @@
 WITH s AS (
   SELECT *, upper(rtrim(sls_prd_key)) AS product_match FROM {sales}
 ),
-line_total AS (
-  SELECT count(*) AS n FROM s
+key_counts AS (
+  -- one pass: lines per customer (g = 1), per product (g = 2) and in total (g = 3)
+  SELECT sls_cust_id, product_match, grouping_id() AS g, count(*) AS lines
+  FROM s GROUP BY GROUPING SETS ((sls_cust_id), (product_match), ())
 ),
 hot_customers AS (
-  SELECT sls_cust_id AS k, CAST(ceil(count(*) / {rows_per_salt}) AS INT) AS salts
-  FROM s WHERE sls_cust_id IS NOT NULL GROUP BY sls_cust_id
-  HAVING count(*) > {rows_per_salt} AND count(*) * {hot_share_inverse} > (SELECT n FROM line_total)
+  SELECT sls_cust_id AS k, CAST(ceil(lines / {rows_per_salt}) AS INT) AS salts
+  FROM key_counts
+  WHERE g = 1 AND sls_cust_id IS NOT NULL AND lines > {rows_per_salt}
+    AND lines * {hot_share_inverse} > (SELECT lines FROM key_counts WHERE g = 3)
 ),
 hot_products AS (
-  SELECT product_match AS k, CAST(ceil(count(*) / {rows_per_salt}) AS INT) AS salts
-  FROM s WHERE product_match IS NOT NULL GROUP BY product_match
-  HAVING count(*) > {rows_per_salt} AND count(*) * {hot_share_inverse} > (SELECT n FROM line_total)
+  SELECT product_match AS k, CAST(ceil(lines / {rows_per_salt}) AS INT) AS salts
+  FROM key_counts
+  WHERE g = 2 AND product_match IS NOT NULL AND lines > {rows_per_salt}
+    AND lines * {hot_share_inverse} > (SELECT lines FROM key_counts WHERE g = 3)
 ),
 salted AS (
   SELECT /*+ BROADCAST(hc), BROADCAST(hp) */ s.*,
