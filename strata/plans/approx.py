@@ -41,7 +41,9 @@ def approx_top_products_by_lines(fact: DataFrame, min_share: float = 0.01) -> Da
     total is the sum of those counts, taken as a scalar subquery over the same
     small aggregate, so the shares are exact.
     """
-    counts = fact.groupBy("product_key").agg(F.count(F.lit(1)).alias("lines"))
+    # One row per product: checkpointed (to the session's checkpoint folder) so the
+    # total below reads the stored counts instead of recomputing the facts.
+    counts = fact.groupBy("product_key").agg(F.count(F.lit(1)).alias("lines")).checkpoint()
     total = counts.select(F.sum("lines")).scalar()
     share = F.col("lines").cast("double") / total
     return counts.where(F.col("product_key").isNotNull() & (share > min_share)).select(
