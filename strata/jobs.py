@@ -114,6 +114,18 @@ def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.customer_value_segments(sales_star_flat(spark, source_dir))
 
 
+def customer_source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many CRM customers the ERP demographics and locations enrich."""
+    return reports.customer_source_coverage(silver_customers(spark, source_dir),
+                                            silver_erp_customers(spark, source_dir),
+                                            silver_erp_locations(spark, source_dir))
+
+
+def check_order_line_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose lines disagree on customer or dates."""
+    return checks.check_order_line_agreement(silver_sales(spark, source_dir))
+
+
 def repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order lines delivered more than once, with their number of copies."""
     return repeated_rows(read_raw_table(spark, source_dir, "crm_sales_details"), "copies")

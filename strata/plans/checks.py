@@ -220,3 +220,25 @@ def run_suite(wh, results: dict[str, DataFrame], suite: str) -> DataFrame:
     check does not stop the others."""
     kept = {name: wh.write_result(df, "audit", f"{suite}__{name}") for name, df in results.items()}
     return wh.write_result(summarize(kept), "audit", suite)
+
+
+def check_order_line_agreement(sales: DataFrame) -> DataFrame:
+    """Orders whose lines disagree on the customer or on any of the three dates.
+
+    All lines of an order should share them.  A column disagrees when its
+    non-NULL values differ or when some lines have it and others do not.
+    Only min, max and counts are needed, so every aggregate combines
+    partially before the shuffle.
+    """
+    def differs(c: str):
+        return ((F.min(c) < F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))))).alias(
+            f"{c}_differs")
+
+    per_order = sales.where(F.col("sls_ord_num").isNotNull()).groupBy("sls_ord_num").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        differs("sls_cust_id"), differs("sls_order_dt"), differs("sls_ship_dt"), differs("sls_due_dt"))
+    flags = ["sls_cust_id_differs", "sls_order_dt_differs", "sls_ship_dt_differs", "sls_due_dt_differs"]
+    cond = None
+    for f in flags:
+        cond = F.col(f) if cond is None else cond | F.col(f)
+    return per_order.where(cond)

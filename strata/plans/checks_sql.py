@@ -219,3 +219,18 @@ WAREHOUSE_OBJECT_ROWS = "\nUNION ALL\n".join(
     + [f"SELECT 'gold', 'dim_customers', CAST((SELECT count(*) FROM ({CUSTOMER_DIMENSION})) AS BIGINT)",
        f"SELECT 'gold', 'dim_products', CAST((SELECT count(*) FROM ({PRODUCT_DIMENSION})) AS BIGINT)",
        f"SELECT 'gold', 'fact_sales', CAST((SELECT count(*) FROM ({SALES_FACT})) AS BIGINT)"])
+
+ORDERS_WITH_DISAGREEING_LINES = f"""
+WITH s AS ({CLEANSED_SALES}),
+o AS (
+  SELECT sls_ord_num, CAST(count(*) AS BIGINT) AS line_count,
+    min(sls_cust_id) < max(sls_cust_id) OR (count(sls_cust_id) > 0 AND count(sls_cust_id) < count(*)) AS sls_cust_id_differs,
+    min(sls_order_dt) < max(sls_order_dt) OR (count(sls_order_dt) > 0 AND count(sls_order_dt) < count(*)) AS sls_order_dt_differs,
+    min(sls_ship_dt) < max(sls_ship_dt) OR (count(sls_ship_dt) > 0 AND count(sls_ship_dt) < count(*)) AS sls_ship_dt_differs,
+    min(sls_due_dt) < max(sls_due_dt) OR (count(sls_due_dt) > 0 AND count(sls_due_dt) < count(*)) AS sls_due_dt_differs
+  FROM s WHERE sls_ord_num IS NOT NULL GROUP BY sls_ord_num
+)
+SELECT * FROM o
+WHERE coalesce(sls_cust_id_differs, false) OR coalesce(sls_order_dt_differs, false)
+   OR coalesce(sls_ship_dt_differs, false) OR coalesce(sls_due_dt_differs, false)
+"""

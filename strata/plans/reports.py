@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import calendar_months_between
+from strata.functions import calendar_months_between, match_key
 from strata.plans.silver import DEFAULT_AS_OF
 
 
@@ -253,3 +253,30 @@ def product_pairs_in_orders(star: DataFrame, min_support: int = 5) -> DataFrame:
     sb = frequent.select(F.col("product_key").alias("product_b"), F.col("support").alias("support_b"))
     return pairs.join(sa, "product_a").join(sb, "product_b").select(
         "product_a", "product_b", "order_count", "support_a", "support_b")
+
+
+def customer_source_coverage(customers: DataFrame, erp_customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """How many cleansed CRM customer rows the ERP extracts enrich: with
+    demographics, with a location, with both and with neither.
+
+    Each ERP side is reduced to its distinct match keys first, so repeated
+    ERP rows neither multiply customers nor travel through the join.
+    """
+    e = erp_customers.where(F.col("cid").isNotNull()).select(match_key("cid").alias("_k")).distinct() \
+        .withColumn("_e", F.lit(True))
+    loc = locations.where(F.col("cid").isNotNull()).select(match_key("cid").alias("_k")).distinct() \
+        .withColumn("_l", F.lit(True))
+    c = customers.select(match_key("cst_key").alias("_k"))
+    flagged = c.join(e, "_k", "left").join(loc, "_k", "left").select(
+        F.coalesce("_e", F.lit(False)).alias("e"), F.coalesce("_l", F.lit(False)).alias("l"))
+
+    def count_if(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    return flagged.agg(
+        F.count(F.lit(1)).alias("customers"),
+        count_if(F.col("e")).alias("with_demographics"),
+        count_if(F.col("l")).alias("with_location"),
+        count_if(F.col("e") & F.col("l")).alias("with_both"),
+        count_if(~F.col("e") & ~F.col("l")).alias("with_neither"),
+    )

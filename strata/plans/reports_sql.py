@@ -1,7 +1,7 @@
 """Independent DuckDB statements of the reports in :mod:`strata.plans.reports`."""
 
 from strata.plans.gold_sql import FLAT_STAR, SALES_FACT
-from strata.plans.silver_sql import CLEANSED_SALES
+from strata.plans.silver_sql import CLEANSED_CUSTOMERS, CLEANSED_ERP_CUSTOMERS, CLEANSED_LOCATIONS, CLEANSED_SALES
 
 REVENUE_BY_COUNTRY_CATEGORY = f"""
 WITH star AS ({FLAT_STAR})
@@ -205,3 +205,18 @@ SELECT sls_order_dt AS order_date, CAST(sum(sls_sales) AS BIGINT) AS total_sales
        CAST(sum(sls_quantity) AS BIGINT) AS total_quantity, CAST(count(*) AS BIGINT) AS line_count
 FROM s WHERE sls_order_dt IS NOT NULL GROUP BY sls_order_dt
 """
+
+CUSTOMER_SOURCE_COVERAGE = f"""
+WITH c AS ({CLEANSED_CUSTOMERS}), e AS ({CLEANSED_ERP_CUSTOMERS}), l AS ({CLEANSED_LOCATIONS}),
+f AS (
+  SELECT EXISTS (SELECT 1 FROM e WHERE upper(rtrim(e.cid, ' ')) = upper(rtrim(c.cst_key, ' '))) AS has_e,
+         EXISTS (SELECT 1 FROM l WHERE upper(rtrim(l.cid, ' ')) = upper(rtrim(c.cst_key, ' '))) AS has_l
+  FROM c
+)
+SELECT CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE has_e) AS BIGINT) AS with_demographics,
+       CAST(count(*) FILTER (WHERE has_l) AS BIGINT) AS with_location,
+       CAST(count(*) FILTER (WHERE has_e AND has_l) AS BIGINT) AS with_both,
+       CAST(count(*) FILTER (WHERE NOT has_e AND NOT has_l) AS BIGINT) AS with_neither
+FROM f
+"""

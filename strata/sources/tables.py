@@ -15,8 +15,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     more splits than cores and pass through untouched, so this costs a
     shuffle only where the data is small enough for it to be cheap.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect) read as they are
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 # Lookup tables that stay small are read as they are.

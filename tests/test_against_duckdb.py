@@ -61,6 +61,8 @@ CASES = {
     "product_pairs_in_orders": reports_sql.FREQUENT_PRODUCT_PAIRS,
     "repeated_sales_lines": reports_sql.REPEATED_RAW_SALES_LINES,
     "approx_top_products_by_lines": reports_sql.PRODUCTS_ON_OVER_ONE_PERCENT_OF_LINES,
+    "customer_source_coverage": reports_sql.CUSTOMER_SOURCE_COVERAGE,
+    "check_order_line_agreement": checks_sql.ORDERS_WITH_DISAGREEING_LINES,
 }
 ORDERED = {"check_sales_consistency", "profile_country_mapping"}
 
