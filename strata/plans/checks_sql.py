@@ -9,6 +9,7 @@ from strata.plans.silver_sql import (
     CLEANSED_PRODUCTS,
     CLEANSED_SALES,
     _int,
+    _iso,
 )
 
 
@@ -234,3 +235,30 @@ SELECT * FROM o
 WHERE coalesce(sls_cust_id_differs, false) OR coalesce(sls_order_dt_differs, false)
    OR coalesce(sls_ship_dt_differs, false) OR coalesce(sls_due_dt_differs, false)
 """
+
+
+def _length_checks() -> str:
+    from strata import schemas
+
+    parts = []
+    for t in schemas.TABLE_ORDER:
+        for c in schemas.BRONZE_COLUMNS[t]:
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, 'length' AS rule "
+                         f"FROM {t} WHERE length({c}) > 50")
+    return "\nUNION ALL ".join(parts)
+
+
+REJECTED_RAW_VALUES = f"""
+WITH cust AS (SELECT * FROM crm_cust_info WHERE cst_id IS NOT NULL),
+f AS (
+  SELECT 'crm_cust_info' AS table_name, 'cst_id' AS column_name, cst_id AS value, 'int' AS rule
+  FROM cust WHERE {_int('cst_id')} IS NULL
+  UNION ALL SELECT 'crm_cust_info', 'cst_create_date', cst_create_date, 'date'
+  FROM cust WHERE cst_create_date IS NOT NULL AND {_iso('cst_create_date')} IS NULL
+  UNION ALL SELECT 'crm_prd_info', 'prd_start_dt', prd_start_dt, 'date'
+  FROM crm_prd_info WHERE prd_start_dt IS NOT NULL AND {_iso('prd_start_dt')} IS NULL
+  UNION ALL {_length_checks()}
+)
+SELECT table_name, column_name, value, rule, CAST(count(*) AS BIGINT) AS occurrences
+FROM f GROUP BY table_name, column_name, value, rule
+"""

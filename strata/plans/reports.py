@@ -65,8 +65,8 @@ def sales_running_totals(star: DataFrame) -> DataFrame:
 
 def top_products_by_revenue(star: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest revenue, ties to the smaller key.
-    The limit runs as a per-partition top-n merged on the driver side of the
-    plan, so no task sees more than ``n`` rows per input partition."""
+    The limit runs as a per-partition top-n whose small results are merged in
+    one final step, so no task handles more than ``n`` rows per input partition."""
     totals = (star.where(F.col("product_key").isNotNull())
               .groupBy("product_key", "product_name")
               .agg(_sum_long("sales_amount").alias("total_sales"))

@@ -63,6 +63,7 @@ CASES = {
     "approx_top_products_by_lines": reports_sql.PRODUCTS_ON_OVER_ONE_PERCENT_OF_LINES,
     "customer_source_coverage": reports_sql.CUSTOMER_SOURCE_COVERAGE,
     "check_order_line_agreement": checks_sql.ORDERS_WITH_DISAGREEING_LINES,
+    "validate_bronze_types": checks_sql.REJECTED_RAW_VALUES,
 }
 ORDERED = {"check_sales_consistency", "profile_country_mapping"}
 
