@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import match_key
-from strata.operators import keep_latest
 from strata.plans import silver
 from strata.sources.warehouse import Warehouse
 
@@ -56,13 +55,20 @@ def merge_customer_records(state: DataFrame | None, delivery: DataFrame, deliver
 
     The winner order is total, so the winner over (old winners + delivery)
     is the winner over every row delivered so far.  On a full tie the stored
-    record stays, keeping its write time.
+    record stays, keeping its write time.  Only ids present in the delivery
+    are ranked again; the other stored winners pass through, so a small
+    delivery's id set can be broadcast and the stored state is not shuffled.
     """
     new = (delivery.where(F.col("cst_id").isNotNull())
            .withColumn("dwh_create_date", F.lit(delivered_at).cast("timestamp_ntz"))
            .withColumn("_delivery", F.lit(delivery_id)).withColumn("_incoming", F.lit(1)))
-    both = new if state is None else state.withColumn("_incoming", F.lit(0)).unionByName(new)
-    return silver.latest_customer_records(both, [F.col("_incoming").asc()]).drop("_incoming")
+    if state is None:
+        return silver.latest_customer_records(new, [F.col("_incoming").asc()]).drop("_incoming")
+    ids = new.select("cst_id").distinct()
+    touched = state.join(ids, "cst_id", "left_semi").withColumn("_incoming", F.lit(0))
+    untouched = state.join(ids, "cst_id", "left_anti")
+    ranked = silver.latest_customer_records(touched.unionByName(new), [F.col("_incoming").asc()]).drop("_incoming")
+    return untouched.unionByName(ranked.select(*untouched.columns))
 
 
 def upsert_customers(wh: Warehouse, delivery: DataFrame, delivery_id: str,

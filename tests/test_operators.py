@@ -13,7 +13,6 @@ from strata.operators import (
     assign_surrogate_keys,
     count_by,
     derive_end_dates,
-    keep_latest,
     repeated_rows,
 )
 from strata.operators import quality as q
