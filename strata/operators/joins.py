@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def enrich_left(df: DataFrame, lookup: DataFrame, on: Column) -> DataFrame:
@@ -11,11 +12,25 @@ def enrich_left(df: DataFrame, lookup: DataFrame, on: Column) -> DataFrame:
     return df.join(lookup, on, "left")
 
 
-def anti_join(child: DataFrame, parent: DataFrame, child_key: Column, parent_key: Column) -> DataFrame:
-    """Child rows whose non-NULL key matches no non-NULL parent key.
+def anti_join(child: DataFrame, parent: DataFrame, child_key: Column, parent_key: Column,
+              null_aware: bool = False) -> DataFrame:
+    """Child rows whose key matches no parent key.
 
-    NULL keys on either side are ignored.  This is a ``left_anti`` equi-join,
+    By default NULL keys on either side are ignored: child rows with a non-NULL
+    key that equals no non-NULL parent key.  This is a ``left_anti`` equi-join,
     so a large parent is shuffled rather than broadcast.
+
+    With ``null_aware`` the SQL ``child_key NOT IN (parent keys)`` meaning
+    applies: a NULL parent key leaves no row, an empty parent keeps every
+    child row (NULL keys included), and otherwise NULL child keys drop out.
+    The two facts about the parent are scalar subqueries over one small
+    aggregate, so the parent is still joined by a shuffle, never broadcast.
     """
-    kept = child.where(child_key.isNotNull())
-    return kept.join(parent.where(parent_key.isNotNull()), child_key == parent_key, "left_anti")
+    matched = parent.where(parent_key.isNotNull())
+    if not null_aware:
+        return child.where(child_key.isNotNull()).join(matched, child_key == parent_key, "left_anti")
+    facts = parent.agg(F.count(F.lit(1)).alias("n"), F.count(parent_key).alias("non_null"))
+    parent_rows = facts.select("n").scalar()
+    parent_nulls = facts.select(F.col("n") - F.col("non_null")).scalar()
+    kept = child.where((parent_nulls == 0) & ((parent_rows == 0) | child_key.isNotNull()))
+    return kept.join(matched, child_key == parent_key, "left_anti")

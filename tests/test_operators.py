@@ -86,7 +86,15 @@ def test_surrogate_keys_equal_global_numbering(spark):
 def test_anti_join_ignores_nulls(spark):
     child = spark.createDataFrame([(1,), (2,), (None,)], "k int")
     parent = spark.createDataFrame([(1,), (None,)], "p int")
+    only_one = spark.createDataFrame([(1,)], "p int")
+    empty = spark.createDataFrame([], "p int")
     assert [r.k for r in anti_join(child, parent, child["k"], parent["p"]).collect()] == [2]
+    assert [r.k for r in anti_join(child, only_one, child["k"], only_one["p"]).collect()] == [2]
+    # NOT IN: a NULL parent key leaves nothing, an empty parent keeps every child row
+    assert anti_join(child, parent, child["k"], parent["p"], null_aware=True).count() == 0
+    assert [r.k for r in anti_join(child, only_one, child["k"], only_one["p"], null_aware=True).collect()] == [2]
+    got = sorted((r.k is None, r.k) for r in anti_join(child, empty, child["k"], empty["p"], null_aware=True).collect())
+    assert got == [(False, 1), (False, 2), (True, None)]
 
 
 def test_counts_and_repeats(spark):
