@@ -147,7 +147,7 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date = DEFAULT_AS_
             raise LoadFailed(msg, report)
 
     def one(table: str) -> int:
-        wh.define_table("silver", table, schemas.SILVER_DDL[table])
+        wh.define_table("silver", table, schemas.silver_table_ddl(table))
         cleansed = silver.cleanse(table, wh.read("bronze", table), as_of, loaded_at)
         return wh.overwrite(cleansed, "silver", table)
 

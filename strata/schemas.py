@@ -65,6 +65,14 @@ SILVER_DDL: dict[str, str] = {
     ),
 }
 
+
+
+def silver_table_ddl(table: str) -> str:
+    """Column declarations of a stored cleansed table: text columns are
+    ``varchar(50)``, so writing a longer value fails the load."""
+    return SILVER_DDL[table].replace(" string", f" varchar({MAX_TEXT_LENGTH})")
+
+
 # Code lists.  Keys are upper-cased, space-trimmed source codes; values are the
 # exact output spelling of the cleansed tables (note the lower-case "other Sales").
 MARITAL_STATUS_CODES: dict[str, str] = {"S": "Single", "M": "Married"}

@@ -157,3 +157,19 @@ def test_preview_long_form(spark):
         per_table.setdefault(r.table_name, set()).add(r.row_no)
     assert per_table == {t: {1, 2} for t in RAW}
     assert len([r for r in long if r.table_name == "crm_sales_details"]) == 2 * 9
+
+
+def test_long_text_fails_the_cleansed_load(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix="t5_")
+    folder = os.path.join(scratch, "ex")
+    frames = raw_frames(spark)
+    frames["crm_cust_info"] = frames["crm_cust_info"].unionByName(spark.createDataFrame(
+        [("12000", "CU1", "y" * 51, None, None, None, "2010-02-03")], schemas.bronze_schema("crm_cust_info")))
+    for t, df in frames.items():
+        write_extract(df, wp.extract_path(folder, t))
+    wp.load_bronze(spark, folder, wh)
+    with pytest.raises(wp.LoadFailed) as failed:
+        wp.load_silver(spark, wh)
+    steps = failed.value.report.steps
+    assert (steps[0].table_name, steps[0].status) == ("crm_cust_info", "failed")
+    assert wh.read("silver", "crm_cust_info").schema["cst_firstname"].dataType.simpleString() == "string"
