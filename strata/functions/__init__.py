@@ -7,6 +7,7 @@ from strata.functions.dates import (
     parse_compact_date,
     parse_iso_date,
     strict_iso_date,
+    wall_clock,
 )
 from strata.functions.numbers import (
     is_raw_null,
@@ -28,5 +29,5 @@ __all__ = [
     "normalize_country", "null_after", "parse_compact_date", "parse_iso_date",
     "remove_separator", "repair_price", "repair_sales", "split_composite_key",
     "strict_int", "strict_iso_date", "strip_prefix", "survive_attribute",
-    "trim_spaces", "whole_number",
+    "trim_spaces", "wall_clock", "whole_number",
 ]

@@ -66,6 +66,14 @@ def null_after(c: ColumnOrName, as_of: dt.date | str) -> Column:
     return F.when(col <= F.lit(as_of).cast("date"), col)
 
 
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` value: a Python datetime is taken as wall-clock time
+    (no time-zone conversion); a Column is cast as it is."""
+    if isinstance(value, dt.datetime):
+        return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def calendar_months_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole calendar months from ``start`` to ``end``:
     ``12 * (year(end) - year(start)) + month(end) - month(start)``."""

@@ -7,7 +7,8 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from strata.functions.dates import wall_clock
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -31,7 +32,7 @@ def trim_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 def stamp_load_time(df: DataFrame, loaded_at: dt.datetime | str, name: str = "dwh_create_date") -> DataFrame:
     """Add the audit column: the time the load wrote the row."""
-    return df.withColumn(name, F.lit(loaded_at).cast(T.TimestampNTZType()))
+    return df.withColumn(name, wall_clock(loaded_at))
 
 
 def conform_to_schema(df: DataFrame, ddl: str) -> DataFrame:

@@ -16,7 +16,7 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import match_key
+from strata.functions import match_key, wall_clock
 from strata.plans import silver
 from strata.sources.warehouse import Warehouse
 
@@ -60,7 +60,7 @@ def merge_customer_records(state: DataFrame | None, delivery: DataFrame, deliver
     delivery's id set can be broadcast and the stored state is not shuffled.
     """
     new = (delivery.where(F.col("cst_id").isNotNull())
-           .withColumn("dwh_create_date", F.lit(delivered_at).cast("timestamp_ntz"))
+           .withColumn("dwh_create_date", wall_clock(delivered_at))
            .withColumn("_delivery", F.lit(delivery_id)).withColumn("_incoming", F.lit(1)))
     if state is None:
         return silver.latest_customer_records(new, [F.col("_incoming").asc()]).drop("_incoming")
@@ -101,7 +101,7 @@ def merge_product_versions(state: DataFrame | None, delivery: DataFrame, deliver
     day before its successor starts).  All other rows pass through unchanged.
     """
     typed = (silver.typed_products(delivery)
-             .withColumn("dwh_create_date", F.lit(delivered_at).cast("timestamp_ntz"))
+             .withColumn("dwh_create_date", wall_clock(delivered_at))
              .withColumn("_delivery", F.lit(delivery_id)))
     if state is None:
         return silver.date_product_versions(typed)

@@ -29,6 +29,7 @@ from strata.functions import (
     strict_iso_date,
     strip_prefix,
     trim_spaces,
+    wall_clock,
     whole_number,
 )
 from strata.operators import conform_to_schema, derive_end_dates, drop_null_keys, keep_latest
@@ -40,7 +41,7 @@ DEFAULT_LOADED_AT = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 def _stamp(loaded_at):
     """The audit column: a fixed load time, or a column holding one."""
-    return F.lit(loaded_at).cast("timestamp_ntz").alias("dwh_create_date")
+    return wall_clock(loaded_at).alias("dwh_create_date")
 
 
 def _finish(df: DataFrame, table: str) -> DataFrame:
