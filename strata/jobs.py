@@ -92,6 +92,7 @@ shipping_lead_times = _star_report("shipping_lead_times")
 gross_margin_by_category = _star_report("gross_margin_by_category")
 customer_cohorts = _star_report("customer_cohorts")
 product_pairs_in_orders = _star_report("product_pairs_in_orders")
+sales_by_product_line_and_country = _star_report("sales_by_product_line_and_country")
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

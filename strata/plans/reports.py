@@ -280,3 +280,14 @@ def customer_source_coverage(customers: DataFrame, erp_customers: DataFrame, loc
         count_if(F.col("e") & F.col("l")).alias("with_both"),
         count_if(~F.col("e") & ~F.col("l")).alias("with_neither"),
     )
+
+
+def sales_by_product_line_and_country(star: DataFrame) -> DataFrame:
+    """Revenue, units, distinct customers and lines per (product line, customer
+    country); NULL is a group of its own in either column."""
+    return star.groupBy("product_line", "country").agg(
+        _sum_long("sales_amount").alias("total_sales"),
+        _sum_long("quantity").alias("total_quantity"),
+        F.countDistinct("customer_key").alias("customer_count"),
+        F.count(F.lit(1)).alias("line_count"),
+    )

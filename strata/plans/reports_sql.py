@@ -220,3 +220,11 @@ SELECT CAST(count(*) AS BIGINT) AS customers,
        CAST(count(*) FILTER (WHERE NOT has_e AND NOT has_l) AS BIGINT) AS with_neither
 FROM f
 """
+
+PRODUCT_LINE_COUNTRY_SALES = f"""
+{_STAR}
+SELECT product_line, country, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(count(DISTINCT customer_key) AS BIGINT) AS customer_count, CAST(count(*) AS BIGINT) AS line_count
+FROM star GROUP BY product_line, country
+"""

@@ -64,6 +64,7 @@ CASES = {
     "customer_source_coverage": reports_sql.CUSTOMER_SOURCE_COVERAGE,
     "check_order_line_agreement": checks_sql.ORDERS_WITH_DISAGREEING_LINES,
     "validate_bronze_types": checks_sql.REJECTED_RAW_VALUES,
+    "sales_by_product_line_and_country": reports_sql.PRODUCT_LINE_COUNTRY_SALES,
 }
 ORDERED = {"check_sales_consistency", "profile_country_mapping"}
 
