@@ -173,3 +173,13 @@ def test_long_text_fails_the_cleansed_load(spark, scratch):
     steps = failed.value.report.steps
     assert (steps[0].table_name, steps[0].status) == ("crm_cust_info", "failed")
     assert wh.read("silver", "crm_cust_info").schema["cst_firstname"].dataType.simpleString() == "string"
+
+
+def test_refresh_command(spark, extracts, scratch):
+    from strata.__main__ import main
+
+    root = os.path.join(scratch, "cli_wh")
+    assert main(["refresh", "--extracts", extracts, "--warehouse", root, "--prefix", "cli_"]) == 0
+    wh = Warehouse(spark, root, prefix="cli_")
+    assert wh.read("gold", "fact_sales").count() == 10
+    assert wh.read("audit", "quality_suite_gold").count() == 3
