@@ -1,7 +1,7 @@
 """Removing byte strings that also stand in an earlier document, by suffix arrays.
 
 Which texts can share a string is found first.  Every 50-byte string has an
-anchor: of the 16-byte pieces in it, those with the least hash.  Equal strings
+anchor: of the 16-byte pieces in it, the first one with the least hash.  Equal strings
 have equal anchors, so only anchors seen in several documents matter, and only
 their surroundings travel, each to the task that owns the anchor.
 
@@ -14,11 +14,11 @@ the smallest document among them keeps it.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
@@ -61,16 +61,20 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - (width - size)], values[width - size:]) if width > size else values
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all anchors, and their hashes."""
+def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors in texts laid end to end: position, hash, and the first and last start of the strings they stand for."""
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes = rolling_hashes(data, PIECE)
-    least = _sliding(hashes, REACH, np.minimum)
-    # A piece is an anchor if some string around it has no lesser one.
-    padded = np.concatenate((np.zeros(REACH - 1, np.uint64), least, np.zeros(REACH - 1, np.uint64)))
-    at = np.flatnonzero(_sliding(padded, REACH, np.maximum)[:len(hashes)] == hashes)
-    return at, hashes[at]
+    low = np.uint64(0xFFFFFFFF)
+    at = (_sliding((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), REACH, np.minimum) & low).astype(np.int64)
+    borders = np.flatnonzero(np.diff(at)) + 1
+    first, last = np.append(0, borders), np.append(borders, len(at)) - 1
+    at = at[first]
+    text = np.searchsorted(ends, at, "right")
+    first, last = np.maximum(first, np.append(0, ends)[text]), np.minimum(last, ends[text] - LENGTH)
+    whole = first <= last
+    return at[whole], hashes[at[whole]], first[whole], last[whole]
 
 
 def sort_suffixes(text: np.ndarray, depth: int = LENGTH) -> np.ndarray:
@@ -145,22 +149,31 @@ def first_owners(text: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> np
 
 
 def _blocks(documents: DataFrame) -> DataFrame:
-    """Documents side by side in blocks: their ids, ends and bytes."""
+    """Documents side by side in blocks: their ids, ends and compressed bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in groups(batches, "text", BLOCK_BYTES):
             data, starts = flat(batch.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([batch.column("id").to_numpy().tobytes()], pa.binary()),
-                                              pa.array([starts[1:].tobytes()], pa.binary()), pa.array([data.tobytes()], pa.binary())], ["block", "ids", "ends", "data"])
+                                              pa.array([starts[1:].tobytes()], pa.binary()), pa.array([_packed(data)], pa.binary()), pa.array([len(data)])],
+                                             ["block", "ids", "ends", "data", "n_bytes"])
             number += 1
 
-    return documents.mapInArrow(run, "block long, ids binary, ends binary, data binary")
+    return documents.mapInArrow(run, "block long, ids binary, ends binary, data binary, n_bytes long")
 
 
 def _numbers(value: pa.Scalar, kind: type) -> np.ndarray:
     return np.frombuffer(value.as_py() or b"", kind)
 
 
+def _packed(data: np.ndarray) -> bytes:
+    return zstandard.compress(data.tobytes(), 3)
+
+
+def _unpacked(value: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(value.as_py()), np.uint8)
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
     for batch in batches:
         for k in range(len(batch)):
@@ -178,12 +191,12 @@ def _anchor_lists(blocks: DataFrame, buckets: int) -> DataFrame:
     """Each block's different anchors, packed per bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            keys = np.unique(anchors(_numbers(row["data"], np.uint8))[1])
+            keys = np.unique(anchors(_unpacked(row["data"]), _numbers(row["ends"], np.int64))[1])
             found = [(b, k.tobytes()) for b, k in _split((keys >> np.uint64(32)).astype(np.uint32), keys % np.uint64(buckets))]
             yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in found], pa.int64()), pa.array([row["block"].as_py()] * len(found), pa.int64()),
                                               pa.array([k for _, k in found], pa.binary())], ["bucket", "block", "keys"])
 
-    return blocks.select("block", "data").mapInArrow(run, "bucket long, block long, keys binary")
+    return blocks.select("block", "ends", "data").mapInArrow(run, "bucket long, block long, keys binary")
 
 
 def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict[str, pa.Scalar]]]:
@@ -222,19 +235,18 @@ def _surroundings(blocks: DataFrame, buckets: int) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            data, ends, ids = _numbers(row["data"], np.uint8), _numbers(row["ends"], np.int64), _numbers(row["ids"], np.int64)
-            at, keys = anchors(data)
+            data, ends, ids = _unpacked(row["data"]), _numbers(row["ends"], np.int64), _numbers(row["ids"], np.int64)
+            at, keys, first, last = anchors(data, ends)
             if not len(at):
                 continue
             owner = np.searchsorted(ends, at, "right")
-            first, last = np.maximum(np.append(0, ends)[owner], at - REACH + 1), np.minimum(at, ends[owner] - LENGTH)
             packed = (keys >> np.uint64(32) << np.uint64(32)) | keys % np.uint64(buckets)
             lists = lambda name: np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x, np.uint64) for x in row[name].as_py() or []]])
             _, group = np.unique(packed, return_inverse=True)
             low, high = np.full(group.max() + 1, np.iinfo(np.int64).max), np.full(group.max() + 1, np.iinfo(np.int64).min)
             np.minimum.at(low, group, ids[owner])
             np.maximum.at(high, group, ids[owner])
-            use = (last >= first) & (np.isin(packed, lists("shared")) | (low < high)[group])
+            use = np.isin(packed, lists("shared")) | (low < high)[group]
             spread = use & np.isin(packed, lists("common"))
             # Common anchors: one string each, owned by its own hash.
             count = (last - first + 1)[spread]
@@ -257,7 +269,7 @@ def _surroundings(blocks: DataFrame, buckets: int) -> DataFrame:
             for bucket, rows in _split(stay, keys[stay] % np.uint64(buckets)):
                 rows = rows[np.argsort(keys[rows], kind="stable")]
                 spans = np.column_stack((first[rows], last[rows] - first[rows] + 1)).astype(np.uint32)
-                out.append((bucket, data[_ranges(first[rows], last[rows] + LENGTH)].tobytes(), spans.tobytes(),
+                out.append((bucket, _packed(data[_ranges(first[rows], last[rows] + LENGTH)]), spans.tobytes(),
                             np.column_stack((keys[rows].view(np.int64), owner[rows])).tobytes(), b""))
             yield pa.RecordBatch.from_arrays([pa.array([row["block"].as_py()] * len(out), pa.int64()), pa.array([x[0] for x in out], pa.int64()),
                                               *[pa.array([x[k] for x in out], pa.binary()) for k in range(1, 5)]], ["block", "bucket", "data", "spans", "owners", "removed"])
@@ -286,24 +298,34 @@ def _repeated(surroundings: DataFrame) -> DataFrame:
             if rows:
                 spans = np.concatenate([_numbers(r["spans"], np.uint32).reshape(-1, 2) for r in rows]).astype(np.int64)
                 owners = np.concatenate([_numbers(r["owners"], np.int64).reshape(-1, 2) for r in rows])
-                data = np.concatenate([_numbers(r["data"], np.uint8) for r in rows])
+                data = np.concatenate([_unpacked(r["data"]) for r in rows])
                 of_row = np.repeat(np.arange(len(rows)), [len(r["spans"].as_py()) // 8 for r in rows])
                 sizes = spans[:, 1] + LENGTH - 1
                 begins = np.append(0, np.cumsum(sizes))[:-1]
-                order = np.argsort(owners[:, 0], kind="stable")
+                # Equal surroundings are sorted once, for the smallest document that has them.
+                sums, inverse = _running(data)
+                look = mix((sums[begins + sizes] - sums[begins]) * inverse[begins]) ^ mix(sizes.astype(np.uint64)) ^ owners[:, 0].view(np.uint64)
+                _, one, group = np.unique(look, return_index=True, return_inverse=True)
+                least = np.full(len(one), np.iinfo(np.int64).max)
+                np.minimum.at(least, group, owners[:, 1])
+                order = np.argsort(owners[one, 0], kind="stable")
                 # Whole anchors, about SORTED_BYTES at once.
-                new = np.flatnonzero(np.diff(owners[order, 0])) + 1
-                cuts = new[np.flatnonzero(np.diff(np.cumsum(sizes[order])[new] // SORTED_BYTES)) + 1] if len(new) else new
-                found: list[list[np.ndarray]] = [[] for _ in rows]
+                new = np.flatnonzero(np.diff(owners[one[order], 0])) + 1
+                cuts = new[np.flatnonzero(np.diff(np.cumsum(sizes[one[order]])[new] // SORTED_BYTES)) + 1] if len(new) else new
+                place = np.append(0, np.cumsum(spans[one, 1]))
+                first = np.empty(place[-1], np.int64)
                 for part in np.split(order, cuts):
-                    text = data[_ranges(begins[part], begins[part] + sizes[part])]
-                    at = np.append(0, np.cumsum(sizes[part]))[:-1]
-                    starts, owner = _ranges(at, at + spans[part, 1]), np.repeat(owners[part, 1], spans[part, 1])
-                    repeat = first_owners(text, starts, owner) < owner
-                    where, row = _ranges(spans[part, 0], spans[part, 0] + spans[part, 1])[repeat], np.repeat(of_row[part], spans[part, 1])[repeat]
-                    for k, positions in _split(where, row):
-                        found[k].append(positions)
-                gone += [(r["block"].as_py(), np.unique(np.concatenate(f)).astype(np.uint32).tobytes()) for r, f in zip(rows, found) if f]
+                    chosen = one[part]
+                    text = data[_ranges(begins[chosen], begins[chosen] + sizes[chosen])]
+                    at = np.append(0, np.cumsum(sizes[chosen]))[:-1]
+                    found = first_owners(text, _ranges(at, at + spans[chosen, 1]), np.repeat(least[part], spans[chosen, 1]))
+                    first[_ranges(place[part], place[part] + spans[chosen, 1])] = found
+                repeat = first[_ranges(place[group], place[group] + spans[:, 1])] < np.repeat(owners[:, 1], spans[:, 1])
+                where, row = _ranges(spans[:, 0], spans[:, 0] + spans[:, 1])[repeat], np.repeat(of_row, spans[:, 1])[repeat]
+                lost: list[np.ndarray | None] = [None] * len(rows)
+                for k, positions in _split(where, row):
+                    lost[k] = positions
+                gone += [(r["block"].as_py(), x.astype(np.uint32).tobytes()) for r, x in zip(rows, lost) if x is not None]
             yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in gone], pa.int64()), pa.array([x for _, x in gone], pa.binary())], ["block", "removed"])
 
     return surroundings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "block long, removed binary")
@@ -312,7 +334,7 @@ def _repeated(surroundings: DataFrame) -> DataFrame:
 def _without(blocks: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            data, ends, ids = _numbers(row["data"], np.uint8), _numbers(row["ends"], np.int64), _numbers(row["ids"], np.int64)
+            data, ends, ids = _unpacked(row["data"]), _numbers(row["ends"], np.int64), _numbers(row["ids"], np.int64)
             depth = np.zeros(len(data) + 1, np.int32)
             for starts in row["removed"].as_py() or []:
                 starts = np.frombuffer(starts, np.uint32).astype(np.int64)
@@ -343,7 +365,7 @@ def remove_repeated_strings(documents: DataFrame, id: str = "doc_id", text: str
     other columns are ignored.
     """
     blocks = stored(_blocks(documents.select(whole_id(id).alias("id"), F.col(text).alias("text"))))
-    total = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = total // BUCKET_BYTES + 1
     shared = _shared_anchors(_anchor_lists(blocks, buckets), buckets).groupBy("block").agg(F.collect_list("shared").alias("shared"), F.collect_list("common").alias("common"))
     removed = stored(_repeated(_surroundings(blocks.join(shared, "block", "left"), buckets)))
