@@ -22,7 +22,7 @@ from strata.llm.texts import groups, or_null, whole_id
 BORDER_BITS = np.uint32(0xF8000000)
 LEAST_CHUNK, MOST_CHUNK = 16, 1024
 #: Shorter runs of repeated chunks are common phrases and stay.
-LEAST_RUN = 120
+LEAST_RUN = 100
 _GEAR = np.random.default_rng(8).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
