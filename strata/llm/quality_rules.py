@@ -18,10 +18,10 @@ MARKS = r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]"
 
 #: Measure: (expression, distance above the upper quartile that is always allowed).
 MEASURES = {
-    "marks_per_word": ("n_marks / n_words", 0.4),
-    "symbol_share": ("n_symbols / word_chars", 0.05),
-    "dup_line_share": ("n_dup_lines / n_lines", 0.3),
-    "repeat_share": ("n_repeat_words / n_words", 0.2),
+    "marks_per_word": ("try_divide(n_marks, n_words)", 0.4),
+    "symbol_share": ("try_divide(n_symbols, word_chars)", 0.05),
+    "dup_line_share": ("try_divide(n_dup_lines, n_lines)", 0.3),
+    "repeat_share": ("try_divide(n_repeat_words, n_words)", 0.2),
 }
 #: A limit lies this many interquartile ranges above the upper quartile.
 SPREAD = 3.0
@@ -65,7 +65,8 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def _limit(sketch: str, margin: float) -> Column:
     quartile = lambda q: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q))
-    return quartile(0.75) + F.greatest(F.lit(SPREAD) * (quartile(0.75) - quartile(0.25)), F.lit(margin))
+    limit = quartile(0.75) + F.greatest(F.lit(SPREAD) * (quartile(0.75) - quartile(0.25)), F.lit(margin))
+    return F.when(F.col("documents") > 0, limit)  # an empty sketch has no quantiles
 
 
 def adaptive_limits(statistics: DataFrame) -> DataFrame:

@@ -76,8 +76,8 @@ def mix_sources(documents: DataFrame, id: str = "doc_id", text: str = "text", so
     taken = (passes * F.col("size") + last).cast("long")
     return placed.join(targets, F.expr("source <=> s")).select(
         F.col("id").alias(id), "source", "size", "source_size", "target", taken.alias("taken"),
-        F.when(taken > 0, time_of(at / demand, F.col("slope"))).alias("starts_at"),
-        "slope", (F.col("source_size") / demand).alias("pass_share"), (at / demand).alias("share_before"))
+        F.when(taken > 0, time_of(F.try_divide(at, demand), F.col("slope"))).alias("starts_at"),
+        "slope", F.try_divide("source_size", demand).alias("pass_share"), F.try_divide(at, demand).alias("share_before"))
 
 
 def in_training_order(documents: DataFrame, mix: DataFrame, id: str = "doc_id") -> DataFrame:

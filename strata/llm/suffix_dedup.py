@@ -264,7 +264,7 @@ def _surroundings(blocks: DataFrame, buckets: int) -> DataFrame:
             np.minimum.at(low, group, owner)
             repeat = owner > low[group]
             gone = _ranges(first[repeat], last[repeat] + 1)
-            out = [(k % buckets, b"", b"", b"", np.unique(gone).astype(np.uint32).tobytes()) for k in [row["block"].as_py()] if len(gone)]
+            out = [(k % buckets, b"", b"", b"", _runs(gone)) for k in [row["block"].as_py()] if len(gone)]
             stay = np.flatnonzero(~repeat)
             for bucket, rows in _split(stay, keys[stay] % np.uint64(buckets)):
                 rows = rows[np.argsort(keys[rows], kind="stable")]
@@ -289,6 +289,13 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.append(0, np.cumsum(count))[:-1], count) + np.arange(count.sum())
 
 
+def _runs(positions: np.ndarray) -> bytes:
+    """Packs positions as the first and last of each run of successive ones."""
+    positions = np.unique(positions)
+    new = np.flatnonzero(np.diff(positions) != 1)
+    return np.column_stack((positions[np.append(0, new + 1)], positions[np.append(new, len(positions) - 1)])).astype(np.uint32).tobytes()
+
+
 def _repeated(surroundings: DataFrame) -> DataFrame:
     """Per block the starts of strings that a smaller document has too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -325,7 +332,7 @@ def _repeated(surroundings: DataFrame) -> DataFrame:
                 lost: list[np.ndarray | None] = [None] * len(rows)
                 for k, positions in _split(where, row):
                     lost[k] = positions
-                gone += [(r["block"].as_py(), x.astype(np.uint32).tobytes()) for r, x in zip(rows, lost) if x is not None]
+                gone += [(r["block"].as_py(), _runs(x)) for r, x in zip(rows, lost) if x is not None]
             yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in gone], pa.int64()), pa.array([x for _, x in gone], pa.binary())], ["block", "removed"])
 
     return surroundings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "block long, removed binary")
@@ -336,10 +343,10 @@ def _without(blocks: DataFrame) -> DataFrame:
         for row in _rows(batches):
             data, ends, ids = _unpacked(row["data"]), _numbers(row["ends"], np.int64), _numbers(row["ids"], np.int64)
             depth = np.zeros(len(data) + 1, np.int32)
-            for starts in row["removed"].as_py() or []:
-                starts = np.frombuffer(starts, np.uint32).astype(np.int64)
-                np.add.at(depth, starts, 1)
-                np.add.at(depth, starts + LENGTH, -1)
+            for runs in row["removed"].as_py() or []:
+                runs = np.frombuffer(runs, np.uint32).reshape(-1, 2).astype(np.int64)
+                np.add.at(depth, runs[:, 0], 1)
+                np.add.at(depth, runs[:, 1] + LENGTH, -1)
             gone = np.cumsum(depth[:-1]) > 0
             begins = np.append(0, ends)[:-1]
             out = []
