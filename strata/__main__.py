@@ -11,6 +11,7 @@ job over a folder of raw Parquet tables and writes its result as Parquet.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--extracts", required=True, help="folder holding <table>.csv extracts")
     refresh.add_argument("--warehouse", required=True, help="root folder of the warehouse tables")
     refresh.add_argument("--prefix", default="", help="prefix for the layer database names")
+    refresh.add_argument("--as-of", type=dt.date.fromisoformat, help="birthdates after this day are removed (default: today)")
+    refresh.add_argument("--loaded-at", type=dt.datetime.fromisoformat, help="time stamped on the rows (default: now)")
     job = sub.add_parser("job", help="run one job over raw Parquet tables")
     job.add_argument("name", help="job name, e.g. customer_report")
     job.add_argument("--source", required=True, help="folder holding <table>.parquet raw tables")
@@ -36,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
     if args.command == "refresh":
         wh = Warehouse(spark, args.warehouse, args.prefix)
-        warehouse.refresh_warehouse(spark, args.extracts, wh).show(truncate=False)
+        warehouse.refresh_warehouse(spark, args.extracts, wh, args.as_of, args.loaded_at).show(truncate=False)
         return 0
     fn = getattr(jobs, args.name, None)
     if fn is None or args.name.startswith("_"):

@@ -2,10 +2,11 @@
 
 Parquet tables cannot be updated in place, so each merge computes the new
 table from the stored state and the delivery and writes it as a new version
-folder; the catalog table is then pointed at that version.  Readers never see
-a half-written table, and an interrupted merge leaves the previous version
-current.  Each state row records the delivery that wrote it, so a delivery
-applied a second time is recognised and changes nothing.
+folder; the catalog table is then pointed at that version in one step.  Readers
+never see a half-written table, and an interrupted merge leaves the previous
+version current.  The first merge after a full load starts from the raw table
+that was loaded.  A delivery applied a second time since then is recognised and
+changes nothing.
 """
 
 from __future__ import annotations
@@ -16,18 +17,33 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata import schemas
 from strata.functions import match_key, wall_clock
 from strata.plans import silver
 from strata.sources.warehouse import Warehouse
 
 
-def _write_version(wh: Warehouse, df: DataFrame, layer: str, table: str) -> DataFrame:
-    """Write ``df`` as a new version folder of ``layer.table`` and make it current."""
-    path = f"{wh.path(layer, table)}/v{time.time_ns()}"
-    df.write.mode("errorifexists").parquet(path)
-    name = wh.name(layer, table)
-    wh.spark.sql(f"DROP TABLE IF EXISTS {name}")
-    wh.spark.catalog.createTable(name, path=path, source="parquet")
+#: Stands in the delivery log for a full load, which makes earlier entries void.
+FULL_LOAD = "full load"
+
+
+def _write_version(wh: Warehouse, df: DataFrame, layer: str, table: str, ddl: str | None = None) -> DataFrame:
+    """Write ``df`` as a new version folder of ``layer.table`` and make it current.
+
+    The rows are inserted under the table's declared types, so text that is too
+    long fails the merge before anything is switched.
+    """
+    version = time.time_ns()
+    path, name = f"{wh.path(layer, table)}_versions/v{version}", wh.name(layer, table)
+    ddl = ddl or ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+    wh.spark.sql(f"CREATE TABLE {name}_v{version} ({ddl}) USING parquet LOCATION '{path}'")
+    df.write.insertInto(f"{name}_v{version}")
+    wh.spark.sql(f"DROP TABLE {name}_v{version}")  # an external table: its files stay
+    if wh.spark.catalog.tableExists(name):
+        wh.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        wh.spark.catalog.refreshTable(name)
+    else:
+        wh.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
     return wh.spark.table(name)
 
 
@@ -36,8 +52,28 @@ def _delivery_log(wh: Warehouse) -> str:
 
 
 def _already_applied(wh: Warehouse, target: str, delivery_id: str) -> bool:
-    log = wh.spark.table(_delivery_log(wh))
-    return bool(log.where((F.col("target") == target) & (F.col("delivery_id") == delivery_id)).limit(1).collect())
+    log = wh.spark.table(_delivery_log(wh)).where(F.col("target") == target)
+    last = {r["delivery_id"]: r["at"] for r in log.where(F.col("delivery_id").isin(delivery_id, FULL_LOAD))
+            .groupBy("delivery_id").agg(F.max("applied_at").alias("at")).collect()}
+    return delivery_id in last and (FULL_LOAD not in last or last[delivery_id] > last[FULL_LOAD])
+
+
+STATES = {"crm_cust_info": "crm_cust_info_records", "crm_prd_info": "crm_prd_info_versions"}
+
+
+def note_full_load(wh: Warehouse, table: str) -> None:
+    """After a full load of a cleansed table, merges start anew from its raw table."""
+    state = wh.name("silver", STATES[table])
+    _log_delivery(wh, state, FULL_LOAD)
+    wh.spark.sql(f"DROP TABLE IF EXISTS {state}")
+
+
+def _loaded(wh: Warehouse, table: str) -> tuple[DataFrame, dt.datetime] | None:
+    """The raw table behind the cleansed one, and when it was loaded; None before any load."""
+    raw, cleansed = wh.current("bronze", table), wh.current("silver", table)
+    if raw is None or cleansed is None:
+        return None
+    return raw, cleansed.agg(F.max("dwh_create_date")).first()[0] or dt.datetime.now()
 
 
 def _log_delivery(wh: Warehouse, target: str, delivery_id: str) -> None:
@@ -82,10 +118,12 @@ def upsert_customers(wh: Warehouse, delivery: DataFrame, delivery_id: str,
     state_name = wh.name("silver", "crm_cust_info_records")
     state = wh.current("silver", "crm_cust_info_records")
     if not _already_applied(wh, state_name, delivery_id):
+        if state is None and (loaded := _loaded(wh, "crm_cust_info")):
+            state = merge_customer_records(None, loaded[0], FULL_LOAD, loaded[1])
         merged = merge_customer_records(state, delivery, delivery_id, delivered_at or dt.datetime.now())
         state = _write_version(wh, merged, "silver", "crm_cust_info_records")
         cleansed = silver.project_customers(state, loaded_at=F.col("dwh_create_date"))
-        _write_version(wh, cleansed, "silver", "crm_cust_info")
+        _write_version(wh, cleansed, "silver", "crm_cust_info", schemas.silver_table_ddl("crm_cust_info"))
         _log_delivery(wh, state_name, delivery_id)
     return wh.read("silver", "crm_cust_info")
 
@@ -122,10 +160,12 @@ def merge_products(wh: Warehouse, delivery: DataFrame, delivery_id: str,
     state_name = wh.name("silver", "crm_prd_info_versions")
     state = wh.current("silver", "crm_prd_info_versions")
     if not _already_applied(wh, state_name, delivery_id):
+        if state is None and (loaded := _loaded(wh, "crm_prd_info")):
+            state = merge_product_versions(None, loaded[0], FULL_LOAD, loaded[1])
         merged = merge_product_versions(state, delivery, delivery_id, delivered_at or dt.datetime.now())
         state = _write_version(wh, merged, "silver", "crm_prd_info_versions")
         cleansed = silver.project_products(state, loaded_at=F.col("dwh_create_date"))
-        _write_version(wh, cleansed, "silver", "crm_prd_info")
+        _write_version(wh, cleansed, "silver", "crm_prd_info", schemas.silver_table_ddl("crm_prd_info"))
         _log_delivery(wh, state_name, delivery_id)
     return wh.read("silver", "crm_prd_info")
 
@@ -184,11 +224,18 @@ def scd2_merge(history: DataFrame | None, snapshot: DataFrame, key: str, tracked
 
 def record_dimension_history(wh: Warehouse, snapshot: DataFrame, key: str, tracked: list[str],
                              load_date: dt.date, table: str = "dim_customers_history") -> DataFrame:
-    """Apply one dimension snapshot to the stored type-2 history table."""
+    """Apply one dimension snapshot to the stored type-2 history table.
+
+    A load date that is already recorded changes nothing; an older one raises an
+    error, since it would have to rewrite versions that followed it.
+    """
     wh.create_layers()
     history = wh.current("gold", table)
-    if history is not None and history.where(F.col("valid_from") >= F.lit(load_date)).limit(1).collect():
-        return history  # this load (or a later one) is already recorded
+    newest = None if history is None else history.agg(F.max("valid_from")).first()[0]
+    if newest is not None and newest > load_date:
+        raise ValueError(f"snapshot of {load_date} is older than the recorded load of {newest}")
+    if newest == load_date:
+        return history
     return _write_version(wh, scd2_merge(history, snapshot, key, tracked, load_date), "gold", table)
 
 

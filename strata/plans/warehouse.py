@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.functions import parse_iso_date, whole_number
-from strata.plans import gold, silver
-from strata.plans.silver import DEFAULT_AS_OF, DEFAULT_LOADED_AT
+from strata.plans import gold, incremental, silver
 from strata.sources.csv import ingest_csv
 from strata.sources.warehouse import Warehouse
 
@@ -68,10 +67,10 @@ def _load_layer(layer: str, tables: list[str], load_one: Callable[[str], int], r
         try:
             rows = load_one(table)
         except Exception as exc:  # recorded in the report, then re-raised
-            err = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else traceback.format_exc(0)}"
-            report.steps.append(LoadStep(layer, table, "failed", None, started, time.perf_counter() - t0, err[:2000]))
+            err = f"{type(exc).__name__}: {exc}" if str(exc) else traceback.format_exc()
+            report.steps.append(LoadStep(layer, table, "failed", None, started, time.perf_counter() - t0, err))
             report.steps.append(LoadStep(layer, None, "failed", total, layer_start,
-                                         time.perf_counter() - layer_t0, f"{table}: {err[:1900]}"))
+                                         time.perf_counter() - layer_t0, f"{table}: {err}"))
             raise LoadFailed(f"{layer} load of {table} failed: {err}", report) from exc
         total += rows
         report.steps.append(LoadStep(layer, table, "ok", rows, started, time.perf_counter() - t0))
@@ -123,17 +122,22 @@ def validate_bronze_types(raw: dict[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).alias("occurrences"))
 
 
-def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF,
-                loaded_at: dt.datetime = DEFAULT_LOADED_AT, report: LoadReport | None = None,
+def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date | None = None,
+                loaded_at: dt.datetime | None = None, report: LoadReport | None = None,
                 validate: bool = False) -> LoadReport:
     """Cleanse the six raw tables into the silver tables, in load order.
 
+    ``loaded_at`` stamps the rows and ``as_of`` tells which birthdates lie in
+    the future; both default to now.
+
     With ``validate``, the raw tables are checked first and the load is
     refused if any value would be rejected.  Otherwise a failing table stops
     the load there: earlier tables keep their new rows, the failure is
     recorded and raised.
     """
     report = report or LoadReport()
+    loaded_at = loaded_at or dt.datetime.now()
+    as_of = as_of or loaded_at.date()
     wh.create_layers()
     if validate:
         raw = {t: wh.read("bronze", t) for t in schemas.TABLE_ORDER}
@@ -149,7 +153,10 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date = DEFAULT_AS_
     def one(table: str) -> int:
         wh.define_table("silver", table, schemas.silver_table_ddl(table))
         cleansed = silver.cleanse(table, wh.read("bronze", table), as_of, loaded_at)
-        return wh.overwrite(cleansed, "silver", table)
+        rows = wh.overwrite(cleansed, "silver", table)
+        if table in incremental.STATES:
+            incremental.note_full_load(wh, table)
+        return rows
 
     _load_layer("silver", schemas.TABLE_ORDER, one, report)
     return report
@@ -200,15 +207,17 @@ def write_load_report(spark: SparkSession, wh: Warehouse, report: LoadReport, ru
 
 
 def refresh_warehouse(spark: SparkSession, extract_dir: str, wh: Warehouse,
-                      as_of: dt.date = DEFAULT_AS_OF, loaded_at: dt.datetime = DEFAULT_LOADED_AT,
+                      as_of: dt.date | None = None, loaded_at: dt.datetime | None = None,
                       run_id: str | None = None) -> DataFrame:
     """The whole load as one entry point: raw extracts to bronze, bronze to
     silver, publish the gold views, then run both check suites (their outcome
     is stored, not enforced).  The load report is appended to the audit table
-    whether or not the load succeeds.  Returns one row per table and view
+    whether or not the load succeeds.  Both times default to now.  Returns one row per table and view
     with its row count."""
     from strata.plans import checks  # the checks build on this module's loads
 
+    loaded_at = loaded_at or dt.datetime.now()
+    as_of = as_of or loaded_at.date()
     run_id = run_id or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     report = LoadReport()
     try:

@@ -7,32 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from strata import schemas
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A file with one or two row groups is read by one or two tasks, leaving
-    every other core idle for the whole map stage.  Large inputs have far
-    more splits than cores and pass through untouched, so this costs a
-    shuffle only where the data is small enough for it to be cheap.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext (Spark Connect) read as they are
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
-# Lookup tables that stay small are read as they are.
-LOOKUP_TABLES = {"erp_px_cat_g1v2"}
-
-
 def read_raw_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """One raw table stored as ``<source_dir>/<table>.parquet``, columns in
     declared order.  Column selection reaches the Parquet scan, so a job that
     needs two columns reads two."""
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet").select(*schemas.BRONZE_COLUMNS[table])
-    return df if table in LOOKUP_TABLES else spread_small_scan(df)
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet").select(*schemas.BRONZE_COLUMNS[table])
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

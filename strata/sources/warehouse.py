@@ -94,7 +94,7 @@ class Warehouse:
         if not rows:
             return False
         location, mine = _bare(rows[0]["data_type"]), _bare(self.path(layer, table))
-        return location == mine or location.startswith(mine + "/")
+        return location == mine or location.startswith((mine + "/", mine + "_versions/"))
 
     def current(self, layer: str, table: str) -> DataFrame | None:
         """The table if this warehouse holds it, else None."""

@@ -88,3 +88,34 @@ def test_type2_history_round_trip(spark, scratch):
     assert one == [(1, dt.date(2025, 1, 1), dt.date(2025, 1, 31), False),
                    (2, dt.date(2025, 2, 1), dt.date(2025, 2, 28), False),
                    (3, dt.date(2025, 3, 1), None, True)]
+
+
+def test_merges_into_a_loaded_warehouse(spark, scratch, sf_small):
+    """A merge adds to what was loaded, and a later full load replaces what was merged."""
+    from strata.plans import warehouse as wp
+    from strata.sources import read_raw_table, write_extract
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix="i4_")
+    for table in schemas.TABLE_ORDER:
+        write_extract(read_raw_table(spark, sf_small, table), wp.extract_path(scratch, table))
+    new = {"crm_cust_info": ("99999999", "CU999999999", "New", "One", "S", "F", "2016-01-01"),
+           "crm_prd_info": ("99999999", "AA-BB-NEW", "new", "1", "M", "2015-01-01", None)}
+    merge = {"crm_cust_info": incremental.upsert_customers, "crm_prd_info": incremental.merge_products}
+    wp.load_bronze(spark, scratch, wh)
+    for _ in range(2):
+        wp.load_silver(spark, wh)
+        for table, row in new.items():
+            before = wh.read("silver", table).count()
+            delivery = spark.createDataFrame([row], schemas.bronze_schema(table))
+            for _ in range(2):
+                merged = merge[table](wh, delivery, "d1")
+                assert merged.count() == before + 1
+            assert wh.spark.sql(f"SHOW CREATE TABLE {wh.name('silver', table)}").first()[0].count("VARCHAR(50)") > 0
+
+
+def test_an_older_snapshot_is_refused(spark, scratch):
+    import pytest
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix="i5_")
+    snapshot = spark.createDataFrame([(1, "DE")], "customer_id int, country string")
+    incremental.record_dimension_history(wh, snapshot, "customer_id", ["country"], dt.date(2025, 2, 1))
+    with pytest.raises(ValueError):
+        incremental.record_dimension_history(wh, snapshot, "customer_id", ["country"], dt.date(2025, 1, 1))

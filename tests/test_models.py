@@ -58,10 +58,10 @@ def test_forecast_matches_brute_force_fit(spark, star):
     hist = [r for r in models.monthly_category_sales(star).collect()
             if r.sales is not None and r.month <= dt.date(2025, 1, 1)]
     last = max(r.t for r in hist)
-    hist = [r for r in hist if r.t > last - 24]
-    by_cat = {}
-    for r in hist:
-        by_cat.setdefault(r.category, []).append((r.t, float(r.sales), r.month.month))
+    first = max(min(r.t for r in hist), last - 23)
+    sales = {(r.category, r.t): float(r.sales) for r in hist}
+    # A month without sales counts as zero.
+    by_cat = {c: [(t, sales.get((c, t), 0.0), (t - 1) % 12 + 1) for t in range(first, last + 1)] for c in {r.category for r in hist}}
     assert {r.category for r in fc} == set(by_cat)
     for cat, pts in by_cat.items():
         t = np.array([p[0] for p in pts], dtype=float)

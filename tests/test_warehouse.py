@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -74,11 +75,12 @@ def test_loads_views_and_rerun(spark, extracts, scratch):
     assert [(s.table_name, s.rows) for s in bronze.steps if s.table_name] == [
         (t, len(RAW[t])) for t in schemas.TABLE_ORDER]
     assert bronze.steps[-1].table_name is None and bronze.steps[-1].rows == sum(len(r) for r in RAW.values())
+    started = dt.datetime.now()
     silver_report = wp.load_silver(spark, wh)
     assert all(s.status == "ok" for s in silver_report.steps)
     customers = wh.read("silver", "crm_cust_info").collect()
     assert sorted(r.cst_id for r in customers) == [11000, 11000, 11001, 11003]
-    assert {r.dwh_create_date.year for r in customers} == {2025}
+    assert all(started <= r.dwh_create_date <= dt.datetime.now() for r in customers)
     views = {r.view_name: r.rows for r in wp.publish_gold_views(spark, wh).collect()}
     # SO1's two lines each meet two product rows (category id delivered twice)
     # and two customers (ids '11000' and '011000'): 8 facts; SO2 and SO3 add one each.
