@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -216,10 +217,20 @@ def gold_layer_checks(dim_customers: DataFrame, dim_products: DataFrame, star: D
 
 def run_suite(wh, results: dict[str, DataFrame], suite: str) -> DataFrame:
     """Store each check's violating rows as an audit table, then store and
-    return the per-check summary, counted from the stored rows.  A failing
-    check does not stop the others."""
-    kept = {name: wh.write_result(df, "audit", f"{suite}__{name}") for name, df in results.items()}
-    return wh.write_result(summarize(kept), "audit", suite)
+    return the per-check summary, counted from the stored rows.
+
+    A check that raises an error does not stop the others: it has not passed,
+    its violations are NULL, and its error is stored in ``<suite>__errors``.
+    """
+    kept, errors = {}, []
+    for name, df in results.items():
+        try:
+            kept[name] = wh.write_result(df, "audit", f"{suite}__{name}")
+        except PySparkException as error:
+            errors.append((name, None, False, str(error)))
+    failed = wh.write_result(wh.spark.createDataFrame(
+        errors, "check_name string, violations bigint, passed boolean, error string"), "audit", f"{suite}__errors").drop("error")
+    return wh.write_result(summarize(kept).union(failed) if kept else failed, "audit", suite)
 
 
 def check_order_line_agreement(sales: DataFrame) -> DataFrame:

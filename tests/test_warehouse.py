@@ -185,3 +185,14 @@ def test_refresh_command(spark, extracts, scratch):
     wh = Warehouse(spark, root, prefix="cli_")
     assert wh.read("gold", "fact_sales").count() == 10
     assert wh.read("audit", "quality_suite_gold").count() == 3
+
+
+def test_a_failing_check_does_not_stop_the_others(spark, scratch):
+    from strata.plans import checks
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix="t9_")
+    wh.create_layers()
+    results = {"broken": spark.range(1).selectExpr("raise_error('no such day') AS x"),
+               "clean": spark.range(0), "dirty": spark.range(3)}
+    found = {r.check_name: (r.violations, r.passed) for r in checks.run_suite(wh, results, "suite").collect()}
+    assert found == {"broken": (None, False), "clean": (0, True), "dirty": (3, False)}
+    assert "no such day" in wh.read("audit", "suite__errors").first()["error"]
