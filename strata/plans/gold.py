@@ -23,30 +23,19 @@ def sql_text(name: str) -> str:
     return resources.files("strata.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-# Hot-key splitting of the fact joins (see sql/sales_star_flat.sql): a key is
-# hot when it holds more than one line in HOT_SHARE_INVERSE and more than
-# ROWS_PER_SALT lines; it is then spread over ceil(lines / ROWS_PER_SALT) salts.
-HOT_SHARE_INVERSE = 10000
-ROWS_PER_SALT = 2_000_000
-
 FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "shipping_date",
                 "due_date", "sales_amount", "quantity", "price"]
 
 
-def _text(name: str, rows_per_salt: int | None) -> str:
+def _text(name: str) -> str:
     if name == "fact_sales":
-        inner = _text("sales_star_flat", rows_per_salt)
-        return f"SELECT {', '.join(FACT_COLUMNS)} FROM ({inner}) star"
-    text = sql_text(name)
-    if name == "sales_star_flat":
-        text = text.replace("{rows_per_salt}", str(rows_per_salt or ROWS_PER_SALT)).replace(
-            "{hot_share_inverse}", str(HOT_SHARE_INVERSE))
-    return text
+        return f"SELECT {', '.join(FACT_COLUMNS)} FROM ({sql_text('sales_star_flat')}) star"
+    return sql_text(name)
 
 
-def _run(name: str, rows_per_salt: int | None = None, **inputs: DataFrame) -> DataFrame:
+def _run(name: str, **inputs: DataFrame) -> DataFrame:
     first = next(iter(inputs.values()))
-    return first.sparkSession.sql(_text(name, rows_per_salt), **inputs)
+    return first.sparkSession.sql(_text(name), **inputs)
 
 
 def dim_customers(customers: DataFrame, erp_customers: DataFrame, locations: DataFrame) -> DataFrame:
@@ -59,20 +48,16 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return _run("dim_products", products=products, categories=categories)
 
 
-def fact_sales(sales: DataFrame, dim_products_df: DataFrame, dim_customers_df: DataFrame,
-               rows_per_salt: int | None = None) -> DataFrame:
+def fact_sales(sales: DataFrame, dim_products_df: DataFrame, dim_customers_df: DataFrame) -> DataFrame:
     """Sales fact keyed by the dimensions' surrogate keys."""
-    return _run("fact_sales", rows_per_salt, sales=sales, dim_products=dim_products_df,
-                dim_customers=dim_customers_df)
+    return _run("fact_sales", sales=sales, dim_products=dim_products_df, dim_customers=dim_customers_df)
 
 
-def sales_star_flat(sales: DataFrame, dim_products_df: DataFrame, dim_customers_df: DataFrame,
-                    rows_per_salt: int | None = None) -> DataFrame:
+def sales_star_flat(sales: DataFrame, dim_products_df: DataFrame, dim_customers_df: DataFrame) -> DataFrame:
     """Fact rows widened with their customer and product attributes."""
-    return _run("sales_star_flat", rows_per_salt, sales=sales, dim_products=dim_products_df,
-                dim_customers=dim_customers_df)
+    return _run("sales_star_flat", sales=sales, dim_products=dim_products_df, dim_customers=dim_customers_df)
 
 
-def view_sql(name: str, rows_per_salt: int | None = None, **tables: str) -> str:
+def view_sql(name: str, **tables: str) -> str:
     """SQL of a gold relation over named tables or views."""
-    return _text(name, rows_per_salt).format(**tables)
+    return _text(name).format(**tables)

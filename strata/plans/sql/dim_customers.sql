@@ -4,8 +4,11 @@
 -- Text keys compare ignoring case and trailing spaces.  Both lookups join on
 -- the same key expression, so the customer side is shuffled once.
 -- The dense key is computed per bucket of 4096 ids in parallel and shifted by
--- the rows of all earlier buckets, which equals a global row_number().  Bucket
--- sizes are read off the numbered rows, so the joins above run once.
+-- the rows of all earlier buckets, which equals a global row_number().  Ids are
+-- 32-bit, so there are at most a million buckets.  Bucket sizes are read off the
+-- numbered rows, so the joins above run once.  A reader that leaves out
+-- customer_key pays for none of this: the offsets join on their own unique key
+-- and so drop out of its plan, and the numbering with them.
 WITH joined AS (
   SELECT
     c.cst_id AS customer_id,
@@ -23,9 +26,9 @@ WITH joined AS (
 ),
 numbered AS (
   SELECT *,
-    floor(customer_id / 4096) AS bucket,
+    coalesce(floor(customer_id / 4096), -1000000) AS bucket,
     row_number() OVER (
-      PARTITION BY floor(customer_id / 4096)
+      PARTITION BY coalesce(floor(customer_id / 4096), -1000000)
       ORDER BY customer_id, customer_number, first_name, last_name, country,
                marital_status, gender, birthdate, create_date
     ) AS row_in_bucket
@@ -42,4 +45,4 @@ SELECT
   n.customer_id, n.customer_number, n.first_name, n.last_name, n.country,
   n.marital_status, n.gender, n.birthdate, n.create_date
 FROM numbered n
-JOIN bucket_offsets o ON n.bucket <=> o.bucket
+LEFT JOIN bucket_offsets o ON n.bucket = o.bucket

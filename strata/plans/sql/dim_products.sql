@@ -1,10 +1,11 @@
 -- Product dimension: the open version of each product with its category,
 -- numbered 1..N by start date and product number.
 --
--- Buckets are (start date, first six characters of the product number),
--- whose order agrees with the numbering order, so rows are numbered per
--- bucket in parallel and shifted by the rows of all earlier buckets, whose
--- sizes are read off the numbered rows.
+-- Rows are numbered in parallel per start date and first six characters of the
+-- product number.  Two shifts make that a global row_number(): the rows of all
+-- earlier dates, summed over one row per calendar day, and the rows of earlier
+-- prefixes on the same date, summed per date.  As in the customer dimension, a
+-- reader that leaves out product_key pays for none of this.
 WITH joined AS (
   SELECT
     p.prd_id AS product_id,
@@ -21,29 +22,37 @@ WITH joined AS (
   LEFT JOIN {categories} k ON upper(rtrim(k.id)) = upper(rtrim(p.cat_id))
   WHERE p.prd_end_dt IS NULL
 ),
+keyed AS (
+  SELECT *,
+    coalesce(start_date, DATE'0001-01-01') AS day,
+    coalesce(substring(product_number, 1, 6), '') AS prefix
+  FROM joined
+),
 numbered AS (
   SELECT *,
-    start_date AS bucket_date,
-    substring(product_number, 1, 6) AS bucket_prefix,
     row_number() OVER (
-      PARTITION BY start_date, substring(product_number, 1, 6)
+      PARTITION BY day, prefix
       ORDER BY start_date, product_number, product_id, product_name, category_id,
                category, subcategory, maintenance, cost, product_line
-    ) AS row_in_bucket
-  FROM joined
+    ) AS row_in_prefix
+  FROM keyed
+),
+prefix_offsets AS (
+  SELECT day, prefix,
+    coalesce(sum(max(row_in_prefix)) OVER (
+      PARTITION BY day ORDER BY prefix ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rows_before
+  FROM numbered GROUP BY day, prefix
 ),
-bucket_offsets AS (
-  SELECT bucket_date, bucket_prefix,
-    coalesce(sum(rows_in_bucket) OVER (
-      ORDER BY bucket_date, bucket_prefix
-      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rows_before
-  FROM (SELECT bucket_date, bucket_prefix, max(row_in_bucket) AS rows_in_bucket
-        FROM numbered GROUP BY bucket_date, bucket_prefix)
+day_offsets AS (
+  SELECT day,
+    coalesce(sum(count(*)) OVER (
+      ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rows_before
+  FROM keyed GROUP BY day
 )
 SELECT
-  CAST(o.rows_before + n.row_in_bucket AS BIGINT) AS product_key,
+  CAST(d.rows_before + x.rows_before + n.row_in_prefix AS BIGINT) AS product_key,
   n.product_id, n.product_number, n.product_name, n.category_id, n.category,
   n.subcategory, n.maintenance, n.cost, n.product_line, n.start_date
 FROM numbered n
-JOIN bucket_offsets o
-  ON n.bucket_date <=> o.bucket_date AND n.bucket_prefix <=> o.bucket_prefix
+LEFT JOIN prefix_offsets x ON n.day = x.day AND n.prefix = x.prefix
+LEFT JOIN day_offsets d ON n.day = d.day

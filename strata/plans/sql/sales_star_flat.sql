@@ -5,55 +5,15 @@
 -- surrogate key returns exactly the dimension row it was keyed from; each
 -- dimension is therefore joined once, on the natural key.
 --
--- Hot keys are split.  A customer or product holding more than a fixed share
--- of all lines (so only a bounded number of keys can be hot, which bounds the
--- broadcast hot-key tables) and more than a set number of lines gets
--- ceil(lines / lines-per-salt) salts: its order lines are spread over that
--- many join keys by a hash of the line, and only its dimension rows are
--- copied once per salt.  Every other key joins with salt 0, unchanged.
+-- The partition of a hot customer or product is split by adaptive execution
+-- (its order lines are the left side, which may be cut anywhere).  Lines without a
+-- key get stand-ins that no dimension row can have - an id below the 32-bit range, a
+-- text ending in a space - so they spread over all tasks instead of meeting in one.
 WITH s AS (
-  SELECT *, upper(rtrim(sls_prd_key)) AS product_match FROM {sales}
-),
-key_counts AS (
-  -- one pass: lines per customer (g = 1), per product (g = 2) and in total (g = 3)
-  SELECT sls_cust_id, product_match, grouping_id() AS g, count(*) AS lines
-  FROM s GROUP BY GROUPING SETS ((sls_cust_id), (product_match), ())
-),
-hot_customers AS (
-  SELECT sls_cust_id AS k, CAST(ceil(lines / {rows_per_salt}) AS INT) AS salts
-  FROM key_counts
-  WHERE g = 1 AND sls_cust_id IS NOT NULL AND lines > {rows_per_salt}
-    AND lines * {hot_share_inverse} > (SELECT lines FROM key_counts WHERE g = 3)
-),
-hot_products AS (
-  SELECT product_match AS k, CAST(ceil(lines / {rows_per_salt}) AS INT) AS salts
-  FROM key_counts
-  WHERE g = 2 AND product_match IS NOT NULL AND lines > {rows_per_salt}
-    AND lines * {hot_share_inverse} > (SELECT lines FROM key_counts WHERE g = 3)
-),
-salted AS (
-  SELECT /*+ BROADCAST(hc), BROADCAST(hp) */ s.*,
-    CASE WHEN hc.k IS NULL THEN 0
-         ELSE CAST(pmod(xxhash64(s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_sales, s.sls_quantity),
-                        hc.salts) AS INT) END AS customer_salt,
-    CASE WHEN hp.k IS NULL THEN 0
-         ELSE CAST(pmod(xxhash64(s.sls_ord_num, s.sls_cust_id, s.sls_order_dt, s.sls_sales, s.sls_quantity),
-                        hp.salts) AS INT) END AS product_salt
-  FROM s
-  LEFT JOIN hot_customers hc ON s.sls_cust_id = hc.k
-  LEFT JOIN hot_products hp ON s.product_match = hp.k
-),
-p AS (
-  SELECT /*+ BROADCAST(hp) */ d.*, upper(rtrim(d.product_number)) AS product_match,
-    explode(CASE WHEN hp.k IS NULL THEN array(0) ELSE sequence(0, hp.salts - 1) END) AS product_salt
-  FROM {dim_products} d
-  LEFT JOIN hot_products hp ON upper(rtrim(d.product_number)) = hp.k
-),
-c AS (
-  SELECT /*+ BROADCAST(hc) */ d.*,
-    explode(CASE WHEN hc.k IS NULL THEN array(0) ELSE sequence(0, hc.salts - 1) END) AS customer_salt
-  FROM {dim_customers} d
-  LEFT JOIN hot_customers hc ON d.customer_id = hc.k
+  SELECT *,
+    coalesce(CAST(sls_cust_id AS BIGINT), -4294967296 - pmod(xxhash64(sls_ord_num, sls_prd_key), 65536)) AS customer_match,
+    coalesce(upper(rtrim(sls_prd_key)), concat(pmod(xxhash64(sls_ord_num, sls_cust_id), 65536), ' ')) AS product_match
+  FROM {sales}
 )
 SELECT
   s.sls_ord_num AS order_number,
@@ -76,6 +36,6 @@ SELECT
   p.subcategory,
   p.product_line,
   p.cost
-FROM salted s
-LEFT JOIN p ON s.product_match = p.product_match AND s.product_salt = p.product_salt
-LEFT JOIN c ON s.sls_cust_id = c.customer_id AND s.customer_salt = c.customer_salt
+FROM s
+LEFT JOIN {dim_products} p ON s.product_match = upper(rtrim(p.product_number))
+LEFT JOIN {dim_customers} c ON s.customer_match = CAST(c.customer_id AS BIGINT)

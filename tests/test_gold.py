@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from strata import schemas
+from strata.operators import anti_join
 from strata.operators import quality as q
 from strata.plans import checks, gold, silver
 
@@ -41,3 +42,46 @@ def test_product_number_under_two_prefixes_doubles_its_sales(spark):
     natural = {(r.dimension, r.key_value): r.row_count for r in checks.check_gold_natural_keys(dc, dp).collect()}
     assert natural == {("dim_products", "X1"): 2}
     assert q.check_unique_key(dp, "product_key").count() == 0
+
+
+def test_hot_keys_are_split(spark):
+    """One customer and one product hold half of all lines, and many lines have no key."""
+    sales = spark.range(40000).selectExpr(
+        "concat('SO', id) sls_ord_num",
+        "CASE WHEN id % 2 = 0 THEN 'x1 ' WHEN id % 5 > 0 THEN concat('P', id % 300) END sls_prd_key",
+        "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 5 > 0 THEN CAST(id % 900 AS INT) END sls_cust_id",
+        "DATE'2013-01-01' sls_order_dt", "DATE'2013-01-08' sls_ship_dt", "DATE'2013-01-13' sls_due_dt",
+        "1 sls_sales", "1 sls_quantity", "1 sls_price", "repeat(uuid(), 3) filler").checkpoint()
+    products = spark.sql("SELECT id + 1 product_key, concat('X', id) product_number, 'n' product_name, 'c' category, "
+                         "'s' subcategory, 'l' product_line, 3 cost FROM range(50)")
+    customers = spark.sql("SELECT id + 1 customer_key, CAST(id AS INT) customer_id, concat('C', id) customer_number, "
+                          "'DE' country, 'n/a' gender, DATE'1980-01-01' birthdate FROM range(800)")
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        star = gold.sales_star_flat(sales, products, customers)
+        rows = star.collect()
+        plan = star._jdf.queryExecution().executedPlan().toString()
+        orphans = anti_join(sales, customers, sales["sls_cust_id"], customers["customer_id"]).count()
+    finally:
+        for key in small:
+            spark.conf.unset(key)
+    assert plan.count("skew=true") >= 2
+    assert len(rows) == 40000
+    assert sum(r.product_key is not None for r in rows) == 20000
+    known = sum(i % 2 == 0 or (i % 5 > 0 and i % 900 < 800) for i in range(40000))
+    assert sum(r.customer_key is not None for r in rows) == known
+    assert orphans == sum(i % 2 == 1 and i % 5 > 0 and i % 900 >= 800 for i in range(40000))
+
+
+def test_reports_without_keys_skip_the_numbering(spark):
+    customers = silver.silver_customers(_raw(spark, "crm_cust_info", [("7", "CU7", "Ann", "Lee", "S", "F", "2010-01-01")]))
+    erp = silver.silver_erp_customers(_raw(spark, "erp_cust_az12", [("CU7", "1980-01-01", "F")]))
+    loc = silver.silver_erp_locations(_raw(spark, "erp_loc_a101", [("CU7", "Germany")]))
+    dim = gold.dim_customers(customers, erp, loc)
+    assert "bucket" in dim._jdf.queryExecution().optimizedPlan().toString()
+    assert "bucket" not in dim.select("customer_id", "country")._jdf.queryExecution().optimizedPlan().toString()
