@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import schemas
-from strata.plans import approx, checks, gold, models, reports, silver, warehouse
+from strata.plans import approx, checks, customer_master as master, gold, models, order_lines, reports, silver, warehouse
 from strata.plans.silver import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from strata.operators import repeated_rows
 from strata.sources import read_raw_table
@@ -115,6 +115,32 @@ def customer_value_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.customer_value_segments(sales_star_flat(spark, source_dir))
 
 
+def predict_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.predict_returning_customers(sales_star_flat(spark, source_dir))
+
+
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per customer of any source, with conflicts settled."""
+    return master.customer_master(silver_customers(spark, source_dir), silver_erp_customers(spark, source_dir),
+                                  silver_erp_locations(spark, source_dir))
+
+
+def late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines dated long before the others of their load."""
+    return order_lines.late_order_lines(silver_sales(spark, source_dir), read_raw_table(spark, source_dir, "crm_sales_loads"))
+
+
+def sales_at_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines costed at the product version valid on their order date."""
+    return order_lines.sales_at_product_version(silver_sales(spark, source_dir), silver_products(spark, source_dir))
+
+
+def reconcile_sales_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and revenue per month in the raw, cleansed and reporting layers."""
+    return order_lines.reconcile_sales_layers(read_raw_table(spark, source_dir, "crm_sales_details"),
+                                              sales_star_flat(spark, source_dir))
+
+
 def customer_source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many CRM customers the ERP demographics and locations enrich."""
     return reports.customer_source_coverage(silver_customers(spark, source_dir),

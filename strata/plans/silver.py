@@ -138,13 +138,13 @@ def silver_products(raw: DataFrame, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
     return project_products(date_product_versions(typed_products(raw)), loaded_at)
 
 
-def silver_sales(raw: DataFrame, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
-    """Order lines with typed ids and quantities, parsed dates and repaired
-    sales and price.  No row is dropped: this is a map-only projection."""
+def sales_columns() -> list:
+    """The cleansed columns of raw order lines: typed ids and quantities, parsed
+    dates, and sales and price repaired from each other."""
     s = whole_number("sls_sales")
     q = whole_number("sls_quantity")
     p = whole_number("sls_price")
-    out = raw.select(
+    return [
         F.col("sls_ord_num"),
         F.col("sls_prd_key"),
         whole_number("sls_cust_id").alias("sls_cust_id"),
@@ -154,9 +154,12 @@ def silver_sales(raw: DataFrame, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
         repair_sales(s, q, p, is_raw_null("sls_sales")).alias("sls_sales"),
         q.alias("sls_quantity"),
         repair_price(s, q, p, is_raw_null("sls_price")).alias("sls_price"),
-        _stamp(loaded_at),
-    )
-    return _finish(out, "crm_sales_details")
+    ]
+
+
+def silver_sales(raw: DataFrame, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:
+    """Cleansed order lines.  No row is dropped: this is a map-only projection."""
+    return _finish(raw.select(*sales_columns(), _stamp(loaded_at)), "crm_sales_details")
 
 
 def silver_erp_customers(raw: DataFrame, as_of=DEFAULT_AS_OF, loaded_at=DEFAULT_LOADED_AT) -> DataFrame:

@@ -25,6 +25,8 @@ BRONZE_COLUMNS: dict[str, list[str]] = {
     "erp_cust_az12": ["cid", "bdate", "gen"],
     "erp_loc_a101": ["cid", "cntry"],
     "erp_px_cat_g1v2": ["id", "cat", "subcat", "maintenance"],
+    # Which order arrived in which load; read as it is, never loaded.
+    "crm_sales_loads": ["load_dt", "sls_ord_num"],
 }
 
 # Load order of the raw and cleansed layers: CRM first, then ERP.

@@ -13,9 +13,9 @@ from strata import schemas
 
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the six raw tables registered as views."""
+    """A DuckDB connection with the raw tables registered as views."""
     con = duckdb.connect()
-    for t in schemas.TABLE_ORDER:
+    for t in schemas.BRONZE_COLUMNS:
         path = os.path.join(source_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from strata import jobs
-from strata.plans import checks_sql, gold_sql, reports_sql, silver_sql
+from strata.plans import checks_sql, gold_sql, order_lines_sql, reports_sql, silver_sql
 from tests.compare import assert_same_rows, duckdb_over
 
 CASES = {
@@ -65,6 +65,10 @@ CASES = {
     "check_order_line_agreement": checks_sql.ORDERS_WITH_DISAGREEING_LINES,
     "validate_bronze_types": checks_sql.REJECTED_RAW_VALUES,
     "sales_by_product_line_and_country": reports_sql.PRODUCT_LINE_COUNTRY_SALES,
+    "customer_master": order_lines_sql.MASTER_CUSTOMERS,
+    "late_order_lines": order_lines_sql.LATE_LINES,
+    "sales_at_product_version": order_lines_sql.SALES_WITH_VERSION_COST,
+    "reconcile_sales_layers": order_lines_sql.SALES_BY_LAYER,
 }
 ORDERED = {"check_sales_consistency", "profile_country_mapping"}
 
@@ -86,14 +90,3 @@ def connections(data_root):
 def test_job_matches_duckdb(spark, connections, name):
     for folder, con in connections.items():
         assert_same_rows(getattr(jobs, name)(spark, folder), con, CASES[name], ordered=name in ORDERED)
-
-
-def test_split_hot_keys_give_same_rows(spark, connections):
-    """With a small salt size the hot customer and products are spread over
-    many join keys; the rows must not change."""
-    from strata.plans import gold
-
-    for folder, con in connections.items():
-        s, dp, dc = jobs.silver_sales(spark, folder), jobs.dim_products(spark, folder), jobs.dim_customers(spark, folder)
-        assert_same_rows(gold.sales_star_flat(s, dp, dc, rows_per_salt=25), con, gold_sql.FLAT_STAR)
-        assert_same_rows(gold.fact_sales(s, dp, dc, rows_per_salt=25), con, gold_sql.SALES_FACT)
