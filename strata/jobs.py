@@ -1,8 +1,9 @@
 """Entry points: one function per job, each taking ``(spark, source_dir)``.
 
-``source_dir`` holds the six raw tables as ``<table>.parquet``.  Each job
-builds its plan from the raw tables and returns the result DataFrame lazily;
-jobs that load tables write into the warehouse named by the caller.
+``source_dir`` holds the raw tables as ``<table>.parquet``.  Each job builds
+its plan from them and returns the result DataFrame lazily; the ``silver_*`` jobs
+and the check suites write tables, into ``warehouse_dir`` or else under the
+session's checkpoint folder, and return them read back.
 """
 
 from __future__ import annotations
@@ -19,49 +20,57 @@ from strata.sources.warehouse import Warehouse
 
 # ---- cleansed (silver) tables ------------------------------------------------
 
-def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.silver_customers(read_raw_table(spark, source_dir, "crm_cust_info"), DEFAULT_LOADED_AT)
+def _cleansed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return silver.cleanse(table, read_raw_table(spark, source_dir, table), DEFAULT_AS_OF, DEFAULT_LOADED_AT)
 
 
-def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.silver_products(read_raw_table(spark, source_dir, "crm_prd_info"), DEFAULT_LOADED_AT)
+def _stored(spark: SparkSession, source_dir: str, table: str, warehouse_dir: str | None) -> DataFrame:
+    """Cleanse one raw table into its silver table and read that back."""
+    return warehouse.store_cleansed(Warehouse.for_session(spark, warehouse_dir), table, _cleansed(spark, source_dir, table))
 
 
-def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.silver_sales(read_raw_table(spark, source_dir, "crm_sales_details"), DEFAULT_LOADED_AT)
+def silver_customers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, "crm_cust_info", warehouse_dir)
 
 
-def silver_erp_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.silver_erp_customers(read_raw_table(spark, source_dir, "erp_cust_az12"),
-                                       DEFAULT_AS_OF, DEFAULT_LOADED_AT)
+def silver_products(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, "crm_prd_info", warehouse_dir)
 
 
-def silver_erp_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.silver_erp_locations(read_raw_table(spark, source_dir, "erp_loc_a101"), DEFAULT_LOADED_AT)
+def silver_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, "crm_sales_details", warehouse_dir)
 
 
-def silver_erp_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.silver_erp_categories(read_raw_table(spark, source_dir, "erp_px_cat_g1v2"), DEFAULT_LOADED_AT)
+def silver_erp_customers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, "erp_cust_az12", warehouse_dir)
+
+
+def silver_erp_locations(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, "erp_loc_a101", warehouse_dir)
+
+
+def silver_erp_categories(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return _stored(spark, source_dir, "erp_px_cat_g1v2", warehouse_dir)
 
 
 # ---- star schema (gold) -------------------------------------------------------
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.dim_customers(silver_customers(spark, source_dir), silver_erp_customers(spark, source_dir),
-                              silver_erp_locations(spark, source_dir))
+    return gold.dim_customers(_cleansed(spark, source_dir, "crm_cust_info"), _cleansed(spark, source_dir, "erp_cust_az12"),
+                              _cleansed(spark, source_dir, "erp_loc_a101"))
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.dim_products(silver_products(spark, source_dir), silver_erp_categories(spark, source_dir))
+    return gold.dim_products(_cleansed(spark, source_dir, "crm_prd_info"), _cleansed(spark, source_dir, "erp_px_cat_g1v2"))
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.fact_sales(silver_sales(spark, source_dir), dim_products(spark, source_dir),
+    return gold.fact_sales(_cleansed(spark, source_dir, "crm_sales_details"), dim_products(spark, source_dir),
                            dim_customers(spark, source_dir))
 
 
 def sales_star_flat(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.sales_star_flat(silver_sales(spark, source_dir), dim_products(spark, source_dir),
+    return gold.sales_star_flat(_cleansed(spark, source_dir, "crm_sales_details"), dim_products(spark, source_dir),
                                 dim_customers(spark, source_dir))
 
 
@@ -121,18 +130,18 @@ def predict_returning_customers(spark: SparkSession, source_dir: str) -> DataFra
 
 def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """One record per customer of any source, with conflicts settled."""
-    return master.customer_master(silver_customers(spark, source_dir), silver_erp_customers(spark, source_dir),
-                                  silver_erp_locations(spark, source_dir))
+    return master.customer_master(_cleansed(spark, source_dir, "crm_cust_info"), _cleansed(spark, source_dir, "erp_cust_az12"),
+                                  _cleansed(spark, source_dir, "erp_loc_a101"))
 
 
 def late_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines dated long before the others of their load."""
-    return order_lines.late_order_lines(silver_sales(spark, source_dir), read_raw_table(spark, source_dir, "crm_sales_loads"))
+    return order_lines.late_order_lines(_cleansed(spark, source_dir, "crm_sales_details"), read_raw_table(spark, source_dir, "crm_sales_loads"))
 
 
 def sales_at_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines costed at the product version valid on their order date."""
-    return order_lines.sales_at_product_version(silver_sales(spark, source_dir), silver_products(spark, source_dir))
+    return order_lines.sales_at_product_version(_cleansed(spark, source_dir, "crm_sales_details"), _cleansed(spark, source_dir, "crm_prd_info"))
 
 
 def reconcile_sales_layers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,14 +152,14 @@ def reconcile_sales_layers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many CRM customers the ERP demographics and locations enrich."""
-    return reports.customer_source_coverage(silver_customers(spark, source_dir),
-                                            silver_erp_customers(spark, source_dir),
-                                            silver_erp_locations(spark, source_dir))
+    return reports.customer_source_coverage(_cleansed(spark, source_dir, "crm_cust_info"),
+                                            _cleansed(spark, source_dir, "erp_cust_az12"),
+                                            _cleansed(spark, source_dir, "erp_loc_a101"))
 
 
 def check_order_line_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose lines disagree on customer or dates."""
-    return checks.check_order_line_agreement(silver_sales(spark, source_dir))
+    return checks.check_order_line_agreement(_cleansed(spark, source_dir, "crm_sales_details"))
 
 
 def repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,53 +170,53 @@ def repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- data-quality checks and profiles -----------------------------------------
 
 def check_customer_id_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_customer_id_keys(silver_customers(spark, source_dir))
+    return checks.check_customer_id_keys(_cleansed(spark, source_dir, "crm_cust_info"))
 
 
 def check_product_id_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_product_id_keys(silver_products(spark, source_dir))
+    return checks.check_product_id_keys(_cleansed(spark, source_dir, "crm_prd_info"))
 
 
 def check_text_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.check_text_whitespace(read_raw_table(spark, source_dir, "crm_prd_info"),
-                                        silver_products(spark, source_dir),
+                                        _cleansed(spark, source_dir, "crm_prd_info"),
                                         read_raw_table(spark, source_dir, "erp_px_cat_g1v2"))
 
 
 def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_product_cost(silver_products(spark, source_dir))
+    return checks.check_product_cost(_cleansed(spark, source_dir, "crm_prd_info"))
 
 
 def check_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_product_date_order(silver_products(spark, source_dir))
+    return checks.check_product_date_order(_cleansed(spark, source_dir, "crm_prd_info"))
 
 
 def check_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_sales_date_order(silver_sales(spark, source_dir))
+    return checks.check_sales_date_order(_cleansed(spark, source_dir, "crm_sales_details"))
 
 
 def check_sales_unknown_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_sales_unknown_product(silver_sales(spark, source_dir), silver_products(spark, source_dir))
+    return checks.check_sales_unknown_product(_cleansed(spark, source_dir, "crm_sales_details"), _cleansed(spark, source_dir, "crm_prd_info"))
 
 
 def check_sales_unknown_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.check_sales_unknown_customer(read_raw_table(spark, source_dir, "crm_sales_details"),
-                                               silver_customers(spark, source_dir))
+                                               _cleansed(spark, source_dir, "crm_cust_info"))
 
 
 def check_erp_customer_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.check_erp_customer_orphans(read_raw_table(spark, source_dir, "erp_cust_az12"),
-                                             silver_customers(spark, source_dir))
+                                             _cleansed(spark, source_dir, "crm_cust_info"))
 
 
 def check_location_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.check_location_orphans(read_raw_table(spark, source_dir, "erp_loc_a101"),
-                                         silver_customers(spark, source_dir))
+                                         _cleansed(spark, source_dir, "crm_cust_info"))
 
 
 def check_unused_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.check_unused_categories(read_raw_table(spark, source_dir, "erp_px_cat_g1v2"),
-                                          silver_products(spark, source_dir))
+                                          _cleansed(spark, source_dir, "crm_prd_info"))
 
 
 def check_compact_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,17 +224,17 @@ def check_compact_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_sales_consistency(silver_sales(spark, source_dir))
+    return checks.check_sales_consistency(_cleansed(spark, source_dir, "crm_sales_details"))
 
 
 def check_birthdate_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_birthdate_range(silver_erp_customers(spark, source_dir), DEFAULT_AS_OF)
+    return checks.check_birthdate_range(_cleansed(spark, source_dir, "erp_cust_az12"), DEFAULT_AS_OF)
 
 
 def profile_code_domains(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.profile_code_domains(silver_customers(spark, source_dir), silver_products(spark, source_dir),
-                                       silver_erp_customers(spark, source_dir),
-                                       silver_erp_categories(spark, source_dir))
+    return checks.profile_code_domains(_cleansed(spark, source_dir, "crm_cust_info"), _cleansed(spark, source_dir, "crm_prd_info"),
+                                       _cleansed(spark, source_dir, "erp_cust_az12"),
+                                       _cleansed(spark, source_dir, "erp_px_cat_g1v2"))
 
 
 def profile_gender_mapping(spark: SparkSession, source_dir: str) -> DataFrame:

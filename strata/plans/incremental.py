@@ -12,7 +12,6 @@ changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,26 +26,6 @@ from strata.sources.warehouse import Warehouse
 FULL_LOAD = "full load"
 
 
-def _write_version(wh: Warehouse, df: DataFrame, layer: str, table: str, ddl: str | None = None) -> DataFrame:
-    """Write ``df`` as a new version folder of ``layer.table`` and make it current.
-
-    The rows are inserted under the table's declared types, so text that is too
-    long fails the merge before anything is switched.
-    """
-    version = time.time_ns()
-    path, name = f"{wh.path(layer, table)}_versions/v{version}", wh.name(layer, table)
-    ddl = ddl or ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
-    wh.spark.sql(f"CREATE TABLE {name}_v{version} ({ddl}) USING parquet LOCATION '{path}'")
-    df.write.insertInto(f"{name}_v{version}")
-    wh.spark.sql(f"DROP TABLE {name}_v{version}")  # an external table: its files stay
-    if wh.spark.catalog.tableExists(name):
-        wh.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        wh.spark.catalog.refreshTable(name)
-    else:
-        wh.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
-    return wh.spark.table(name)
-
-
 def _delivery_log(wh: Warehouse) -> str:
     return wh.bind_table("audit", "applied_deliveries", "target string, delivery_id string, applied_at timestamp")
 
@@ -71,8 +50,10 @@ def note_full_load(wh: Warehouse, table: str) -> None:
 def _loaded(wh: Warehouse, table: str) -> tuple[DataFrame, dt.datetime] | None:
     """The raw table behind the cleansed one, and when it was loaded; None before any load."""
     raw, cleansed = wh.current("bronze", table), wh.current("silver", table)
-    if raw is None or cleansed is None:
+    if cleansed is None:
         return None
+    if raw is None:
+        raise ValueError(f"{table} was loaded without its raw table, which a merge needs; load that first")
     return raw, cleansed.agg(F.max("dwh_create_date")).first()[0] or dt.datetime.now()
 
 
@@ -121,9 +102,9 @@ def upsert_customers(wh: Warehouse, delivery: DataFrame, delivery_id: str,
         if state is None and (loaded := _loaded(wh, "crm_cust_info")):
             state = merge_customer_records(None, loaded[0], FULL_LOAD, loaded[1])
         merged = merge_customer_records(state, delivery, delivery_id, delivered_at or dt.datetime.now())
-        state = _write_version(wh, merged, "silver", "crm_cust_info_records")
+        state = wh.write_version(merged, "silver", "crm_cust_info_records")
         cleansed = silver.project_customers(state, loaded_at=F.col("dwh_create_date"))
-        _write_version(wh, cleansed, "silver", "crm_cust_info", schemas.silver_table_ddl("crm_cust_info"))
+        wh.write_version(cleansed, "silver", "crm_cust_info", schemas.silver_table_ddl("crm_cust_info"))
         _log_delivery(wh, state_name, delivery_id)
     return wh.read("silver", "crm_cust_info")
 
@@ -163,9 +144,9 @@ def merge_products(wh: Warehouse, delivery: DataFrame, delivery_id: str,
         if state is None and (loaded := _loaded(wh, "crm_prd_info")):
             state = merge_product_versions(None, loaded[0], FULL_LOAD, loaded[1])
         merged = merge_product_versions(state, delivery, delivery_id, delivered_at or dt.datetime.now())
-        state = _write_version(wh, merged, "silver", "crm_prd_info_versions")
+        state = wh.write_version(merged, "silver", "crm_prd_info_versions")
         cleansed = silver.project_products(state, loaded_at=F.col("dwh_create_date"))
-        _write_version(wh, cleansed, "silver", "crm_prd_info", schemas.silver_table_ddl("crm_prd_info"))
+        wh.write_version(cleansed, "silver", "crm_prd_info", schemas.silver_table_ddl("crm_prd_info"))
         _log_delivery(wh, state_name, delivery_id)
     return wh.read("silver", "crm_prd_info")
 
@@ -236,7 +217,7 @@ def record_dimension_history(wh: Warehouse, snapshot: DataFrame, key: str, track
         raise ValueError(f"snapshot of {load_date} is older than the recorded load of {newest}")
     if newest == load_date:
         return history
-    return _write_version(wh, scd2_merge(history, snapshot, key, tracked, load_date), "gold", table)
+    return wh.write_version(scd2_merge(history, snapshot, key, tracked, load_date), "gold", table)
 
 
 def versions_valid_on(history: DataFrame, day: dt.date) -> DataFrame:

@@ -77,20 +77,63 @@ def _load_layer(layer: str, tables: list[str], load_one: Callable[[str], int], r
     report.steps.append(LoadStep(layer, None, "ok", total, layer_start, time.perf_counter() - layer_t0))
 
 
-def extract_path(extract_dir: str, table: str) -> str:
-    """Where the comma-separated extract of ``table`` is delivered."""
-    return f"{extract_dir.rstrip('/')}/{table}.csv"
+#: Where the source systems deliver their extracts, below one common folder.
+SOURCE_FILES = {
+    "crm_cust_info": "source_crm/cust_info.csv",
+    "crm_prd_info": "source_crm/prd_info.csv",
+    "crm_sales_details": "source_crm/sales_details.csv",
+    "erp_cust_az12": "source_erp/cust_az12.csv",
+    "erp_loc_a101": "source_erp/loc_a101.csv",
+    "erp_px_cat_g1v2": "source_erp/PX_CAT_G1V2.csv",
+}
+
+
+def extract_path(extract_dir: str, table: str, files: dict[str, str] | None = None) -> str:
+    """Where the comma-separated extract of ``table`` is delivered: ``<table>.csv``
+    unless ``files`` names another file."""
+    return f"{extract_dir.rstrip('/')}/{(files or {}).get(table, f'{table}.csv')}"
+
+
+def reset_layers(wh: Warehouse) -> None:
+    """Drop everything in the raw, cleansed and reporting layers from the catalog
+    and declare their twelve tables anew, empty, at fresh folders."""
+    wh.create_layers()
+    wh.clear_layers()
+    for table in schemas.TABLE_ORDER:
+        for layer, ddl in (("bronze", bronze_table_ddl(table)), ("silver", schemas.silver_table_ddl(table))):
+            wh.write_version(wh.spark.createDataFrame([], ddl.replace(f"varchar({schemas.MAX_TEXT_LENGTH})", "string")), layer, table, ddl)
+
+
+def bronze_table_ddl(table: str) -> str:
+    return ", ".join(f"{c} string" for c in schemas.BRONZE_COLUMNS[table])
+
+
+def describe_layers(wh: Warehouse, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> DataFrame:
+    """One row per column of every table and view: its place, type and filled rows."""
+    out = None
+    for layer in layers:
+        for entry in wh.spark.catalog.listTables(wh.database(layer)):
+            if entry.isTemporary:
+                continue
+            df = wh.read(layer, entry.name)
+            columns = [F.struct(F.lit(i).alias("position"), F.lit(f.name.lower()).alias("column_name"),
+                                F.lit(f.dataType.simpleString()).alias("data_type"), F.count(f.name).alias("filled_rows"))
+                       for i, f in enumerate(df.schema, 1)]
+            part = df.agg(F.array(*columns).alias("c")).select(
+                F.lit(layer).alias("layer"), F.lit(entry.name).alias("table_name"), F.inline("c"))
+            out = part if out is None else out.unionByName(part)
+    return out
 
 
 def load_bronze(spark: SparkSession, extract_dir: str, wh: Warehouse,
-                report: LoadReport | None = None) -> LoadReport:
+                report: LoadReport | None = None, files: dict[str, str] | None = None) -> LoadReport:
     """Reload the six raw tables from their extracts, CRM first, then ERP."""
     report = report or LoadReport()
     wh.create_layers()
 
     def one(table: str) -> int:
-        wh.define_table("bronze", table, ", ".join(f"{c} string" for c in schemas.BRONZE_COLUMNS[table]))
-        return wh.overwrite(ingest_csv(spark, extract_path(extract_dir, table), table), "bronze", table)
+        wh.define_table("bronze", table, bronze_table_ddl(table))
+        return wh.overwrite(ingest_csv(spark, extract_path(extract_dir, table, files), table), "bronze", table)
 
     _load_layer("bronze", schemas.TABLE_ORDER, one, report)
     return report
@@ -162,6 +205,15 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date | None = None
     return report
 
 
+def store_cleansed(wh: Warehouse, table: str, cleansed: DataFrame) -> DataFrame:
+    """Make ``cleansed`` the contents of one silver table and return it read back."""
+    wh.create_layers()
+    stored = wh.write_version(cleansed, "silver", table, schemas.silver_table_ddl(table))
+    if table in incremental.STATES:
+        incremental.note_full_load(wh, table)
+    return stored
+
+
 def gold_view_sql(wh: Warehouse) -> dict[str, str]:
     """SQL of the three gold views over the silver tables (and each other)."""
     s = {t: wh.name("silver", t) for t in schemas.TABLE_ORDER}
@@ -208,9 +260,9 @@ def write_load_report(spark: SparkSession, wh: Warehouse, report: LoadReport, ru
 
 def refresh_warehouse(spark: SparkSession, extract_dir: str, wh: Warehouse,
                       as_of: dt.date | None = None, loaded_at: dt.datetime | None = None,
-                      run_id: str | None = None) -> DataFrame:
+                      run_id: str | None = None, files: dict[str, str] | None = None) -> DataFrame:
     """The whole load as one entry point: raw extracts to bronze, bronze to
-    silver, publish the gold views, then run both check suites (their outcome
+    silver unless a raw value would be rejected, publish the gold views, then run both check suites (their outcome
     is stored, not enforced).  The load report is appended to the audit table
     whether or not the load succeeds.  Both times default to now.  Returns one row per table and view
     with its row count."""
@@ -221,8 +273,8 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, wh: Warehouse,
     run_id = run_id or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     report = LoadReport()
     try:
-        load_bronze(spark, extract_dir, wh, report)
-        load_silver(spark, wh, as_of, loaded_at, report)
+        load_bronze(spark, extract_dir, wh, report, files)
+        load_silver(spark, wh, as_of, loaded_at, report, validate=True)
     finally:
         write_load_report(spark, wh, report, run_id)
     views = publish_gold_views(spark, wh)

@@ -90,12 +90,14 @@ class Warehouse:
         name = self.name(layer, table)
         if not self.spark.catalog.tableExists(name):
             return False
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-        if not rows:
-            return False
-        location, mine = _bare(rows[0]["data_type"]), _bare(self.path(layer, table))
+        location, mine = _bare(self.location(layer, table) or ""), _bare(self.path(layer, table))
         return location == mine or location.startswith((mine + "/", mine + "_versions/"))
 
+    def location(self, layer: str, table: str) -> str | None:
+        """The folder that the catalog names for a table; None for a view."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").where("col_name = 'Location'").collect()
+        return rows[0]["data_type"] if rows else None
+
     def current(self, layer: str, table: str) -> DataFrame | None:
         """The table if this warehouse holds it, else None."""
         return self.read(layer, table) if self.owns(layer, table) else None
@@ -107,6 +109,54 @@ class Warehouse:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(layer, table), overwrite=True)
         return int(obs.get["rows"])
 
+    def write_files(self, df: DataFrame, layer: str, table: str, ddl: str, path: str) -> None:
+        """Write ``df`` to a folder of its own under the declared types, so text
+        that is too long fails.  Writing the same folder again replaces it."""
+        name = f"{self.name(layer, table)}_w{time.time_ns()}"
+        self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
+        try:
+            df.write.insertInto(name, overwrite=True)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
+
+    def write_version(self, df: DataFrame, layer: str, table: str, ddl: str | None = None) -> DataFrame:
+        """Write ``df`` as a new version folder of ``layer.table``, then make it current in one step."""
+        path, name = f"{self.path(layer, table)}_versions/v{time.time_ns()}", self.name(layer, table)
+        ddl = ddl or ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+        self.write_files(df, layer, table, ddl, path)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
+        return self.spark.table(name)
+
+    def accept_batches(self, layer: str, table: str, ddl: str) -> str:
+        """Let ``layer.table`` also read folders beneath its own, one per streamed
+        batch, and return its folder.  Rows it already holds stay."""
+        path = self.location(layer, table) if self.owns(layer, table) else self.path(layer, table)
+        name = self.name(layer, table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
+        return path
+
+    def clear_layers(self, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> None:
+        """Drop every table and view of the given layers from the catalog.
+
+        Tables here keep their files outside the catalog, so none are deleted.  A
+        table whose files Spark would delete with it stops the reset before
+        anything is dropped.
+        """
+        found = []
+        for layer in layers:
+            for entry in self.spark.catalog.listTables(self.database(layer)):
+                if not entry.isTemporary:
+                    found.append((self.name(layer, f"`{entry.name}`"), entry.tableType))
+        if managed := [name for name, kind in found if kind == "MANAGED"]:
+            raise ValueError(f"these tables own their files; move or drop them first: {', '.join(managed)}")
+        for name, kind in found:
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {name}")
+
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         df.write.insertInto(self.name(layer, table), overwrite=False)
 

@@ -7,12 +7,15 @@ losing or repeating rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata import schemas
 from strata.plans.silver import silver_sales
+from strata.sources.warehouse import Warehouse
 
 
 def sales_stream(spark: SparkSession, input_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,19 +30,26 @@ def sales_stream(spark: SparkSession, input_path: str, max_files_per_trigger: in
     return reader.csv(input_path)
 
 
-def start_sales_ingest(spark: SparkSession, input_path: str, table_path: str, checkpoint_path: str,
+def start_sales_ingest(wh: Warehouse, input_path: str, checkpoint_path: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Cleanse each arriving order line as the batch cleansing does and append
-    it to the cleansed sales table at ``table_path``.
+    it to the warehouse's cleansed sales table, where the reporting views see it.
 
-    The Parquet file sink commits each micro-batch in its own log, so a batch
-    replayed after a failure is written once; readers of ``table_path`` only
-    see committed batches.  ``dwh_create_date`` is the micro-batch time.
+    Every micro-batch has a folder of its own beneath the table's, named after the
+    checkpoint and the batch, so a batch replayed after a failure replaces itself
+    and no line is lost or repeated.  ``dwh_create_date`` is the micro-batch time.
     """
-    cleansed = silver_sales(sales_stream(spark, input_path, max_files_per_trigger),
-                            loaded_at=F.current_timestamp())
-    writer = (cleansed.writeStream.format("parquet").outputMode("append")
-              .option("path", table_path).option("checkpointLocation", checkpoint_path))
+    table, ddl = "crm_sales_details", schemas.silver_table_ddl("crm_sales_details")
+    wh.create_layers()
+    folder = wh.accept_batches("silver", table, ddl)
+    stream = hashlib.sha256(checkpoint_path.encode()).hexdigest()[:16]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        wh.write_files(batch, "silver", table, ddl, f"{folder}/stream-{stream}/batch-{batch_id}")
+        wh.spark.catalog.refreshTable(wh.name("silver", table))
+
+    cleansed = silver_sales(sales_stream(wh.spark, input_path, max_files_per_trigger), loaded_at=F.current_timestamp())
+    writer = cleansed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

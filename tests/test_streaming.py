@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 from strata import schemas
+from strata.plans import warehouse as wp
 from strata.plans.silver import silver_sales
 from strata.sources import write_extract
+from strata.sources.warehouse import Warehouse
 from strata.streaming import daily_revenue, start_daily_revenue, start_sales_ingest
 from tests.compare import normalise
 
@@ -22,18 +24,14 @@ BATCHES = [
 
 
 def _run(spark, scratch, start):
-    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
-    for i, rows in enumerate(BATCHES):
-        write_extract(spark.createDataFrame(rows, schemas.bronze_schema("crm_sales_details")).coalesce(1),
-                      os.path.join(scratch, "in", f"d{i}"))
-        q = start(spark, os.path.join(scratch, "in", "*"), table, ckpt)
+    files, progress = os.path.join(scratch, "in", "*"), os.path.join(scratch, "ckpt")
+    for i in range(len(BATCHES) + 1):
+        if i < len(BATCHES):  # the last restart finds no new files and changes nothing
+            write_extract(spark.createDataFrame(BATCHES[i], schemas.bronze_schema("crm_sales_details")).coalesce(1),
+                          os.path.join(scratch, "in", f"d{i}"))
+        q = start(files, progress)
         q.awaitTermination()
         q.stop()
-    # A restart with no new files changes nothing.
-    q = start(spark, os.path.join(scratch, "in", "*"), table, ckpt)
-    q.awaitTermination()
-    q.stop()
-    return spark.read.parquet(table)
 
 
 def _all_rows(spark):
@@ -42,16 +40,25 @@ def _all_rows(spark):
 
 
 def test_ingest_appends_each_row_once(spark, scratch):
-    got = _run(spark, scratch, start_sales_ingest)
-    want = silver_sales(_all_rows(spark))
+    wh = Warehouse(spark, os.path.join(scratch, "warehouse"), prefix="streamed_")
+    wh.create_layers()
+    loaded = silver_sales(_all_rows(spark).limit(1))
+    for table in schemas.TABLE_ORDER:
+        wh.define_table("silver", table, schemas.silver_table_ddl(table))
+    wh.overwrite(loaded, "silver", "crm_sales_details")
+    wp.publish_gold_views(spark, wh)
+    _run(spark, scratch, lambda files, progress: start_sales_ingest(wh, files, progress))
+    got, want = wh.read("silver", "crm_sales_details"), silver_sales(_all_rows(spark)).unionByName(loaded)
+    assert wh.read("gold", "fact_sales").count() == want.count() == 6
     cols = [c for c in want.columns if c != "dwh_create_date"]
     assert normalise(got.select(cols).collect()) == normalise(want.select(cols).collect())
     assert got.where("dwh_create_date IS NULL").count() == 0
 
 
 def test_daily_revenue_updates_past_days(spark, scratch):
-    got = {r.order_date: (r.total_sales, r.total_quantity, r.line_count)
-           for r in _run(spark, scratch, start_daily_revenue).collect()}
+    table = os.path.join(scratch, "table")
+    _run(spark, scratch, lambda files, progress: start_daily_revenue(spark, files, table, progress))
+    got = {r.order_date: (r.total_sales, r.total_quantity, r.line_count) for r in spark.read.parquet(table).collect()}
     # SO2 sells "n/a": junk text is not an empty value, so it is not restated and stays NULL
     assert got == {dt.date(2013, 1, 5): (50, 5, 3), dt.date(2013, 1, 6): (None, 2, 1)}
     batch = {r.order_date: r.line_count for r in daily_revenue(silver_sales(_all_rows(spark))).collect()}
