@@ -1,6 +1,6 @@
 """Column -> Column cleansing rules, all built from JVM-side Spark SQL functions."""
 
-from strata.functions.codes import map_codes, normalize_country, survive_attribute
+from strata.functions.codes import map_codes, normalize_country
 from strata.functions.dates import (
     calendar_months_between,
     null_after,
@@ -28,6 +28,6 @@ __all__ = [
     "calendar_months_between", "is_raw_null", "map_codes", "match_key",
     "normalize_country", "null_after", "parse_compact_date", "parse_iso_date",
     "remove_separator", "repair_price", "repair_sales", "split_composite_key",
-    "strict_int", "strict_iso_date", "strip_prefix", "survive_attribute",
+    "strict_int", "strict_iso_date", "strip_prefix",
     "trim_spaces", "wall_clock", "whole_number",
 ]

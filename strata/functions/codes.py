@@ -34,9 +34,3 @@ def normalize_country(c: ColumnOrName, synonyms: Mapping[str, str]) -> Column:
     for key, value in synonyms.items():
         out = out.when(code == F.lit(key), F.lit(value))
     return out.otherwise(trimmed)
-
-
-def survive_attribute(primary: ColumnOrName, *fallbacks: ColumnOrName, missing: str = NOT_AVAILABLE) -> Column:
-    """First source that knows the value wins: ``primary`` unless it is ``missing``,
-    then each fallback in turn, then ``missing``."""
-    return F.coalesce(F.nullif(_col(primary), F.lit(missing)), *[_col(f) for f in fallbacks], F.lit(missing))

@@ -5,20 +5,9 @@ parameters, so the same operator serves every table that needs it.
 """
 
 from strata.operators.aggregates import count_by, distinct_rows, repeated_rows
-from strata.operators.cleanse import (
-    conform_to_schema,
-    drop_null_keys,
-    project_rename,
-    stamp_load_time,
-    trim_columns,
-)
-from strata.operators.history import current_rows, derive_end_dates, keep_latest
-from strata.operators.joins import anti_join, enrich_left
-from strata.operators.keys import assign_surrogate_keys
+from strata.operators.cleanse import conform_to_schema, drop_null_keys
+from strata.operators.history import derive_end_dates, keep_latest
+from strata.operators.joins import anti_join
 
-__all__ = [
-    "anti_join", "assign_surrogate_keys", "conform_to_schema", "count_by",
-    "current_rows", "derive_end_dates", "distinct_rows", "drop_null_keys",
-    "enrich_left", "keep_latest", "project_rename", "repeated_rows",
-    "stamp_load_time", "trim_columns",
-]
+__all__ = ["anti_join", "conform_to_schema", "count_by", "derive_end_dates", "distinct_rows", "drop_null_keys",
+           "keep_latest", "repeated_rows"]

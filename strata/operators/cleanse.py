@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.dates import wall_clock
-
-
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select, order and rename columns: ``{source_name: output_name}``."""
-    return df.select([F.col(src).alias(dst) for src, dst in mapping.items()])
-
 
 def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Drop rows whose business key has a NULL part."""
@@ -25,16 +17,6 @@ def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
-def trim_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Remove U+0020 spaces at both ends of the given text columns."""
-    return df.withColumns({c: F.trim(F.col(c)) for c in cols})
-
-
-def stamp_load_time(df: DataFrame, loaded_at: dt.datetime | str, name: str = "dwh_create_date") -> DataFrame:
-    """Add the audit column: the time the load wrote the row."""
-    return df.withColumn(name, wall_clock(loaded_at))
-
-
 def conform_to_schema(df: DataFrame, ddl: str) -> DataFrame:
     """Cast and order columns as a declared ``"name type, ..."`` schema.
 

@@ -1,4 +1,4 @@
-"""Record history: latest record per key, version end dates, current versions."""
+"""Record history: latest record per key and version end dates."""
 
 from __future__ import annotations
 
@@ -30,8 +30,3 @@ def derive_end_dates(
     same key starts; the last version stays open (NULL end)."""
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
-
-
-def current_rows(df: DataFrame, end: str) -> DataFrame:
-    """Only the open version of each record."""
-    return df.where(F.col(end).isNull())

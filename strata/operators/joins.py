@@ -1,4 +1,4 @@
-"""Lookup and anti joins."""
+"""Anti joins."""
 
 from __future__ import annotations
 
@@ -6,19 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def enrich_left(df: DataFrame, lookup: DataFrame, on: Column) -> DataFrame:
-    """Left equi-join: a miss gives NULL lookup columns; repeated lookup keys
-    multiply rows.  The planner picks broadcast or sort-merge from runtime sizes."""
-    return df.join(lookup, on, "left")
-
-
 def anti_join(child: DataFrame, parent: DataFrame, child_key: Column, parent_key: Column,
               null_aware: bool = False) -> DataFrame:
     """Child rows whose key matches no parent key.
 
     By default NULL keys on either side are ignored: child rows with a non-NULL
     key that equals no non-NULL parent key.  This is a ``left_anti`` equi-join,
-    so a large parent is shuffled rather than broadcast.
+    so a large parent is shuffled rather than broadcast, and adaptive execution
+    splits the child rows of a hot key over several tasks.
 
     With ``null_aware`` the SQL ``child_key NOT IN (parent keys)`` meaning
     applies: a NULL parent key leaves no row, an empty parent keeps every

@@ -239,8 +239,9 @@ def product_pairs_in_orders(star: DataFrame, min_support: int = 5) -> DataFrame:
     the threshold if both products do, so products below it are removed
     (exactly) before the self-join on the order number that forms the pairs.
     """
+    # Used six times below: written once, so the star is computed once.
     items = (star.where(F.col("order_number").isNotNull() & F.col("product_key").isNotNull())
-             .select("order_number", "product_key").distinct())
+             .select("order_number", "product_key").distinct().checkpoint())
     support = items.groupBy("product_key").agg(F.count(F.lit(1)).alias("support"))
     frequent = support.where(F.col("support") >= min_support)
     kept = items.join(frequent.select("product_key"), "product_key", "left_semi")

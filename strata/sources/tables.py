@@ -12,8 +12,3 @@ def read_raw_table(spark: SparkSession, source_dir: str, table: str) -> DataFram
     declared order.  Column selection reaches the Parquet scan, so a job that
     needs two columns reads two."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet").select(*schemas.BRONZE_COLUMNS[table])
-
-
-def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """All six raw tables, by name."""
-    return {t: read_raw_table(spark, source_dir, t) for t in schemas.TABLE_ORDER}

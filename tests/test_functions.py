@@ -19,7 +19,6 @@ from strata.functions import (
     repair_sales,
     split_composite_key,
     strip_prefix,
-    survive_attribute,
     whole_number,
 )
 
@@ -112,9 +111,7 @@ def test_iso_dates(spark):
                    dt.date(2024, 2, 29), dt.date(1, 1, 1)]
 
 
-def test_future_dates_and_survivorship(spark):
+def test_future_dates(spark):
     df = spark.createDataFrame([(dt.date(2025, 1, 1),), (dt.date(1916, 2, 10),), (dt.date(2025, 1, 2),)], "d date")
     assert [r[0] for r in df.select(null_after("d", dt.date(2025, 1, 1))).collect()] == [
         dt.date(2025, 1, 1), dt.date(1916, 2, 10), None]
-    g = spark.createDataFrame([("Male", "Female"), ("n/a", "Female"), ("n/a", None)], "crm string, erp string")
-    assert [r[0] for r in g.select(survive_attribute("crm", "erp")).collect()] == ["Male", "Female", "n/a"]

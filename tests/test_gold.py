@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 from strata import schemas
 from strata.operators import anti_join
 from strata.operators import quality as q
@@ -85,3 +88,16 @@ def test_reports_without_keys_skip_the_numbering(spark):
     dim = gold.dim_customers(customers, erp, loc)
     assert "bucket" in dim._jdf.queryExecution().optimizedPlan().toString()
     assert "bucket" not in dim.select("customer_id", "country")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_product_keys_equal_one_global_numbering(spark):
+    """Missing dates, missing numbers and repeated rows are numbered too, without gaps."""
+    rnd = random.Random(3)
+    rows = [(i % 40, "c", rnd.choice(["AB-0001", "AB-0002", "AC-0001", "", None]), "n", 1, "l",
+             rnd.choice([None, dt.date(1, 1, 1), dt.date(2013, 7, 1), dt.date(2014, 7, 1)]), None) for i in range(500)]
+    products = spark.createDataFrame(rows, "prd_id int, cat_id string, prd_key string, prd_nm string, prd_cost int, "
+                                           "prd_line string, prd_start_dt date, prd_end_dt date")
+    categories = spark.createDataFrame([], "id string, cat string, subcat string, maintenance string")
+    got = sorted((r.product_key, r.start_date, r.product_number, r.product_id) for r in gold.dim_products(products, categories).collect())
+    want = sorted(((r[6], r[2], r[0]) for r in rows), key=lambda r: [(v is not None, v) for v in r])
+    assert got == [(i, *r) for i, r in enumerate(want, 1)]

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import random
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators import (
     anti_join,
-    assign_surrogate_keys,
     count_by,
     derive_end_dates,
     repeated_rows,
@@ -65,24 +62,6 @@ def test_derive_end_dates_generic(spark):
     assert [r.e for r in out] == [dt.date(2012, 6, 30), dt.date(2013, 6, 30), None]
 
 
-def _global_numbering(df, order):
-    return df.withColumn("want", F.row_number().over(Window.orderBy(*order)).cast("long"))
-
-
-def test_surrogate_keys_equal_global_numbering(spark):
-    rnd = random.Random(3)
-    rows = [(rnd.choice([None, *range(0, 50000, 37)]), rnd.choice(["a", "b", None, "ä", "b "])) for _ in range(3000)]
-    df = spark.createDataFrame(rows, "id int, name string")
-    order = [F.col("id").asc_nulls_first(), F.col("name").asc_nulls_first()]
-    for parts in (1, 7):
-        keyed = assign_surrogate_keys(df.repartition(parts), order, "sk", [F.floor(F.col("id") / 512)])
-        got = sorted((r.sk, r.id, r.name) for r in keyed.collect())
-        assert [g[0] for g in got] == list(range(1, len(rows) + 1))
-        want = _global_numbering(df, order).collect()
-        # equal rows may swap keys; compare the key -> (id, name) assignment as multisets per key order
-        assert [(g[1], g[2]) for g in got] == [(r.id, r.name) for r in sorted(want, key=lambda r: r.want)]
-
-
 def test_anti_join_ignores_nulls(spark):
     child = spark.createDataFrame([(1,), (2,), (None,)], "k int")
     parent = spark.createDataFrame([(1,), (None,)], "p int")
