@@ -24,7 +24,7 @@ WITH joined AS (
 ),
 keyed AS (
   SELECT *,
-    coalesce(start_date, DATE'0001-01-01') AS day,
+    coalesce(start_date, date_sub(DATE'0001-01-01', 1)) AS day,  -- before every real date
     coalesce(substring(product_number, 1, 6), '') AS prefix
   FROM joined
 ),
