@@ -26,6 +26,8 @@ BASE = 1_000_003
 DIGITS = 1024
 #: Bytes hashed at once, and bytes of a chunk that is compared.
 PIECE_BYTES, CHUNK_BYTES = 4 << 20, 32 << 10
+#: Tells a row from others with its id, or without one: ``look`` is a hash of its text.
+ROW = ["id", "look"]
 
 
 def combine(left: int, right: int, right_length: int, prime: int) -> int:
@@ -76,11 +78,11 @@ def _fingerprints(documents: DataFrame, primes: tuple[int, int]) -> DataFrame:
         for batch in groups(batches, "text"):
             texts = [_normalised(x) for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([
-                batch.column("id"), batch.column("n_chars"), pa.array(map(len, texts), pa.int64()),
+                *batch.select([*ROW, "n_chars"]).columns, pa.array(map(len, texts), pa.int64()),
                 pa.array([fingerprint(x, primes) for x in texts], pa.int64()),
-                pa.array([hashlib.sha256(x).hexdigest() for x in texts])], ["id", "n_chars", "n_bytes", "fingerprint", "text_sha256"])
+                pa.array([hashlib.sha256(x).hexdigest() for x in texts])], [*ROW, "n_chars", "n_bytes", "fingerprint", "text_sha256"])
 
-    return documents.mapInArrow(run, "id long, n_chars long, n_bytes long, fingerprint long, text_sha256 string")
+    return documents.mapInArrow(run, "id long, look long, n_chars long, n_bytes long, fingerprint long, text_sha256 string")
 
 
 def _chunks(documents: DataFrame) -> DataFrame:
@@ -105,17 +107,17 @@ def _split_collisions(documents: DataFrame, prints: DataFrame) -> DataFrame:
     """Give texts that differ though their fingerprints agree different values of ``variant``."""
     pending = stored(prints.groupBy(*GROUP).count().where("count > 1 AND n_bytes > 0").drop("count"))
     while True:
-        members = prints.join(pending, GROUP, "left_semi").select(F.col("id").alias("member"), *GROUP)
-        chunks = _chunks(documents.join(members, F.col("id") == F.col("member")).select("id", *GROUP, "text"))
+        members = prints.join(pending, GROUP, "left_semi").select(*ROW, *GROUP).distinct()
+        chunks = _chunks(documents.join(members, ROW).select(*ROW, *GROUP, "text"))
         mixed = stored(chunks.groupBy(*GROUP, "place").agg(F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
                        .where("least <> greatest").drop("greatest"))
         if mixed.isEmpty():
             return prints
-        other = (chunks.join(mixed, [*GROUP, "place"]).where("chunk <> least").groupBy(F.col("id").alias("member"))
+        other = (chunks.join(mixed, [*GROUP, "place"]).where("chunk <> least").groupBy(*ROW)
                  .agg(F.array_join(F.sort_array(F.collect_set("place")), ",").alias("places")))
         touched = mixed.select(*GROUP).distinct()
-        prints = stored(prints.join(other, F.col("id") == F.col("member"), "left")
-                        .withColumn("variant", F.concat("variant", F.coalesce(F.concat(F.lit("/"), "places"), F.lit("")))).drop("member", "places"))
+        prints = stored(prints.join(other, ROW, "left")
+                        .withColumn("variant", F.concat("variant", F.coalesce(F.concat(F.lit("/"), "places"), F.lit("")))).drop("places"))
         pending = stored(prints.groupBy(*GROUP).count().where("count > 1").drop("count").join(
             touched.select("fingerprint", "n_bytes").distinct(), ["fingerprint", "n_bytes"], "left_semi"))
 
@@ -131,7 +133,7 @@ def find_exact_copies(documents: DataFrame, id: str = "doc_id", text: str = "tex
     without one count as one document that comes last.
     """
     chosen = documents.select(whole_id(id).alias("id"), F.col(text).alias("text"),
-                              F.coalesce(F.char_length(text), F.lit(0)).cast("long").alias("n_chars"))
+                              F.coalesce(F.char_length(text), F.lit(0)).cast("long").alias("n_chars"), F.xxhash64(text).alias("look"))
     prints = stored(_fingerprints(chosen, primes).withColumn("variant", F.lit("")))
     prints = _split_collisions(chosen.drop("n_chars"), prints)
     best = stored(prints.groupBy(*GROUP).agg(F.min(F.struct((-F.col("n_chars")).alias("n"), "id")).alias("best"), F.count(F.lit(1)).alias("group_size"))
