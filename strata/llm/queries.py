@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.llm import (chunk_dedup, exact_dedup, near_dedup, packing, quality_rules, source_mix, suffix_dedup, token_counts, toxicity,
-                        url_filter)
+from strata.llm import (chunk_dedup, exact_dedup, near_dedup, packing, quality_rules, source_mix, suffix_dedup, token_alignment,
+                        token_counts, toxicity, url_filter)
 from strata.llm.storage import read_table
 
 #: Where pages come from decides before their words do: (verdict, host, path start).
@@ -88,3 +88,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that earlier ones hold."""
     return chunk_dedup.remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common these links are."""
+    return token_alignment.align_tokenizers(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
