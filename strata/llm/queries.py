@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from strata.llm import (chunk_dedup, exact_dedup, near_dedup, packing, quality_rules, source_mix, suffix_dedup, token_alignment,
+from strata.llm import (chunk_dedup, exact_dedup, language_id, near_dedup, packing, quality_rules, source_mix, suffix_dedup, token_alignment,
                         token_counts, toxicity, url_filter)
 from strata.llm.storage import read_table
 
@@ -25,9 +25,9 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def is_held_out(id: str = "doc_id") -> F.Column:
-    """A third of the documents, by a checksum of their id, never teach the toxicity lexicon."""
-    return F.crc32(F.col(id).cast("string").cast("binary")) % 3 == 1
+def is_held_out(parts: int = 3, part: int = 1, id: str = "doc_id") -> F.Column:
+    """One of ``parts`` equal shares of the documents, by a checksum of their id, never teaches a model that is applied to all."""
+    return F.coalesce(F.crc32(F.col(id).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def learned_lexicon(spark: SparkSession, documents: DataFrame, folder: str) -> toxicity.Lexicon:
@@ -93,3 +93,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers overlap in every document, and how common these links are."""
     return token_alignment.align_tokenizers(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    documents = read_table(spark, folder, "documents")
+    held_out = is_held_out(4, 2)
+    found = language_id.identify_languages(documents, language_id.learn_languages(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
