@@ -1,23 +1,23 @@
 """Incremental maintenance of cleansed tables from successive deliveries.
 
-Parquet tables cannot be updated in place, so each merge computes the new
-table from the stored state and the delivery and writes it as a new version
-folder; the catalog table is then pointed at that version in one step.  Readers
-never see a half-written table, and an interrupted merge leaves the previous
-version current.  The first merge after a full load starts from the raw table
-that was loaded.  A delivery applied a second time since then is recognised and
-changes nothing.
+Merged tables are partitioned by a hash of their key.  A merge reads and writes
+only the partitions that the delivery's keys fall in, as new files, and the catalog
+is then switched to them as a set.  Readers never see half a merge, and an
+interrupted one leaves the previous contents current.  The first merge after a full
+load starts from the raw rows that were loaded.  A delivery applied a second time
+since then is recognised and changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.functions import match_key, wall_clock
+from strata.functions import match_key, split_composite_key, wall_clock, whole_number
 from strata.plans import silver
 from strata.sources.warehouse import Warehouse
 
@@ -26,8 +26,12 @@ from strata.sources.warehouse import Warehouse
 FULL_LOAD = "full load"
 
 
+#: About how many rows a partition of a merged table holds; small tables have this many partitions.
+PART_ROWS, FEWEST_PARTS = 1_000_000, 16
+
+
 def _delivery_log(wh: Warehouse) -> str:
-    return wh.bind_table("audit", "applied_deliveries", "target string, delivery_id string, applied_at timestamp")
+    return wh.bind_table("audit", "applied_deliveries", "target string, delivery_id string, applied_at timestamp, source string")
 
 
 def _already_applied(wh: Warehouse, target: str, delivery_id: str) -> bool:
@@ -41,28 +45,79 @@ STATES = {"crm_cust_info": "crm_cust_info_records", "crm_prd_info": "crm_prd_inf
 
 
 def note_full_load(wh: Warehouse, table: str) -> None:
-    """After a full load of a cleansed table, merges start anew from its raw table."""
+    """After a full load of a cleansed table, merges start anew from the raw rows it was made of."""
+    if table not in STATES:
+        return
     state = wh.name("silver", STATES[table])
-    _log_delivery(wh, state, FULL_LOAD)
+    _log_delivery(wh, state, FULL_LOAD, wh.location("bronze", table) if wh.owns("bronze", table) else None)
     wh.spark.sql(f"DROP TABLE IF EXISTS {state}")
 
 
 def _loaded(wh: Warehouse, table: str) -> tuple[DataFrame, dt.datetime] | None:
-    """The raw table behind the cleansed one, and when it was loaded; None before any load."""
-    raw, cleansed = wh.current("bronze", table), wh.current("silver", table)
+    """The raw rows behind the cleansed table, and when they were loaded; None before any load.
+
+    The raw table may have been replaced since, so its files of that time are read.
+    """
+    cleansed = wh.current("silver", table)
     if cleansed is None:
         return None
-    if raw is None:
+    log = wh.spark.table(_delivery_log(wh)).where((F.col("target") == wh.name("silver", STATES[table])) & (F.col("delivery_id") == FULL_LOAD))
+    last = log.agg(F.max_by("source", "applied_at")).first()[0]
+    if last is None:
         raise ValueError(f"{table} was loaded without its raw table, which a merge needs; load that first")
+    raw = wh.spark.read.schema(schemas.bronze_schema(table)).option("recursiveFileLookup", True).parquet(last)
     return raw, cleansed.agg(F.max("dwh_create_date")).first()[0] or dt.datetime.now()
 
 
-def _log_delivery(wh: Warehouse, target: str, delivery_id: str) -> None:
-    row = wh.spark.createDataFrame([(target, delivery_id, dt.datetime.now())],
-                                   "target string, delivery_id string, applied_at timestamp")
+def _log_delivery(wh: Warehouse, target: str, delivery_id: str, source: str | None = None) -> None:
+    row = wh.spark.createDataFrame([(target, delivery_id, dt.datetime.now(), source)],
+                                   "target string, delivery_id string, applied_at timestamp, source string")
     row.write.insertInto(_delivery_log(wh))
 
 
+def _merge(wh: Warehouse, table: str, delivery: DataFrame, delivery_id: str, delivered_at: dt.datetime,
+           merge: Callable[..., DataFrame], cleanse: Callable[..., DataFrame], key: dict[str, Column]) -> DataFrame:
+    """Apply a delivery to the stored records of ``table`` and to the cleansed table itself.
+
+    ``key`` tells the merge key from a delivered, a stored and a cleansed row.
+    """
+    wh.create_layers()
+    stored_as = STATES[table]
+    state = wh.current("silver", stored_as)
+    if _already_applied(wh, wh.name("silver", stored_as), delivery_id):
+        return _without_part(wh.read("silver", table))
+    if state is None:
+        loaded = _loaded(wh, table)
+        # The column's name tells how many partitions there are, so later merges hash alike.
+        parts = FEWEST_PARTS + (loaded[0] if loaded else delivery).count() // PART_ROWS
+        column = f"part_of_{parts}"
+        old = merge(None, loaded[0], FULL_LOAD, loaded[1]) if loaded else None
+    else:
+        column = state.columns[-1]
+        parts = int(column.removeprefix("part_of_"))
+        touched = [r[0] for r in delivery.select(_part(key["delivered"], parts)).distinct().collect()]
+        old = state.where(F.col(column).isin(touched)).drop(column)
+    merged = merge(old, delivery, delivery_id, delivered_at).withColumn(column, _part(key["stored"], parts))
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in merged.schema)
+    records = wh.new_partitions(merged, "silver", stored_as, ddl, column)
+    if records:
+        written = wh.spark.read.schema(merged.schema).parquet(records[0].path.rpartition("/")[0])
+        cleansed = cleanse(written, loaded_at=F.col("dwh_create_date")).withColumn(column, _part(key["cleansed"], parts))
+        wh.publish(records + wh.new_partitions(cleansed, "silver", table, f"{schemas.silver_table_ddl(table)}, {column} int", column))
+    elif not wh.owns("silver", table):
+        wh.write_version(cleanse(merged, loaded_at=F.col("dwh_create_date")), "silver", table, schemas.silver_table_ddl(table))
+    _log_delivery(wh, wh.name("silver", stored_as), delivery_id)
+    return _without_part(wh.read("silver", table))
+
+
+def _part(key: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+
+def _without_part(table: DataFrame) -> DataFrame:
+    return table.drop(*[c for c in table.columns if c.startswith("part_of_")])
+
+
 # ---- customers ------------------------------------------------------------------
 
 def merge_customer_records(state: DataFrame | None, delivery: DataFrame, delivery_id: str,
@@ -95,18 +150,9 @@ def upsert_customers(wh: Warehouse, delivery: DataFrame, delivery_id: str,
     Keeps, per raw customer id, the record the full cleansing would keep over
     all deliveries so far.  Returns the cleansed table.
     """
-    wh.create_layers()
-    state_name = wh.name("silver", "crm_cust_info_records")
-    state = wh.current("silver", "crm_cust_info_records")
-    if not _already_applied(wh, state_name, delivery_id):
-        if state is None and (loaded := _loaded(wh, "crm_cust_info")):
-            state = merge_customer_records(None, loaded[0], FULL_LOAD, loaded[1])
-        merged = merge_customer_records(state, delivery, delivery_id, delivered_at or dt.datetime.now())
-        state = wh.write_version(merged, "silver", "crm_cust_info_records")
-        cleansed = silver.project_customers(state, loaded_at=F.col("dwh_create_date"))
-        wh.write_version(cleansed, "silver", "crm_cust_info", schemas.silver_table_ddl("crm_cust_info"))
-        _log_delivery(wh, state_name, delivery_id)
-    return wh.read("silver", "crm_cust_info")
+    number = whole_number("cst_id")
+    return _merge(wh, "crm_cust_info", delivery, delivery_id, delivered_at or dt.datetime.now(), merge_customer_records,
+                  silver.project_customers, {"delivered": number, "stored": number, "cleansed": F.col("cst_id")})
 
 
 # ---- product versions -------------------------------------------------------------
@@ -136,19 +182,10 @@ def merge_product_versions(state: DataFrame | None, delivery: DataFrame, deliver
 def merge_products(wh: Warehouse, delivery: DataFrame, delivery_id: str,
                    delivered_at: dt.datetime | None = None) -> DataFrame:
     """Merge one raw product delivery into the product version history and
-    rewrite the cleansed product table.  Returns the cleansed table."""
-    wh.create_layers()
-    state_name = wh.name("silver", "crm_prd_info_versions")
-    state = wh.current("silver", "crm_prd_info_versions")
-    if not _already_applied(wh, state_name, delivery_id):
-        if state is None and (loaded := _loaded(wh, "crm_prd_info")):
-            state = merge_product_versions(None, loaded[0], FULL_LOAD, loaded[1])
-        merged = merge_product_versions(state, delivery, delivery_id, delivered_at or dt.datetime.now())
-        state = wh.write_version(merged, "silver", "crm_prd_info_versions")
-        cleansed = silver.project_products(state, loaded_at=F.col("dwh_create_date"))
-        wh.write_version(cleansed, "silver", "crm_prd_info", schemas.silver_table_ddl("crm_prd_info"))
-        _log_delivery(wh, state_name, delivery_id)
-    return wh.read("silver", "crm_prd_info")
+    the cleansed product table.  Returns the cleansed table."""
+    number = lambda raw_key: match_key(split_composite_key(F.col(raw_key))[1])
+    return _merge(wh, "crm_prd_info", delivery, delivery_id, delivered_at or dt.datetime.now(), merge_product_versions,
+                  silver.project_products, {"delivered": number("prd_key"), "stored": number("_raw_key"), "cleansed": match_key("prd_key")})
 
 
 # ---- type-2 history of dimension attributes ----------------------------------------

@@ -1,8 +1,9 @@
 """Warehouse loads: raw extracts -> bronze tables -> silver tables -> gold views.
 
-Each load overwrites whole tables, so a rerun from the start always leaves
-the same contents, whatever an earlier, interrupted run left behind.  Every
-table load yields one report row; a failure is recorded and re-raised.
+Each load replaces whole tables, so a rerun from the start always leaves the same
+contents, whatever an earlier, interrupted run left behind.  Tables can become
+current one by one or as a set.  Every table load yields one report row; a failure
+is recorded and re-raised.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from strata import schemas
 from strata.functions import parse_iso_date, whole_number
 from strata.plans import gold, incremental, silver
 from strata.sources.csv import ingest_csv
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Version, Warehouse
 
 REPORT_DDL = ("layer string, table_name string, status string, rows bigint, "
               "started_at timestamp, seconds double, error string")
+#: The status of a table that was written but not published, since another table of its set failed.
+WITHHELD = "withheld"
 GOLD_VIEWS = ["dim_customers", "dim_products", "fact_sales"]
 
 
@@ -59,22 +62,39 @@ class LoadFailed(RuntimeError):
         self.report = report
 
 
-def _load_layer(layer: str, tables: list[str], load_one: Callable[[str], int], report: LoadReport) -> None:
+def _load_layer(wh: Warehouse, layer: str, load_one: Callable[[str], Version], report: LoadReport, together: bool,
+                loaded: Callable[[str], None] = lambda table: None) -> None:
+    """Write the layer's tables in load order and publish each at once, or with ``together`` all of them after the last.
+
+    ``loaded`` is called for every table that became current.
+    """
     layer_start, layer_t0 = dt.datetime.now(), time.perf_counter()
-    total = 0
-    for table in tables:
+    versions: dict[str, Version] = {}
+    steps = []
+
+    def publish(tables: list[str]) -> None:
+        wh.publish([versions[t] for t in tables])
+        for t in tables:
+            loaded(t)
+
+    for table in schemas.TABLE_ORDER:
         started, t0 = dt.datetime.now(), time.perf_counter()
         try:
-            rows = load_one(table)
+            versions[table] = load_one(table)
+            if not together:
+                publish([table])
+            elif table == schemas.TABLE_ORDER[-1]:
+                publish(schemas.TABLE_ORDER)
         except Exception as exc:  # recorded in the report, then re-raised
             err = f"{type(exc).__name__}: {exc}" if str(exc) else traceback.format_exc()
-            report.steps.append(LoadStep(layer, table, "failed", None, started, time.perf_counter() - t0, err))
-            report.steps.append(LoadStep(layer, None, "failed", total, layer_start,
-                                         time.perf_counter() - layer_t0, f"{table}: {err}"))
+            for step in steps if together else []:
+                step.status = WITHHELD
+            total = 0 if together else sum(s.rows for s in steps)
+            report.steps += [*steps, LoadStep(layer, table, "failed", None, started, time.perf_counter() - t0, err),
+                             LoadStep(layer, None, "failed", total, layer_start, time.perf_counter() - layer_t0, f"{table}: {err}")]
             raise LoadFailed(f"{layer} load of {table} failed: {err}", report) from exc
-        total += rows
-        report.steps.append(LoadStep(layer, table, "ok", rows, started, time.perf_counter() - t0))
-    report.steps.append(LoadStep(layer, None, "ok", total, layer_start, time.perf_counter() - layer_t0))
+        steps.append(LoadStep(layer, table, "ok", versions[table].rows, started, time.perf_counter() - t0))
+    report.steps += [*steps, LoadStep(layer, None, "ok", sum(s.rows for s in steps), layer_start, time.perf_counter() - layer_t0)]
 
 
 #: Where the source systems deliver their extracts, below one common folder.
@@ -125,17 +145,20 @@ def describe_layers(wh: Warehouse, layers: tuple[str, ...] = ("bronze", "silver"
     return out
 
 
-def load_bronze(spark: SparkSession, extract_dir: str, wh: Warehouse,
-                report: LoadReport | None = None, files: dict[str, str] | None = None) -> LoadReport:
-    """Reload the six raw tables from their extracts, CRM first, then ERP."""
+def load_bronze(spark: SparkSession, extract_dir: str, wh: Warehouse, report: LoadReport | None = None,
+                files: dict[str, str] | None = None, together: bool = False) -> LoadReport:
+    """Reload the six raw tables from their extracts, CRM first, then ERP.
+
+    If a table fails, earlier ones keep their new rows; with ``together`` all six
+    keep their old ones.
+    """
     report = report or LoadReport()
     wh.create_layers()
 
-    def one(table: str) -> int:
-        wh.define_table("bronze", table, bronze_table_ddl(table))
-        return wh.overwrite(ingest_csv(spark, extract_path(extract_dir, table, files), table), "bronze", table)
+    def one(table: str) -> Version:
+        return wh.new_version(ingest_csv(spark, extract_path(extract_dir, table, files), table), "bronze", table, bronze_table_ddl(table))
 
-    _load_layer("bronze", schemas.TABLE_ORDER, one, report)
+    _load_layer(wh, "bronze", one, report, together)
     return report
 
 
@@ -167,7 +190,7 @@ def validate_bronze_types(raw: dict[str, DataFrame]) -> DataFrame:
 
 def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date | None = None,
                 loaded_at: dt.datetime | None = None, report: LoadReport | None = None,
-                validate: bool = False) -> LoadReport:
+                validate: bool = False, together: bool = False) -> LoadReport:
     """Cleanse the six raw tables into the silver tables, in load order.
 
     ``loaded_at`` stamps the rows and ``as_of`` tells which birthdates lie in
@@ -175,8 +198,9 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date | None = None
 
     With ``validate``, the raw tables are checked first and the load is
     refused if any value would be rejected.  Otherwise a failing table stops
-    the load there: earlier tables keep their new rows, the failure is
-    recorded and raised.
+    the load there, and the failure is recorded and raised.  Earlier tables keep
+    their new rows; with ``together`` the six become current as a set, so after a
+    failure readers still see all six as they were.
     """
     report = report or LoadReport()
     loaded_at = loaded_at or dt.datetime.now()
@@ -193,15 +217,12 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date | None = None
             report.steps.append(LoadStep("silver", None, "failed", 0, now, 0.0, msg))
             raise LoadFailed(msg, report)
 
-    def one(table: str) -> int:
-        wh.define_table("silver", table, schemas.silver_table_ddl(table))
+    def one(table: str) -> Version:
         cleansed = silver.cleanse(table, wh.read("bronze", table), as_of, loaded_at)
-        rows = wh.overwrite(cleansed, "silver", table)
-        if table in incremental.STATES:
-            incremental.note_full_load(wh, table)
-        return rows
+        wh.bind_table("silver", table, schemas.silver_table_ddl(table))
+        return wh.new_version(cleansed, "silver", table, schemas.silver_table_ddl(table))
 
-    _load_layer("silver", schemas.TABLE_ORDER, one, report)
+    _load_layer(wh, "silver", one, report, together, lambda table: incremental.note_full_load(wh, table))
     return report
 
 
@@ -209,8 +230,7 @@ def store_cleansed(wh: Warehouse, table: str, cleansed: DataFrame) -> DataFrame:
     """Make ``cleansed`` the contents of one silver table and return it read back."""
     wh.create_layers()
     stored = wh.write_version(cleansed, "silver", table, schemas.silver_table_ddl(table))
-    if table in incremental.STATES:
-        incremental.note_full_load(wh, table)
+    incremental.note_full_load(wh, table)
     return stored
 
 
@@ -273,8 +293,8 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, wh: Warehouse,
     run_id = run_id or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     report = LoadReport()
     try:
-        load_bronze(spark, extract_dir, wh, report, files)
-        load_silver(spark, wh, as_of, loaded_at, report, validate=True)
+        load_bronze(spark, extract_dir, wh, report, files, together=True)
+        load_silver(spark, wh, as_of, loaded_at, report, validate=True, together=True)
     finally:
         write_load_report(spark, wh, report, run_id)
     views = publish_gold_views(spark, wh)

@@ -1,22 +1,28 @@
 """The layered warehouse: raw (bronze), cleansed (silver), reporting (gold)
 and audit tables under one root folder, registered in the session catalog.
 
-Tables are external Parquet tables at ``<root>/<layer>/<table>``, so their
-data lives where the caller says and dropping a definition never deletes
-files.  Loads overwrite a whole table; views are SQL text and so are resolved
-again on every read.
+Tables are external Parquet tables below ``<root>/<layer>``, so their data lives
+where the caller says and dropping a definition never deletes files.  New
+contents, of a table or of some of its partitions, are first written to a folder
+of their own.  Then the catalog is switched to them, for one table or for many as
+a set; nothing that readers see is ever written to.  Views are SQL text and so are
+resolved again on every read.
 """
 
 from __future__ import annotations
 
 import re
 import time
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold", "audit")
+#: Holds the versions of a set while the catalog is being switched to them.
+SWITCHES = "unfinished_switch"
 
 
 def _bare(path: str) -> str:
@@ -40,6 +46,31 @@ def session_work_dir(spark: SparkSession) -> str:
     raise RuntimeError("no warehouse folder given and spark.checkpoint.dir is not set")
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder was finished."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+@dataclass(frozen=True)
+class Version:
+    """Written files that wait to become a table, or one partition of it.
+
+    ``partition`` is empty for a whole table, else like ``load_date='2015-01-01'``.
+    A partition without a path is taken out of the table.
+    """
+
+    table: str
+    ddl: str
+    path: str | None
+    partition: str = ""
+    partition_by: str = ""
+    rows: int | None = None
+
+
+VERSION_DDL = "table string, ddl string, path string, partition string, partition_by string, rows bigint"
+
+
 @dataclass
 class Warehouse:
     """Names and locations of the warehouse tables for one root folder."""
@@ -62,26 +93,25 @@ class Warehouse:
         return f"{self.root}/{layer}/{table}"
 
     def create_layers(self) -> None:
-        """Create the layer databases if they are missing."""
+        """Create the layer databases if they are missing, and finish a switch that an ended session left half done."""
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
                            f"LOCATION '{self.root}/{layer}'")
+        if self.owns("audit", SWITCHES):
+            self._finish_switch([Version(*row) for row in self.read("audit", SWITCHES).collect()])
 
-    def define_table(self, layer: str, table: str, ddl: str) -> None:
-        """(Re)declare an external Parquet table at its folder.  Existing data
-        at the folder stays; only the catalog entry is replaced."""
-        name = self.name(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{self.path(layer, table)}'")
+    def _create(self, name: str, ddl: str, path: str, partition_by: str = "") -> None:
+        # Without partitions, a table also reads the folders of streamed batches beneath its own.
+        how = f"PARTITIONED BY ({partition_by})" if partition_by else "OPTIONS (recursiveFileLookup 'true')"
+        self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet {how} LOCATION '{path}'")
 
     def bind_table(self, layer: str, table: str, ddl: str) -> str:
         """Make ``layer.table`` name this warehouse's folder for it, keeping any
         rows already stored there (for tables that are appended to)."""
         name = self.name(layer, table)
-        if self.owns(layer, table):
-            return name
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{self.path(layer, table)}'")
+        if not self.owns(layer, table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self._create(name, ddl, self.path(layer, table))
         return name
 
     def owns(self, layer: str, table: str) -> bool:
@@ -102,43 +132,90 @@ class Warehouse:
         """The table if this warehouse holds it, else None."""
         return self.read(layer, table) if self.owns(layer, table) else None
 
-    def overwrite(self, df: DataFrame, layer: str, table: str) -> int:
-        """Replace a table's contents with ``df`` (columns in table order) and
-        return the number of rows written, counted during the write itself."""
-        obs = Observation(f"rows_{layer}_{table}_{time.time_ns()}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(layer, table), overwrite=True)
-        return int(obs.get["rows"])
-
-    def write_files(self, df: DataFrame, layer: str, table: str, ddl: str, path: str) -> None:
-        """Write ``df`` to a folder of its own under the declared types, so text
-        that is too long fails.  Writing the same folder again replaces it."""
-        name = f"{self.name(layer, table)}_w{time.time_ns()}"
-        self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
+    def write_files(self, df: DataFrame, layer: str, table: str, ddl: str, path: str, partition_by: str = "") -> int:
+        """Write ``df`` to a folder of its own under the declared types, so text that is
+        too long fails, and return the number of rows, counted during the write.
+        Writing the same folder again replaces it."""
+        name, rows = f"{self.name(layer, table)}_w{time.time_ns()}", Observation()
+        self._create(name, ddl, path, partition_by)
         try:
-            df.write.insertInto(name, overwrite=True)
+            df.observe(rows, F.count(F.lit(1)).alias("n")).write.insertInto(name, overwrite=True)
         finally:
             self.spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
+        return rows.get["n"]
 
-    def write_version(self, df: DataFrame, layer: str, table: str, ddl: str | None = None) -> DataFrame:
-        """Write ``df`` as a new version folder of ``layer.table``, then make it current in one step."""
-        path, name = f"{self.path(layer, table)}_versions/v{time.time_ns()}", self.name(layer, table)
+    def new_version(self, df: DataFrame, layer: str, table: str, ddl: str | None = None) -> Version:
+        """Write the next contents of a table; readers don't see them before ``publish``."""
+        path = f"{self.path(layer, table)}_versions/v{time.time_ns()}"
         ddl = ddl or ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
-        self.write_files(df, layer, table, ddl, path)
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
-        return self.spark.table(name)
+        return Version(self.name(layer, table), ddl, path, rows=self.write_files(df, layer, table, ddl, path))
+
+    def new_partitions(self, df: DataFrame, layer: str, table: str, ddl: str, partition_by: str, replaced: Iterable = ()) -> list[Version]:
+        """Write the next contents of the partitions that ``df`` has rows in.
 
-    def accept_batches(self, layer: str, table: str, ddl: str) -> str:
-        """Let ``layer.table`` also read folders beneath its own, one per streamed
-        batch, and return its folder.  Rows it already holds stay."""
-        path = self.location(layer, table) if self.owns(layer, table) else self.path(layer, table)
+        Partitions whose value is in ``replaced`` and that get no rows will be
+        taken out; all others stay as they are.  ``partition_by`` is the last column.
+        """
+        path = f"{self.path(layer, table)}_versions/v{time.time_ns()}"
+        self.write_files(df.repartition(partition_by), layer, table, ddl, path, partition_by)
+        found = {str(row[0]) for row in self.spark.read.schema(df.schema).parquet(path).select(partition_by).distinct().collect()}
         name = self.name(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
-        return path
+        return [Version(name, ddl, f"{path}/{partition_by}={value}" if value in found else None, f"{partition_by}='{value}'", partition_by)
+                for value in sorted(found | set(map(str, replaced)))]
+
+    def publish(self, versions: list[Version]) -> None:
+        """Make written versions current, as a set.
+
+        All files are complete by now, so the switch takes moments.  If the session
+        ends within it, the next load finishes it.
+        """
+        if len(versions) == 1:
+            return self._switch(versions)
+        plan = self.spark.createDataFrame([astuple(v) for v in versions], VERSION_DDL).coalesce(1)
+        self._switch([self.new_version(plan, "audit", SWITCHES, VERSION_DDL)])
+        self._finish_switch(versions)
+
+    def _finish_switch(self, versions: list[Version]) -> None:
+        self._switch(versions)
+        self.spark.sql(f"DROP TABLE {self.name('audit', SWITCHES)}")
+
+    def _switch(self, versions: Iterable[Version]) -> None:
+        """Point the catalog to the versions' files; doing so again changes nothing."""
+        for name, group in groupby(versions, lambda v: v.table):
+            group = list(group)
+            one = group[0]
+            exists = self.spark.catalog.tableExists(name)
+            # The catalog lists text columns without their length, which only writing depends on.
+            if exists and self._declared(name) != (re.sub(r"varchar\(\d+\)", "string", one.ddl), one.partition_by):
+                self.spark.sql(f"DROP TABLE {name}")
+                exists = False
+            if one.partition:
+                if not exists:
+                    self._create(name, one.ddl, self.path(*name.removeprefix(self.prefix).split(".")), one.partition_by)
+                self._switch_partitions(name, group)
+            elif exists:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{one.path}'")
+            else:
+                self._create(name, one.ddl, one.path)
+            self.spark.catalog.refreshTable(name)
+
+    def _declared(self, name: str) -> tuple[str, str]:
+        columns = self.spark.catalog.listColumns(name)
+        return ", ".join(f"{c.name} {c.dataType}" for c in columns), ", ".join(c.name for c in columns if c.isPartition)
+
+    def _switch_partitions(self, name: str, versions: list[Version]) -> None:
+        held = {row["partition"] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        known = [v for v in versions if v.partition.replace("'", "") in held]
+        if new := [f"PARTITION ({v.partition}) LOCATION '{v.path}'" for v in versions if v.path and v not in known]:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+        for v in known:
+            change = f"PARTITION ({v.partition}) SET LOCATION '{v.path}'" if v.path else f"DROP PARTITION ({v.partition})"
+            self.spark.sql(f"ALTER TABLE {name} {change}")
+
+    def write_version(self, df: DataFrame, layer: str, table: str, ddl: str | None = None) -> DataFrame:
+        """Replace a table's contents with ``df`` in one step and return it read back."""
+        self.publish([self.new_version(df, layer, table, ddl)])
+        return self.read(layer, table)
 
     def clear_layers(self, layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> None:
         """Drop every table and view of the given layers from the catalog.
@@ -157,9 +234,6 @@ class Warehouse:
         for name, kind in found:
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {name}")
 
-    def append(self, df: DataFrame, layer: str, table: str) -> None:
-        df.write.insertInto(self.name(layer, table), overwrite=False)
-
     def write_result(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Store a result as a table (schema taken from ``df``) and return it read back."""
         path = self.path(layer, table)

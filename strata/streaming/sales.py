@@ -7,7 +7,9 @@ losing or repeating rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata import schemas
 from strata.plans.silver import silver_sales
-from strata.sources.warehouse import Warehouse
+from strata.plans.warehouse import LoadReport, LoadStep, bronze_table_ddl, write_load_report
+from strata.sources.warehouse import Warehouse, is_complete
 
 
 def sales_stream(spark: SparkSession, input_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,24 +35,37 @@ def sales_stream(spark: SparkSession, input_path: str, max_files_per_trigger: in
 
 def start_sales_ingest(wh: Warehouse, input_path: str, checkpoint_path: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Cleanse each arriving order line as the batch cleansing does and append
-    it to the warehouse's cleansed sales table, where the reporting views see it.
-
-    Every micro-batch has a folder of its own beneath the table's, named after the
-    checkpoint and the batch, so a batch replayed after a failure replaces itself
-    and no line is lost or repeated.  ``dwh_create_date`` is the micro-batch time.
+    """Store each arriving order line raw and, cleansed as the batch cleansing does, in
+    the cleansed sales table, where the reporting views see it.  The next full
+    cleansing finds the line in the raw table.
+
+    Every micro-batch has a folder of its own beneath each table's, named after the
+    checkpoint and the batch, so a batch replayed after a failure replaces itself.
+    The raw lines are written last.  If they are complete, so was the batch, and a
+    full load since then may hold it already: a replay then writes nothing.  Each
+    batch leaves one row in the load report.  ``dwh_create_date`` is the micro-batch time.
     """
-    table, ddl = "crm_sales_details", schemas.silver_table_ddl("crm_sales_details")
+    table = "crm_sales_details"
+    ddl = {"silver": schemas.silver_table_ddl(table), "bronze": bronze_table_ddl(table)}
     wh.create_layers()
-    folder = wh.accept_batches("silver", table, ddl)
+    for layer in ddl:
+        wh.bind_table(layer, table, ddl[layer])
     stream = hashlib.sha256(checkpoint_path.encode()).hexdigest()[:16]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        wh.write_files(batch, "silver", table, ddl, f"{folder}/stream-{stream}/batch-{batch_id}")
-        wh.spark.catalog.refreshTable(wh.name("silver", table))
-
-    cleansed = silver_sales(sales_stream(wh.spark, input_path, max_files_per_trigger), loaded_at=F.current_timestamp())
-    writer = cleansed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
+        started, t0 = dt.datetime.now(), time.perf_counter()
+        folder = {layer: f"{wh.location(layer, table)}/stream-{stream}/batch-{batch_id}" for layer in ddl}
+        if is_complete(wh.spark, folder["bronze"]):
+            return
+        wh.write_files(silver_sales(batch, loaded_at=F.current_timestamp()), "silver", table, ddl["silver"], folder["silver"])
+        rows = wh.write_files(batch, "bronze", table, ddl["bronze"], folder["bronze"])
+        for layer in ddl:
+            wh.spark.catalog.refreshTable(wh.name(layer, table))
+        step = LoadStep("silver", table, "ok", rows, started, time.perf_counter() - t0)
+        write_load_report(wh.spark, wh, LoadReport([step]), f"stream-{stream}/batch-{batch_id}")
+
+    writer = (sales_stream(wh.spark, input_path, max_files_per_trigger).writeStream
+              .foreachBatch(write).option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -119,3 +119,33 @@ def test_an_older_snapshot_is_refused(spark, scratch):
     incremental.record_dimension_history(wh, snapshot, "customer_id", ["country"], dt.date(2025, 2, 1))
     with pytest.raises(ValueError):
         incremental.record_dimension_history(wh, snapshot, "customer_id", ["country"], dt.date(2025, 1, 1))
+
+
+def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix="i6_")
+    rows = [(str(n), f"CU{n}", "A", "B", "S", "F", "2015-01-01") for n in range(300)]
+    frame = lambda found: spark.createDataFrame(found, schemas.bronze_schema("crm_cust_info"))
+    incremental.upsert_customers(wh, frame(rows), "first")
+    tables = [wh.read("silver", t) for t in ("crm_cust_info", "crm_cust_info_records")]
+    before = [set(t.inputFiles()) for t in tables]
+    assert all(len(files) >= 16 for files in before)
+    changed = [("7", "CU7", "New", "B", "S", "F", "2016-01-01"), ("07", "CU7", "Padded", "B", "S", "F", "2016-01-01")]
+    merged = incremental.upsert_customers(wh, frame(changed), "second")
+    assert _no_stamp(merged) == _no_stamp(silver.silver_customers(frame(rows + changed)))
+    for old, table in zip(before, ("crm_cust_info", "crm_cust_info_records")):
+        new = set(wh.read("silver", table).inputFiles())
+        assert len(old - new) == len(new - old) == 1
+
+
+def test_merges_start_from_the_rows_that_were_cleansed(spark, scratch):
+    """A raw table that was reloaded since, but not cleansed, stays out of a merge."""
+    from strata.plans import warehouse as wp
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix="i7_")
+    frame = lambda found: spark.createDataFrame(found, schemas.bronze_schema("crm_cust_info"))
+    ddl = wp.bronze_table_ddl("crm_cust_info")
+    wh.create_layers()
+    wh.write_version(frame(CUSTOMER_DELIVERIES[0]), "bronze", "crm_cust_info", ddl)
+    wp.store_cleansed(wh, "crm_cust_info", silver.silver_customers(wh.read("bronze", "crm_cust_info")))
+    wh.write_version(frame([("9", "CU9", "Later", "B", "S", "F", "2015-01-01")]), "bronze", "crm_cust_info", ddl)
+    merged = incremental.upsert_customers(wh, frame(CUSTOMER_DELIVERIES[1]), "next")
+    assert _no_stamp(merged) == _no_stamp(silver.silver_customers(frame(CUSTOMER_DELIVERIES[0] + CUSTOMER_DELIVERIES[1])))

@@ -44,8 +44,8 @@ def test_ingest_appends_each_row_once(spark, scratch):
     wh.create_layers()
     loaded = silver_sales(_all_rows(spark).limit(1))
     for table in schemas.TABLE_ORDER:
-        wh.define_table("silver", table, schemas.silver_table_ddl(table))
-    wh.overwrite(loaded, "silver", "crm_sales_details")
+        wh.bind_table("silver", table, schemas.silver_table_ddl(table))
+    wh.write_version(loaded, "silver", "crm_sales_details", schemas.silver_table_ddl("crm_sales_details"))
     wp.publish_gold_views(spark, wh)
     _run(spark, scratch, lambda files, progress: start_sales_ingest(wh, files, progress))
     got, want = wh.read("silver", "crm_sales_details"), silver_sales(_all_rows(spark)).unionByName(loaded)
@@ -55,6 +55,27 @@ def test_ingest_appends_each_row_once(spark, scratch):
     assert got.where("dwh_create_date IS NULL").count() == 0
 
 
+def test_streamed_lines_outlast_a_full_load_and_a_replay(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "warehouse"), prefix="kept_")
+    wh.create_layers()
+    for table in schemas.TABLE_ORDER:
+        wh.bind_table("bronze", table, wp.bronze_table_ddl(table))
+    start = lambda files, progress: start_sales_ingest(wh, files, progress)
+    _run(spark, scratch, start)
+    wp.load_silver(spark, wh)
+    wp.publish_gold_views(spark, wh)
+    lines = sum(map(len, BATCHES))
+    assert wh.read("silver", "crm_sales_details").count() == wh.read("gold", "fact_sales").count() == lines
+    report = wh.read("audit", "load_report").where("run_id LIKE 'stream-%'").collect()
+    assert sorted(r.rows for r in report) == sorted(map(len, BATCHES)) and all(r.status == "ok" for r in report)
+    # The last batch runs again, as after a failure just before its commit.
+    for mark in (f"{len(BATCHES) - 1}", f".{len(BATCHES) - 1}.crc"):
+        os.remove(os.path.join(scratch, "ckpt", "commits", mark))
+    query = start(os.path.join(scratch, "in", "*"), os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    assert wh.read("silver", "crm_sales_details").count() == wh.read("bronze", "crm_sales_details").count() == lines
+
+
 def test_daily_revenue_updates_past_days(spark, scratch):
     table = os.path.join(scratch, "table")
     _run(spark, scratch, lambda files, progress: start_daily_revenue(spark, files, table, progress))

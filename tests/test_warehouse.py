@@ -135,6 +135,62 @@ def test_failed_table_is_reported_and_rerun_recovers(spark, extracts, scratch):
     assert suite["check_customer_id_keys"] == 1 and len(suite) == 14
 
 
+def _contents(wh):
+    return {t: normalise(wh.read("silver", t).collect()) for t in schemas.TABLE_ORDER}
+
+
+def test_a_set_of_tables_is_published_as_a_whole(spark, extracts, scratch):
+    """A load that stops at its third table leaves all six as they were."""
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix="t6_")
+    wp.load_bronze(spark, extracts, wh)
+    wp.load_silver(spark, wh)
+    wp.publish_gold_views(spark, wh)
+    before = _contents(wh)
+    frames = raw_frames(spark)
+    frames["crm_sales_details"] = frames["crm_sales_details"].withColumn("sls_ord_num", F.lit("S" * 51))  # too long
+    changed = os.path.join(scratch, "changed")
+    for t, df in frames.items():
+        write_extract(df.unionByName(df), wp.extract_path(changed, t))
+    wp.load_bronze(spark, changed, wh)
+    with pytest.raises(wp.LoadFailed) as failed:
+        wp.load_silver(spark, wh, together=True)
+    assert [(s.table_name, s.status) for s in failed.value.report.steps] == [
+        ("crm_cust_info", wp.WITHHELD), ("crm_prd_info", wp.WITHHELD), ("crm_sales_details", "failed"), (None, "failed")]
+    assert _contents(wh) == before and wh.read("gold", "fact_sales").count() == 10
+    with pytest.raises(wp.LoadFailed):  # one by one, the first two get their new rows
+        wp.load_silver(spark, wh)
+    after = _contents(wh)
+    assert [t for t in schemas.TABLE_ORDER if after[t] != before[t]] == ["crm_cust_info", "crm_prd_info"]
+
+
+def test_an_interrupted_switch_is_finished_by_the_next_load(spark, extracts, scratch, monkeypatch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix="t7_")
+    wh.create_layers()
+    old, new = (spark.createDataFrame([(n,)], "a int") for n in (1, 2))
+    for table in ("one", "two"):
+        wh.write_version(old, "silver", table)
+    versions = [wh.new_version(new, "silver", table) for table in ("one", "two")]
+    switch = Warehouse._switch
+
+    def stop_after_the_first(self, found):
+        found = list(found)
+        switch(self, found[:1])
+        if len(found) > 1:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(Warehouse, "_switch", stop_after_the_first)
+    with pytest.raises(KeyboardInterrupt):
+        wh.publish(versions)
+    monkeypatch.undo()
+    assert [wh.read("silver", t).first()[0] for t in ("one", "two")] == [2, 1]
+    for _ in range(2):
+        wh.create_layers()
+        assert [wh.read("silver", t).first()[0] for t in ("one", "two")] == [2, 2]
+    wh.write_version(old, "silver", "two")
+    wh.create_layers()
+    assert wh.read("silver", "two").first()[0] == 1
+
+
 def test_validation_blocks_load(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix="t4_")
     folder = os.path.join(scratch, "ex")
