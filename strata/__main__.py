@@ -34,6 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--source-folders", action="store_true",
                          help="extracts lie in source_crm/ and source_erp/ under the source systems' own names")
     refresh.add_argument("--reset", action="store_true", help="first drop the definitions of all layers and declare them anew")
+    refresh.add_argument("--most-malformed", type=float,
+                         help="load extracts of which up to this share of lines has a wrong number of fields, and set those lines aside")
     job = sub.add_parser("job", help="run one job over raw Parquet tables")
     job.add_argument("name", help="job name, e.g. customer_report")
     job.add_argument("--source", required=True, help="folder holding <table>.parquet raw tables")
@@ -49,13 +51,13 @@ def main(argv: list[str] | None = None) -> int:
         if args.reset:
             warehouse.reset_layers(wh)
         if args.layer == "bronze":
-            result = warehouse.load_bronze(spark, args.extracts, wh, files=files).frame(spark)
+            result = warehouse.load_bronze(spark, args.extracts, wh, files=files, most_malformed=args.most_malformed).frame(spark)
         elif args.layer == "silver":
             result = warehouse.load_silver(spark, wh, args.as_of, args.loaded_at, validate=True).frame(spark)
         elif args.layer == "gold":
             result = warehouse.publish_gold_views(spark, wh)
         else:
-            result = warehouse.refresh_warehouse(spark, args.extracts, wh, args.as_of, args.loaded_at, files=files)
+            result = warehouse.refresh_warehouse(spark, args.extracts, wh, args.as_of, args.loaded_at, files=files, most_malformed=args.most_malformed)
         result.show(truncate=False)
         return 0
     fn = getattr(jobs, args.name, None)

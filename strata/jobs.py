@@ -8,14 +8,16 @@ session's checkpoint folder, and return them read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata import schemas
-from strata.plans import approx, checks, customer_master as master, gold, models, order_lines, reports, silver, warehouse
+from strata.plans import approx, checks, customer_master as master, gold, models, order_deliveries, order_lines, reports, silver, warehouse
 from strata.plans.silver import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from strata.operators import repeated_rows
 from strata.sources import read_raw_table
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Warehouse, session_work_dir
 
 
 # ---- cleansed (silver) tables ------------------------------------------------
@@ -53,6 +55,18 @@ def silver_erp_categories(spark: SparkSession, source_dir: str, warehouse_dir: s
     return _stored(spark, source_dir, "erp_px_cat_g1v2", warehouse_dir)
 
 
+def incremental_sales_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply the logged order deliveries to a cleansed sales table, a year of deliveries at a time.
+
+    Without ``warehouse_dir`` the table starts empty, in a warehouse of its own.
+    """
+    wh = Warehouse(spark, warehouse_dir or f"{session_work_dir(spark)}/order_deliveries_{uuid.uuid4().hex}")
+    lines = order_deliveries.delivered_lines(read_raw_table(spark, source_dir, "crm_sales_details"), read_raw_table(spark, source_dir, "crm_sales_loads"))
+    for (year,) in sorted(lines.select(F.year("load_date")).distinct().collect()):
+        order_deliveries.load_order_deliveries(wh, lines.where(F.year("load_date") == year), DEFAULT_LOADED_AT)
+    return wh.read("silver", order_deliveries.TABLE).drop("dwh_create_date")
+
+
 # ---- star schema (gold) -------------------------------------------------------
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -263,6 +277,11 @@ def _raw_and_cleansed(spark: SparkSession, source_dir: str):
     return raw, cleansed
 
 
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's revenue changed with later deliveries."""
+    return order_deliveries.revenue_restatements(_cleansed(spark, source_dir, "crm_sales_details"), read_raw_table(spark, source_dir, "crm_sales_loads"))
+
+
 def quality_suite_silver(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run every raw and cleansed-layer check, keep each check's violating rows
     as an audit table, and store the per-check summary."""

@@ -14,13 +14,13 @@ import traceback
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.functions import parse_iso_date, whole_number
 from strata.plans import gold, incremental, silver
-from strata.sources.csv import ingest_csv
+from strata.sources.csv import ingest_csv, parse_lines, read_lines
 from strata.sources.warehouse import Version, Warehouse
 
 REPORT_DDL = ("layer string, table_name string, status string, rows bigint, "
@@ -62,18 +62,18 @@ class LoadFailed(RuntimeError):
         self.report = report
 
 
-def _load_layer(wh: Warehouse, layer: str, load_one: Callable[[str], Version], report: LoadReport, together: bool,
+def _load_layer(wh: Warehouse, layer: str, load_one: Callable[[str], list[Version]], report: LoadReport, together: bool,
                 loaded: Callable[[str], None] = lambda table: None) -> None:
     """Write the layer's tables in load order and publish each at once, or with ``together`` all of them after the last.
 
     ``loaded`` is called for every table that became current.
     """
     layer_start, layer_t0 = dt.datetime.now(), time.perf_counter()
-    versions: dict[str, Version] = {}
+    versions: dict[str, list[Version]] = {}  # the table's own first
     steps = []
 
     def publish(tables: list[str]) -> None:
-        wh.publish([versions[t] for t in tables])
+        wh.publish([v for t in tables for v in versions[t]])
         for t in tables:
             loaded(t)
 
@@ -93,7 +93,7 @@ def _load_layer(wh: Warehouse, layer: str, load_one: Callable[[str], Version], r
             report.steps += [*steps, LoadStep(layer, table, "failed", None, started, time.perf_counter() - t0, err),
                              LoadStep(layer, None, "failed", total, layer_start, time.perf_counter() - layer_t0, f"{table}: {err}")]
             raise LoadFailed(f"{layer} load of {table} failed: {err}", report) from exc
-        steps.append(LoadStep(layer, table, "ok", versions[table].rows, started, time.perf_counter() - t0))
+        steps.append(LoadStep(layer, table, "ok", versions[table][0].rows, started, time.perf_counter() - t0))
     report.steps += [*steps, LoadStep(layer, None, "ok", sum(s.rows for s in steps), layer_start, time.perf_counter() - layer_t0)]
 
 
@@ -145,18 +145,43 @@ def describe_layers(wh: Warehouse, layers: tuple[str, ...] = ("bronze", "silver"
     return out
 
 
-def load_bronze(spark: SparkSession, extract_dir: str, wh: Warehouse, report: LoadReport | None = None,
-                files: dict[str, str] | None = None, together: bool = False) -> LoadReport:
+MALFORMED_DDL = "file string, line string, field_count int, table_name string"
+
+
+def _well_formed(wh: Warehouse, path: str, table: str, most_malformed: float) -> list[Version]:
+    """The raw table from the well-formed lines of an extract, and the others for the quarantine."""
+    lines, seen = read_lines(wh.spark, path, table), Observation()
+    counted = lines.observe(seen, F.count(F.lit(1)).alias("all"), F.count_if("malformed").alias("malformed"))
+    raw = wh.new_version(parse_lines(counted, table), "bronze", table, bronze_table_ddl(table))
+    bad = lines.where("malformed").select("file", "line", "field_count", F.lit(table).alias("table_name"))
+    aside = wh.new_partitions(bad, "audit", "malformed_lines", MALFORMED_DDL, "table_name", replaced=[table])
+    found = seen.get
+    if found["malformed"] > most_malformed * found["all"]:
+        wh.publish(aside)
+        raise ValueError(f"{found['malformed']} of {found['all']} lines are malformed; see {wh.name('audit', 'malformed_lines')}")
+    return [raw, *aside]
+
+
+def load_bronze(spark: SparkSession, extract_dir: str, wh: Warehouse, report: LoadReport | None = None, files: dict[str, str] | None = None,
+                together: bool = False, most_malformed: float | None = None) -> LoadReport:
     """Reload the six raw tables from their extracts, CRM first, then ERP.
 
     If a table fails, earlier ones keep their new rows; with ``together`` all six
     keep their old ones.
+
+    A line with too few or too many fields fails its table, unless
+    ``most_malformed`` allows a share of such lines.  They then replace the table's
+    rows in the audit table ``malformed_lines``, with their file, and the other
+    lines load.  If a file has more of them, its raw table keeps its old rows.
     """
     report = report or LoadReport()
     wh.create_layers()
 
-    def one(table: str) -> Version:
-        return wh.new_version(ingest_csv(spark, extract_path(extract_dir, table, files), table), "bronze", table, bronze_table_ddl(table))
+    def one(table: str) -> list[Version]:
+        path = extract_path(extract_dir, table, files)
+        if most_malformed is not None:
+            return _well_formed(wh, path, table, most_malformed)
+        return [wh.new_version(ingest_csv(spark, path, table), "bronze", table, bronze_table_ddl(table))]
 
     _load_layer(wh, "bronze", one, report, together)
     return report
@@ -217,10 +242,10 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date | None = None
             report.steps.append(LoadStep("silver", None, "failed", 0, now, 0.0, msg))
             raise LoadFailed(msg, report)
 
-    def one(table: str) -> Version:
+    def one(table: str) -> list[Version]:
         cleansed = silver.cleanse(table, wh.read("bronze", table), as_of, loaded_at)
         wh.bind_table("silver", table, schemas.silver_table_ddl(table))
-        return wh.new_version(cleansed, "silver", table, schemas.silver_table_ddl(table))
+        return [wh.new_version(cleansed, "silver", table, schemas.silver_table_ddl(table))]
 
     _load_layer(wh, "silver", one, report, together, lambda table: incremental.note_full_load(wh, table))
     return report
@@ -280,11 +305,12 @@ def write_load_report(spark: SparkSession, wh: Warehouse, report: LoadReport, ru
 
 def refresh_warehouse(spark: SparkSession, extract_dir: str, wh: Warehouse,
                       as_of: dt.date | None = None, loaded_at: dt.datetime | None = None,
-                      run_id: str | None = None, files: dict[str, str] | None = None) -> DataFrame:
+                      run_id: str | None = None, files: dict[str, str] | None = None, most_malformed: float | None = None) -> DataFrame:
     """The whole load as one entry point: raw extracts to bronze, bronze to
     silver unless a raw value would be rejected, publish the gold views, then run both check suites (their outcome
     is stored, not enforced).  The load report is appended to the audit table
-    whether or not the load succeeds.  Both times default to now.  Returns one row per table and view
+    whether or not the load succeeds.  Both times default to now; ``most_malformed``
+    is as for the raw load.  Returns one row per table and view
     with its row count."""
     from strata.plans import checks  # the checks build on this module's loads
 
@@ -293,7 +319,7 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, wh: Warehouse,
     run_id = run_id or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
     report = LoadReport()
     try:
-        load_bronze(spark, extract_dir, wh, report, files, together=True)
+        load_bronze(spark, extract_dir, wh, report, files, together=True, most_malformed=most_malformed)
         load_silver(spark, wh, as_of, loaded_at, report, validate=True, together=True)
     finally:
         write_load_report(spark, wh, report, run_id)

@@ -184,14 +184,15 @@ class Warehouse:
         for name, group in groupby(versions, lambda v: v.table):
             group = list(group)
             one = group[0]
-            exists = self.spark.catalog.tableExists(name)
+            place = name.removeprefix(self.prefix).split(".")
             # The catalog lists text columns without their length, which only writing depends on.
-            if exists and self._declared(name) != (re.sub(r"varchar\(\d+\)", "string", one.ddl), one.partition_by):
-                self.spark.sql(f"DROP TABLE {name}")
-                exists = False
+            declared = re.sub(r"varchar\(\d+\)", "string", one.ddl), one.partition_by
+            exists = self.owns(*place) and self._declared(name) == declared
+            if not exists:
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             if one.partition:
                 if not exists:
-                    self._create(name, one.ddl, self.path(*name.removeprefix(self.prefix).split(".")), one.partition_by)
+                    self._create(name, one.ddl, self.path(*place), one.partition_by)
                 self._switch_partitions(name, group)
             elif exists:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{one.path}'")

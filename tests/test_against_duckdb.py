@@ -11,7 +11,7 @@ import os
 import pytest
 
 from strata import jobs
-from strata.plans import checks_sql, gold_sql, order_lines_sql, reports_sql, silver_sql
+from strata.plans import checks_sql, gold_sql, order_deliveries_sql, order_lines_sql, reports_sql, silver_sql
 from tests.compare import assert_same_rows, duckdb_over
 
 CASES = {
@@ -69,6 +69,8 @@ CASES = {
     "late_order_lines": order_lines_sql.LATE_LINES,
     "sales_at_product_version": order_lines_sql.SALES_WITH_VERSION_COST,
     "reconcile_sales_layers": order_lines_sql.SALES_BY_LAYER,
+    "incremental_sales_load": order_deliveries_sql.DELIVERED_SALES,
+    "revenue_restatements": order_deliveries_sql.RESTATED_REVENUE,
 }
 ORDERED = {"check_sales_consistency", "profile_country_mapping"}
 

@@ -69,6 +69,33 @@ def test_wrong_field_count_fails(spark, scratch):
         ingest_csv(spark, path, "erp_px_cat_g1v2").collect()
 
 
+def test_malformed_lines_are_set_aside(spark, extracts, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix="t8_")
+    table = "erp_px_cat_g1v2"
+    good = [("AA_BB", " x", None, "Yes"), ("CC_DD", None, None, None), (None, "id", "cat", "x"), ("EE_FF", "y", "z", "No")]
+    text = {"a.csv": ["id,cat,subcat,maintenance", "AA_BB, x,,Yes", "", "CC_DD,,,"],
+            "b.csv": ["id,cat,subcat,maintenance", "short,x ", ",id,cat,x", "EE_FF,y,z,No"]}
+    folder = wp.extract_path(extracts, table, {table: "lines"})
+    os.mkdir(folder)
+    for name, lines in text.items():
+        with open(os.path.join(folder, name), "w") as file:
+            file.write("\n".join(lines) + "\n")
+    load = lambda share: wp.load_bronze(spark, extracts, wh, files={table: "lines"}, most_malformed=share)
+    aside = lambda: sorted((r.table_name, os.path.basename(r.file), r.line, r.field_count) for r in wh.read("audit", "malformed_lines").collect())
+    bad = [(table, "a.csv", "", 1), (table, "b.csv", "short,x ", 2)]
+    for _ in range(2):  # a rerun leaves the same rows
+        assert load(0.4).steps[5].rows == 4
+        assert normalise(wh.read("bronze", table).collect()) == normalise(good) and aside() == bad
+    assert normalise(wh.read("bronze", "crm_sales_details").collect()) == normalise(
+        [tuple(None if v == "" else v for v in r) for r in SALES])
+    with open(os.path.join(folder, "b.csv"), "a") as file:
+        file.write("more,\n")
+    with pytest.raises(wp.LoadFailed, match="3 of 7 lines"):
+        load(0.4)
+    assert normalise(wh.read("bronze", table).collect()) == normalise(good) and len(aside()) == 3
+    assert load(0.5).steps[5].rows == 4
+
+
 def test_loads_views_and_rerun(spark, extracts, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"), prefix="t1_")
     bronze = wp.load_bronze(spark, extracts, wh)
