@@ -1,11 +1,12 @@
 -- Product dimension: the open version of each product with its category,
 -- numbered 1..N by start date and product number.
 --
--- Rows are numbered in parallel per start date and first six characters of the
--- product number.  Two shifts make that a global row_number(): the rows of all
--- earlier dates, summed over one row per calendar day, and the rows of earlier
--- prefixes on the same date, summed per date.  As in the customer dimension, a
--- reader that leaves out product_key pays for none of this.
+-- Rows are numbered in parallel within ranges of the sort order, and each range
+-- is shifted by the rows of all earlier ones, which equals a global row_number().
+-- A hash picks about one product version in 16384 as a border, so ranges
+-- stay small however alike dates and numbers are, and a row finds its range by
+-- binary search among the sorted borders.  As in the customer dimension, a reader
+-- that leaves out product_key pays for none of this.
 WITH joined AS (
   SELECT
     p.prd_id AS product_id,
@@ -22,37 +23,47 @@ WITH joined AS (
   LEFT JOIN {categories} k ON upper(rtrim(k.id)) = upper(rtrim(p.cat_id))
   WHERE p.prd_end_dt IS NULL
 ),
-keyed AS (
+bordered AS (
   SELECT *,
-    coalesce(start_date, date_sub(DATE'0001-01-01', 1)) AS day,  -- before every real date
-    coalesce(substring(product_number, 1, 6), '') AS prefix
+    struct(start_date, product_number, product_id) AS place,
+    (SELECT array_sort(collect_list(struct(prd_start_dt AS start_date, prd_key AS product_number, prd_id AS product_id)))
+     FROM {products}
+     WHERE prd_end_dt IS NULL AND pmod(xxhash64(prd_start_dt, prd_key, prd_id), 16384) = 0) AS borders
   FROM joined
 ),
-numbered AS (
+ranged AS (
   SELECT *,
+    -- The number of borders up to the row, halving what is left of them with every bit of their count.
+    aggregate(
+      sequence(1, length(bin(size(borders)))),
+      struct(0 AS low, size(borders) AS high),
+      (left, bit) -> CASE
+        WHEN left.low >= left.high THEN left
+        WHEN borders[(left.low + left.high) DIV 2] <= place THEN struct(CAST((left.low + left.high) DIV 2 + 1 AS INT) AS low, left.high AS high)
+        ELSE struct(left.low AS low, CAST((left.low + left.high) DIV 2 AS INT) AS high)
+      END,
+      left -> left.low
+    ) AS sort_range
+  FROM bordered
+),
+numbered AS (
+  SELECT * EXCEPT (place, borders),
     row_number() OVER (
-      PARTITION BY day, prefix
+      PARTITION BY sort_range
       ORDER BY start_date, product_number, product_id, product_name, category_id,
                category, subcategory, maintenance, cost, product_line
-    ) AS row_in_prefix
-  FROM keyed
-),
-prefix_offsets AS (
-  SELECT day, prefix,
-    coalesce(sum(max(row_in_prefix)) OVER (
-      PARTITION BY day ORDER BY prefix ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rows_before
-  FROM numbered GROUP BY day, prefix
+    ) AS row_in_range
+  FROM ranged
 ),
-day_offsets AS (
-  SELECT day,
-    coalesce(sum(count(*)) OVER (
-      ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rows_before
-  FROM keyed GROUP BY day
+range_offsets AS (
+  SELECT sort_range,
+    coalesce(sum(max(row_in_range)) OVER (
+      ORDER BY sort_range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS rows_before
+  FROM numbered GROUP BY sort_range
 )
 SELECT
-  CAST(d.rows_before + x.rows_before + n.row_in_prefix AS BIGINT) AS product_key,
+  CAST(o.rows_before + n.row_in_range AS BIGINT) AS product_key,
   n.product_id, n.product_number, n.product_name, n.category_id, n.category,
   n.subcategory, n.maintenance, n.cost, n.product_line, n.start_date
 FROM numbered n
-LEFT JOIN prefix_offsets x ON n.day = x.day AND n.prefix = x.prefix
-LEFT JOIN day_offsets d ON n.day = d.day
+LEFT JOIN range_offsets o ON n.sort_range = o.sort_range

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from strata import schemas
 from strata.operators import anti_join
 from strata.operators import quality as q
@@ -101,3 +103,20 @@ def test_product_keys_equal_one_global_numbering(spark):
     got = sorted((r.product_key, r.start_date, r.product_number, r.product_id) for r in gold.dim_products(products, categories).collect())
     want = sorted(((r[6], r[2], r[0]) for r in rows), key=lambda r: [(v is not None, v) for v in r])
     assert got == [(i, *r) for i, r in enumerate(want, 1)]
+
+
+def test_products_that_start_alike_are_numbered_by_several_tasks(spark):
+    """One start date and one long common beginning of all product numbers, and still no task takes them all."""
+    many = 120_000
+    products = spark.range(many).selectExpr(
+        "CAST(id AS INT) prd_id", "'c' cat_id", "concat('COMMON-BEGINNING-', lpad(id * 7919 % 120000, 6, '0')) prd_key", "'n' prd_nm", "1 prd_cost",
+        "'l' prd_line", "DATE'2013-07-01' prd_start_dt", "CAST(NULL AS DATE) prd_end_dt")
+    categories = spark.createDataFrame([], "id string, cat string, subcat string, maintenance string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = gold.dim_products(products, categories).selectExpr("product_key", "CAST(right(product_number, 6) AS INT) place", "spark_partition_id() task")
+        tasks = found.groupBy("task").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.expr("product_key <> place + 1")).alias("wrong")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["rows"] for r in tasks) == many and not any(r["wrong"] for r in tasks)
+    assert len(tasks) > 2 and max(r["rows"] for r in tasks) < 0.7 * many
