@@ -56,14 +56,16 @@ def silver_erp_categories(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 
 def incremental_sales_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Apply the logged order deliveries to a cleansed sales table, a year of deliveries at a time.
+    """Apply the logged order deliveries to a cleansed sales table: the backlog at once, then the newest.
 
     Without ``warehouse_dir`` the table starts empty, in a warehouse of its own.
     """
     wh = Warehouse(spark, warehouse_dir or f"{session_work_dir(spark)}/order_deliveries_{uuid.uuid4().hex}")
-    lines = order_deliveries.delivered_lines(read_raw_table(spark, source_dir, "crm_sales_details"), read_raw_table(spark, source_dir, "crm_sales_loads"))
-    for (year,) in sorted(lines.select(F.year("load_date")).distinct().collect()):
-        order_deliveries.load_order_deliveries(wh, lines.where(F.year("load_date") == year), DEFAULT_LOADED_AT)
+    lines = order_deliveries.store_deliveries(wh, order_deliveries.delivered_lines(
+        read_raw_table(spark, source_dir, "crm_sales_details"), read_raw_table(spark, source_dir, "crm_sales_loads")))
+    newest = lines.agg(F.max("load_date")).first()[0]
+    for part in (F.col("load_date") < newest, F.col("load_date") == newest):
+        order_deliveries.load_order_deliveries(wh, lines.where(part), DEFAULT_LOADED_AT)
     return wh.read("silver", order_deliveries.TABLE).drop("dwh_create_date")
 
 

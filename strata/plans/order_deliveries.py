@@ -35,6 +35,15 @@ def delivered_lines(raw_sales: DataFrame, loads: DataFrame) -> DataFrame:
     return raw_sales.withColumn("order_match", match_key("sls_ord_num")).join(order_loads(loads), "order_match").drop("order_match")
 
 
+def store_deliveries(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Keep delivered raw lines by their day, so that a load reads only the deliveries it applies."""
+    wh.create_layers()
+    columns = schemas.BRONZE_COLUMNS[TABLE]
+    ddl = ", ".join([*(f"{c} string" for c in columns), "load_date date"])
+    wh.publish(wh.new_partitions(lines.select(*columns, "load_date"), "bronze", f"{TABLE}_delivered", ddl, "load_date"))
+    return wh.read("bronze", f"{TABLE}_delivered")
+
+
 def load_order_deliveries(wh: Warehouse, lines: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Apply one or more deliveries of whole orders to the cleansed sales table and return it.
 
