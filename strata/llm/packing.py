@@ -13,29 +13,31 @@ import functools
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-from strata.llm.texts import IS_SPACE, flat, groups, lower_case, word_borders
+from strata.llm.texts import GROUP_BYTES, IS_SPACE, flat, groups, lower_case, word_borders
 
 
 @dataclass(frozen=True)
 class Limits:
-    """What a sequence holds at most."""
+    """What a sequence holds at most; by default only tokens count."""
 
     tokens: int = 4096
-    segments: int = 256
+    segments: int = 4096
     loss_tokens: int = 4096
 
 
 #: Documents among which the packer of a task chooses.
 POOL = 1024
-#: Word encodings that a Python worker remembers, in words.
-MEMORY = 400_000
+#: Beyond this many words, a Python worker forgets the encodings of rare ones.
+MEMORY = 1_000_000
 
 
 class WordEncoder:
@@ -44,35 +46,56 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.met = np.zeros(0, np.int64)  # in how many groups of texts each word stood
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        """Keep the words met most often, at most half of them and none that was met once."""
+        kept = self.met > max(1, np.median(self.met))
+        lengths = np.diff(self.starts)
+        self.ids, self.starts = self.ids[np.repeat(kept, lengths)], np.concatenate(([0], np.cumsum(lengths[kept])))
+        self.words, self.met = self.words.filter(pa.array(kept)), self.met[kept]
+
+    def learn(self, words: pa.Array) -> None:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))))
+        self.words, self.met = pa.concat_arrays([self.words, words]), np.append(self.met, np.zeros(len(words), np.int64))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's ids start (plus the end)."""
-        if len(self.known) > MEMORY:
+        if len(self.words) > MEMORY:
             self.forget()
         data, borders = flat(texts)
         begins, word_ends, first = word_borders(data, borders)
         offsets = np.concatenate(([0], np.cumsum(word_ends - begins))).astype(np.int64)
-        letters = lower_case(data)[~IS_SPACE[data]]
-        words = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(lengths)))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))))
-        slots = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy(zero_copy_only=False)]
+        letters = _one_case(data, begins, word_ends)[~IS_SPACE[data]]
+        words = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(offsets), pa.py_buffer(letters))
+        words = words.dictionary_encode()
+        slots = pc.index_in(words.dictionary, self.words)
+        new = slots.is_null().to_numpy(zero_copy_only=False)
+        slots = slots.fill_null(0).to_numpy().copy()
+        slots[new] = len(self.words) + np.arange(new.sum())
+        self.learn(words.dictionary.filter(pa.array(new)))
+        self.met[slots] += 1
+        slots = slots[words.indices.to_numpy()]
         count = self.starts[slots + 1] - self.starts[slots]
         ends = np.concatenate(([0], np.cumsum(count)))
         ids = self.ids[np.repeat(self.starts[slots] - ends[:-1], count) + np.arange(ends[-1])]
         return ids, ends[first]
 
 
+def _one_case(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Lower case, as the tokenizer ignores it, but for words that may hold the name of a special token, where case tells."""
+    out = lower_case(data)
+    marks = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+    for word in np.unique(np.searchsorted(begins, marks, "right") - 1):
+        out[begins[word]:ends[word]] = data[begins[word]:ends[word]]
+    return out
+
+
 @functools.cache
 def load_encoder(path: str) -> WordEncoder:
     """One per Python worker, so that tasks after the first one know most words."""
@@ -179,7 +202,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, limits: Limits = L
             return pa.RecordBatch.from_arrays([pa.array(c, k.type) for c, k in zip(zip(*out) if out else [()] * 7, schema)], schema=schema)
 
         schema = None
-        for batch in groups(batches, "text"):
+        for batch in groups(batches, "text", 4 * GROUP_BYTES):  # larger groups look fewer words up
             schema = schema or pa.schema([("id", batch.schema.field("id").type), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                                           ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
             ids, starts = encoder.encode(batch.column("text"))

@@ -8,7 +8,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from strata.llm import packing, quality_rules, source_mix, token_counts, toxicity, url_filter
 
@@ -114,6 +117,26 @@ def test_section_tokens(spark, tokenizers):
     assert token_counts.attribute_tokens(np.array([2, 3, 4]), np.array([1, 3, 7, 9])).tolist() == [1, 0, 2, 0]
 
 
+def test_words_are_encoded_as_the_tokenizer_does(tokenizers, monkeypatch):
+    """Also after rare words were forgotten, and where words hold names of special tokens in any case."""
+    monkeypatch.setattr(packing, "MEMORY", 300)
+    path, rng = f"{tokenizers}/word_bpe_49k.json", random.Random(6)
+    encoder, plain = packing.WordEncoder(path), Tokenizer.from_file(path)
+    names = ["<|EndOfText|>", "x<|endoftext|>y", "A<|startoftext|>B", "<|", "<|Other|>", "ÉLAN"]
+    for _ in range(6):
+        texts = [_prose(rng, 100) + f" Word{rng.randrange(10**6)} " + rng.choice(names) for _ in range(30)] + [None, "", names[0], "<|"]
+        ids, starts = encoder.encode(pa.array(texts))
+        for k, text in enumerate(texts):
+            assert ids[starts[k]:starts[k + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
+
+
+def test_short_documents_leave_no_padding(spark, tokenizers):
+    frame = spark.createDataFrame([(n, "a b") for n in range(20_000)], "doc_id long, text string").repartition(4)
+    pieces = packing.pack_documents(frame, f"{tokenizers}/word_bpe_49k.json").groupBy("sequence_id").agg(F.sum("length").alias("tokens")).collect()
+    padded = sum(r["tokens"] if r["tokens"] & (r["tokens"] - 1) == 0 else 4096 for r in pieces)
+    assert sum(r["tokens"] for r in pieces) == 60_000 and padded < 1.05 * 60_000
+
+
 @pytest.mark.parametrize("limits", [packing.Limits(64, 100, 64), packing.Limits(64, 3, 64), packing.Limits(64, 100, 20)])
 def test_packing(spark, tokenizers, limits):
     from tokenizers import Tokenizer
