@@ -94,3 +94,12 @@ def test_segments_are_nearest_centre_assignments(spark, star):
     assert (nearest == labels).mean() > 0.98
     means = [np.mean([r.total_sales for r in seg if r.segment == k]) for k in sorted(set(labels))]
     assert means == sorted(means)
+
+
+def test_monthly_sales_keep_lines_without_a_ship_date(spark):
+    day = dt.date(2014, 3, 5)
+    rows = [("a", day, dt.date(2014, 3, 12), None, 1), ("a", day, None, dt.date(2014, 3, 17), 2), ("b", day, None, None, 4),
+            ("a", dt.date(1914, 3, 5), dt.date(2014, 3, 12), None, 8), ("a", dt.date(1914, 3, 5), None, None, 16), ("a", None, day, day, 32)]
+    star = spark.createDataFrame(rows, "category string, order_date date, shipping_date date, due_date date, sales_amount int")
+    found = sorted((r.category, r.month, r.sales) for r in models.monthly_category_sales(star).collect())
+    assert found == [("a", dt.date(2014, 3, 1), 3), ("b", dt.date(2014, 3, 1), 4)]
