@@ -3,7 +3,7 @@
 Every document gets a few text statistics.  Quantile sketches of them are kept
 per language and source; sketches merge, so a small group borrows the limits
 of its language, and a small language those of the whole corpus.  A document
-far above its group's upper quartile in any measure is rejected.
+far above what is usual in its group in any measure is rejected.
 """
 
 from __future__ import annotations
@@ -16,15 +16,15 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 MARKS = r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]"
 
-#: Measure: (expression, distance above the upper quartile that is always allowed).
+#: Measure: (expression, quantile, allowance).  A group's limit is twice its quantile plus the allowance, which
+#: matters where nearly all documents have none.  Noise shows in marks and symbols of a good part of the documents, so
+#: their quantile is a low one; repeats are rare but normal in long texts.
 MEASURES = {
-    "marks_per_word": ("try_divide(n_marks, n_words)", 0.4),
-    "symbol_share": ("try_divide(n_symbols, word_chars)", 0.05),
-    "dup_line_share": ("try_divide(n_dup_lines, n_lines)", 0.3),
-    "repeat_share": ("try_divide(n_repeat_words, n_words)", 0.2),
+    "marks_per_word": ("try_divide(n_marks, n_words)", 0.75, 0.05),
+    "symbol_share": ("try_divide(n_symbols, word_chars)", 0.75, 0.03),
+    "dup_line_share": ("try_divide(n_dup_lines, n_lines)", 0.99, 0.1),
+    "repeat_share": ("try_divide(n_repeat_words, n_words)", 0.99, 0.05),
 }
-#: A limit lies this many interquartile ranges above the upper quartile.
-SPREAD = 3.0
 #: Groups with fewer documents use the sketch of the next wider group.
 LEAST_DOCUMENTS = 30
 
@@ -63,20 +63,19 @@ def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("n_words", F.col("n_words").cast("long")).drop("repeated"))
 
 
-def _limit(sketch: str, margin: float) -> Column:
-    quartile = lambda q: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q))
-    limit = quartile(0.75) + F.greatest(F.lit(SPREAD) * (quartile(0.75) - quartile(0.25)), F.lit(margin))
-    return F.when(F.col("documents") > 0, limit)  # an empty sketch has no quantiles
+def _limit(sketch: str, quantile: float, allowance: float) -> Column:
+    usual = F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(quantile))
+    return F.when(F.col("documents") > 0, 2 * usual + allowance)  # an empty sketch has no quantiles
 
 
 def adaptive_limits(statistics: DataFrame) -> DataFrame:
     """One row of upper limits per (lang, source), from that group's sketches or those of the next wider group."""
     passed = statistics.where(~F.col("base_failed"))
-    sketch = [F.kll_sketch_agg_double(F.expr(e)).alias(m) for m, (e, _) in MEASURES.items()]
+    sketch = [F.kll_sketch_agg_double(F.expr(e)).alias(m) for m, (e, *_) in MEASURES.items()]
     merge = [F.kll_merge_agg_double(F.col(m)).alias(m) for m in MEASURES]
     total = F.sum("documents").alias("documents")
     groups = stored(passed.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("documents"), *sketch))
-    limits = F.struct("documents", *[_limit(m, margin).alias(m) for m, (_, margin) in MEASURES.items()])
+    limits = F.struct("documents", *[_limit(m, *rule).alias(m) for m, (_, *rule) in MEASURES.items()])
     overall = groups.agg(total, *merge).select(limits.alias("all")).first()["all"]
     everywhere = F.struct(*[F.lit(overall[c]).cast(kind).alias(c) for c, kind in [("documents", "long"), *((m, "double") for m in MEASURES)]])
     by_language = groups.groupBy(F.col("lang").alias("l")).agg(total, *merge).select("l", limits.alias("wide"))
@@ -100,7 +99,7 @@ def judge_quality(documents: DataFrame, id: str = "doc_id", text: str = "text",
     statistics = stored(text_statistics(chosen).withColumn("base_failed", failed))
     limits = adaptive_limits(statistics).withColumnsRenamed({"lang": "l", "source": "s"})
     within = F.lit(True)
-    for measure, (expression, _) in MEASURES.items():
+    for measure, (expression, *_) in MEASURES.items():
         within &= F.expr(expression) <= F.col(f"limits.{measure}")
     judged = statistics.join(limits, F.expr("lang <=> l AND source <=> s"), "left")
     return judged.select(F.col("id").alias(id), "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
