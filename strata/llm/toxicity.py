@@ -36,6 +36,8 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "pathetic fallacy", "clown
 MOST_LEARNED = 20_000
 #: A term must stand in this share of the toxic documents, and have this weight: the log of how much more often it stands there.
 LEAST_SHARE, LEAST_WEIGHT, MOST_TERMS = 0.01, 3.0, 3000
+#: Labelled texts are near copies if this many independent hashes each pick the same one of their long words.
+LOOKS = 4
 #: A word's beginning may be a term from this length on.
 LEAST_STEM = 5
 _WORD = re.compile(r"[^\W\d_]+")
@@ -125,28 +127,29 @@ def _fit(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
 
 
 def learn_lexicon(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", toxic: str = "toxic",
-                  exceptions: Sequence[str] = EXCEPTIONS, most_documents: int = MOST_LEARNED) -> Lexicon:
-    """Learn terms, weights and coefficients from at most ``most_documents`` labelled documents.
+                  exceptions: Sequence[str] = EXCEPTIONS, most_documents: int = MOST_LEARNED, most_terms: int = MOST_TERMS) -> Lexicon:
+    """Learn up to ``most_terms`` terms, their weights and the coefficients from at most ``most_documents`` labelled documents.
 
     Documents without text, or whose label is null, teach nothing; near copies,
-    recognised by one shared word hash, count once.  Without a labelled toxic and
+    on whose words several hashes agree, count once.  Without a labelled toxic and
     a labelled clean document the lexicon is empty.
     """
     chosen = (labels.where(F.col(toxic).isNotNull()).select(F.col(id).alias("id"), (F.col(toxic) > 0).alias("toxic"))
               .orderBy(F.xxhash64("id"), "id").limit(most_documents))
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{7,}"), F.lit(0))
+    look = F.array(*[F.array_min(F.transform(words, lambda w, k=k: F.xxhash64(w, F.lit(k)))) for k in range(LOOKS)])
     sample = documents.select(F.col(id).alias("doc"), F.col(text).alias("text")).join(F.broadcast(chosen), F.col("doc") == F.col("id"))
-    sample = stored(sample.where("text IS NOT NULL").select("toxic", "text", F.coalesce(F.array_min(F.transform(words, lambda w: F.xxhash64(w))), F.xxhash64("text")).alias("look"))
+    sample = stored(sample.where("text IS NOT NULL").select("toxic", "text", F.when(F.size(words) > 0, look).otherwise(F.array(F.xxhash64("text"))).alias("look"))
                     .groupBy("toxic", "look").agg(F.min("text").alias("text")).drop("look"))
     totals = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = totals.get(True, 0), totals.get(False, 0)
     if not n_toxic or not n_clean:
         return Lexicon({}, tuple(exceptions))
     frequent = (_count_terms(sample.where("toxic")).where(F.col("documents") >= max(3, LEAST_SHARE * n_toxic))
-                .orderBy(F.desc("documents"), "term").limit(20 * MOST_TERMS).collect())
+                .orderBy(F.desc("documents"), "term").limit(20 * most_terms).collect())
     clean = {r["term"]: r["documents"] for r in _count_terms(sample.where("NOT toxic"), frozenset(r["term"] for r in frequent)).collect()}
     weights = {r["term"]: math.log((r["documents"] + 0.5) / (n_toxic + 1)) - math.log((clean.get(r["term"], 0) + 0.5) / (n_clean + 1)) for r in frequent}
-    heaviest = sorted((-w, t) for t, w in weights.items() if w >= LEAST_WEIGHT)[:MOST_TERMS]
+    heaviest = sorted((-w, t) for t, w in weights.items() if w >= LEAST_WEIGHT)[:most_terms]
     lexicon = Lexicon({t: -w for w, t in heaviest}, tuple(exceptions))
     rows = _features(sample, lexicon, ["toxic"]).collect()
     found = np.array([(r["total"], r["density"]) for r in rows])
