@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -25,6 +26,10 @@ from strata.llm.texts import groups
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space that is too long for the pattern matcher's stack.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+
+
 @functools.cache
 def load_encoding(ranks_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoding of a rank file, and each token's length in bytes."""
@@ -36,6 +41,18 @@ def load_encoding(ranks_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding(Path(ranks_file).stem, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The text's token ids.  Very long white space is handed over as the one piece that the pattern makes of it:
+    all of it at the end of a text, else all but its last character."""
+    parts, done = [], 0
+    for space in _LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[done:space.start()], disallowed_special=()),
+                  np.array(encoding._encode_single_piece(text[space.start():end]), np.uint32)]
+        done = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[done:], disallowed_special=())]).astype(np.int64)
+
+
 def attribute_tokens(lengths: np.ndarray, section_ends: np.ndarray) -> np.ndarray:
     """How many tokens of these byte lengths belong to each section, by the sections' end positions."""
     ends = np.cumsum(lengths)
@@ -51,7 +68,7 @@ def count_section_tokens(documents: DataFrame, ranks_file: str, fields: tuple[st
     ends.  ``field_tokens`` and ``section_tokens`` each add up to ``n_tokens``.
     A null field counts as empty; an empty document has no tokens and one empty
     section.  Repeated rows are counted alike, an empty table gives an empty
-    result, and other columns are ignored.
+    result, and other columns are ignored.  A text of any length is encoded whole.
     """
     n_fields, mark = len(fields), separator.encode()
 
@@ -63,7 +80,7 @@ def count_section_tokens(documents: DataFrame, ranks_file: str, fields: tuple[st
                 parts = [x or "" for x in parts]
                 whole = separator.join(parts)
                 raw = whole.encode()
-                lengths = token_lengths[encoding.encode_to_numpy(whole, disallowed_special=())] if whole else np.zeros(0, np.int64)
+                lengths = token_lengths[encode(encoding, whole)]
                 sections = np.cumsum([len(x) + len(mark) for x in raw.split(mark)])
                 borders = np.cumsum([len(x.encode()) + len(mark) for x in parts])
                 totals.append(len(lengths))
