@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder that the session names; without one (a local session) a new temporary folder."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not named and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder that all executors share")
     if not named:
         named = tempfile.mkdtemp(prefix="corpus-")
         spark.sparkContext.setCheckpointDir(named)
