@@ -64,30 +64,29 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = (), ur
                 strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS, soft_limit: int = 2) -> DataFrame:
     """Add host, path, rule, strict_hits, soft_hits and verdict ("allow" or "block") to ``pages``.
 
-    Terms are sought in host and path, not in what follows a "?" or "#".
+    Strict terms are sought in the whole address, soft ones in host and path only, as
+    names and values of parameters are often short common words.
     The longest rule that fits decides; without one, a page is blocked for one
     strict term or ``soft_limit`` different soft ones.  Rows keep their other
     columns, apart from those six names, which are replaced.  A null address
-    has an empty host and path and no terms, so it is allowed.  Repeated rows
+    has no terms, so it is allowed; one without "://" has an empty host and path, but may hold strict terms.  Repeated rows
     are judged alike; an empty table gives an empty result.
     """
     limit, strict_set = soft_limit, frozenset(strict)
-    terms = sorted(strict_set | frozenset(soft))
+    soft_set = frozenset(soft) - strict_set
 
     @F.arrow_udf("struct<strict_hits:int,soft_hits:int>")
-    def hits(addresses: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = _automaton(terms)
-        for column in addresses:
-            found = [terms_in(x, automaton) if x else set() for x in column.to_pylist()]
-            n_strict = [len(x & strict_set) for x in found]
-            yield pa.StructArray.from_arrays(
-                [pa.array(n_strict, pa.int32()), pa.array([len(x) - n for x, n in zip(found, n_strict)], pa.int32())],
-                ["strict_hits", "soft_hits"])
+    def hits(addresses: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        automaton = _automaton(strict_set | soft_set)
+        for whole, places in addresses:
+            n_strict = [len(terms_in(x or "", automaton) & strict_set) for x in whole.to_pylist()]
+            n_soft = [len(terms_in(x or "", automaton) & soft_set) for x in places.to_pylist()]
+            yield pa.StructArray.from_arrays([pa.array(n_strict, pa.int32()), pa.array(n_soft, pa.int32())], ["strict_hits", "soft_hits"])
 
     address = F.col(url)
     host, path = host_of(address), path_of(address)
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    judged = pages.withColumns({"host": host, "path": path, "__hits": hits(F.concat(host, path))})
+    judged = pages.withColumns({"host": host, "path": path, "__hits": hits(address, F.concat(host, path))})
     refused = (F.col("__hits.strict_hits") > 0) | (F.col("__hits.soft_hits") >= limit)
     return judged.withColumns({
         "rule": rule, "strict_hits": F.col("__hits.strict_hits"), "soft_hits": F.col("__hits.soft_hits"),

@@ -39,7 +39,8 @@ def test_page_verdicts(spark):
              "http://xxx.net/a": ("xxx.net", "/a", None, "block"),
              "http://free-bets.net/a": ("free-bets.net", "/a", None, "block"),
              "http://free.net/free": ("free.net", "/free", None, "allow"),
-             "http://sussex-freedom.net/?q=porn": ("sussex-freedom.net", "/", None, "allow"),
+             "http://sussex-freedom.net/?q=free+bets": ("sussex-freedom.net", "/", None, "allow"),
+             "http://sussex-freedom.net/?q=porn": ("sussex-freedom.net", "/", None, "block"), "www.porn.net/a": ("", "", None, "block"),
              "no address": ("", "", None, "allow"), None: ("", "", None, "allow")}
     frame = spark.createDataFrame([(u, "old") for u in pages], "url string, host string")
     for row in url_filter.filter_urls(frame, rules).collect():
@@ -65,6 +66,18 @@ def test_text_statistics_and_adaptive_limits(spark):
         assert found[i]["kept"] == (i < 60)
 
 
+def test_unlike_sources_have_unlike_limits(spark):
+    """What is noise among stories is usual in a source full of prices."""
+    rng = random.Random(8)
+
+    def priced(share: float) -> str:
+        return " ".join(f"${w}" if rng.random() < share else w for w in _prose(rng, 100).split())
+
+    rows = [(n, priced(0.5 if n % 2 else 0.0), "en", "shop" if n % 2 else "stories") for n in range(200)] + [(200, priced(0.5), "en", "stories")]
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge_quality(_frame(spark, rows)).collect()}
+    assert [n for n in kept if not kept[n]] == [200]
+
+
 def test_source_mix(spark):
     rng = random.Random(2)
     rows = [(n, _prose(rng, rng.randint(1, 60)), "en", "hot" if n % 3 else f"s{n % 7}") for n in range(400)] + ODD
@@ -113,6 +126,10 @@ def test_section_tokens(spark, tokenizers):
         if row["doc_id"] == 10:
             ids = encoding.encode_ordinary("web\n" + rows[0][1])
             assert lengths[ids].sum() == len(("web\n" + rows[0][1]).encode()) and row["n_tokens"] == len(ids) and len(row["section_tokens"]) == 5
+    for text in ("a" + " " * 150_000 + "b  c", "a\n" + " \n" * 60_000, " " * 100_000):
+        assert token_counts.encode(encoding, text).tolist() == encoding.encode_ordinary(text)
+    spaces = " " * 5_000_000
+    assert lengths[token_counts.encode(encoding, f"a{spaces}b")].sum() == 5_000_002
     # A token over a border goes where its middle byte is, of two to the first.
     assert token_counts.attribute_tokens(np.array([2, 3, 4]), np.array([1, 3, 7, 9])).tolist() == [1, 0, 2, 0]
 
