@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata import schemas
-from strata.plans import approx, checks, customer_master as master, gold, models, order_deliveries, order_lines, reports, silver, warehouse
+from strata.plans import approx, checks, customer_master as master, gold, models, order_deliveries, order_lines, profiles, reports, silver, warehouse
 from strata.plans.silver import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from strata.operators import repeated_rows
 from strata.sources import read_raw_table
@@ -120,6 +120,13 @@ product_pairs_in_orders = _star_report("product_pairs_in_orders")
 sales_by_product_line_and_country = _star_report("sales_by_product_line_and_country")
 
 
+def aggregated_sales_table(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store sales by year, country and category, with all subtotals, in the reporting layer."""
+    wh = Warehouse.for_session(spark, warehouse_dir)
+    wh.create_layers()
+    return wh.write_version(reports.aggregated_sales(sales_star_flat(spark, source_dir)), "gold", "aggregated_sales")
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_distinct_customers_by_month(sales_star_flat(spark, source_dir))
 
@@ -304,6 +311,11 @@ def quality_suite_gold(spark: SparkSession, source_dir: str, warehouse_dir: str
     return checks.run_suite(wh, checks.gold_layer_checks(dc, dp, star), "quality_suite_gold")
 
 
+def profile_raw_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each column of the raw tables holds: missing, blank, padded, distinct and most common values."""
+    return profiles.profile_columns({t: read_raw_table(spark, source_dir, t) for t in schemas.TABLE_ORDER})
+
+
 def preview_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to ten rows of each raw table, in long form, to browse the extracts."""
     return warehouse.preview({t: read_raw_table(spark, source_dir, t) for t in schemas.TABLE_ORDER})

@@ -1,5 +1,6 @@
 """Independent DuckDB statements of the checks in :mod:`strata.plans.checks`."""
 
+from strata import schemas
 from strata.plans.gold_sql import CUSTOMER_DIMENSION, FLAT_STAR, PRODUCT_DIMENSION, SALES_FACT
 from strata.plans.silver_sql import (
     CLEANSED_CATEGORIES,
@@ -262,3 +263,11 @@ f AS (
 SELECT table_name, column_name, value, rule, CAST(count(*) AS BIGINT) AS occurrences
 FROM f GROUP BY table_name, column_name, value, rule
 """
+
+COLUMN_PROFILES = "\nUNION ALL ".join(f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count(*) FILTER (v IS NULL) AS null_count,
+       count(*) FILTER (trim(v, ' ') = '') AS blank_count, count(*) FILTER (trim(v, ' ') <> '' AND trim(v, ' ') <> v) AS padded_count,
+       count(DISTINCT v) AS distinct_count, CAST(min(length(v)) AS INT) AS min_length, CAST(max(length(v)) AS INT) AS max_length,
+       (SELECT {column} FROM {table} WHERE {column} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_value,
+       coalesce((SELECT count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} ORDER BY 1 DESC LIMIT 1), 0) AS top_count
+FROM (SELECT {column} AS v FROM {table})""" for table in schemas.TABLE_ORDER for column in schemas.BRONZE_COLUMNS[table])

@@ -292,3 +292,21 @@ def sales_by_product_line_and_country(star: DataFrame) -> DataFrame:
         F.countDistinct("customer_key").alias("customer_count"),
         F.count(F.lit(1)).alias("line_count"),
     )
+
+
+def aggregated_sales(star: DataFrame) -> DataFrame:
+    """Sales by order year, country and category with all subtotals, down to the grand total.
+
+    ``by_year``, ``by_country`` and ``by_category`` tell which columns a row is grouped by, as
+    a NULL may also be a missing date, customer or product.  Subtotals count each order
+    and customer once.  Lines of an order are summed per category first, so the eight
+    groupings multiply those sums and not the lines.
+    """
+    groups = ["order_year", "country", "category"]
+    orders = star.withColumn("order_year", F.year("order_date")).groupBy(*groups, "order_number", "customer_key").agg(
+        F.sum(F.col("sales_amount").cast("long")).alias("sales"), F.sum(F.col("quantity").cast("long")).alias("units"), F.count(F.lit(1)).alias("lines"))
+    flags = [(F.grouping(c) == 0).alias(f"by_{c.removeprefix('order_')}") for c in groups]
+    totals = orders.cube(*groups).agg(
+        *flags, F.sum("sales").alias("total_sales"), F.sum("units").alias("total_quantity"), F.sum("lines").alias("line_count"),
+        F.countDistinct("order_number").alias("order_count"), F.countDistinct("customer_key").alias("customer_count"))
+    return totals.select("by_year", "by_country", "by_category", *groups, "total_sales", "total_quantity", "line_count", "order_count", "customer_count")

@@ -228,3 +228,10 @@ SELECT product_line, country, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
        CAST(count(DISTINCT customer_key) AS BIGINT) AS customer_count, CAST(count(*) AS BIGINT) AS line_count
 FROM star GROUP BY product_line, country
 """
+
+SALES_WITH_SUBTOTALS = f"""
+SELECT grouping(order_year) = 0 AS by_year, grouping(country) = 0 AS by_country, grouping(category) = 0 AS by_category,
+       order_year, country, category, CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       count(*) AS line_count, count(DISTINCT order_number) AS order_count, count(DISTINCT customer_key) AS customer_count
+FROM (SELECT *, CAST(year(order_date) AS INT) AS order_year FROM ({FLAT_STAR})) GROUP BY CUBE (order_year, country, category)
+"""

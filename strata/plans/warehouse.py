@@ -312,8 +312,6 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, wh: Warehouse,
     whether or not the load succeeds.  Both times default to now; ``most_malformed``
     is as for the raw load.  Returns one row per table and view
     with its row count."""
-    from strata.plans import checks  # the checks build on this module's loads
-
     loaded_at = loaded_at or dt.datetime.now()
     as_of = as_of or loaded_at.date()
     run_id = run_id or dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
@@ -324,12 +322,19 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, wh: Warehouse,
     finally:
         write_load_report(spark, wh, report, run_id)
     views = publish_gold_views(spark, wh)
+    run_check_suites(wh, as_of)
+    tables = [(s.layer, s.table_name, s.rows) for s in report.steps if s.table_name is not None]
+    objects = spark.createDataFrame(tables, "layer string, table_name string, rows bigint")
+    return objects.unionByName(views.withColumnRenamed("view_name", "table_name"))
+
+
+def run_check_suites(wh: Warehouse, as_of: dt.date) -> None:
+    """Run both check suites over the stored tables and published views, and store their outcome."""
+    from strata.plans import checks  # the checks build on this module's loads
+
     raw = {t: wh.read("bronze", t) for t in schemas.TABLE_ORDER}
     cleansed = {t: wh.read("silver", t) for t in schemas.TABLE_ORDER}
     checks.run_suite(wh, checks.silver_layer_checks(raw, cleansed, as_of), "quality_suite_silver")
     dc, dp = wh.read("gold", "dim_customers"), wh.read("gold", "dim_products")
     star = gold.sales_star_flat(cleansed["crm_sales_details"], dp, dc)
     checks.run_suite(wh, checks.gold_layer_checks(dc, dp, star), "quality_suite_gold")
-    tables = [(s.layer, s.table_name, s.rows) for s in report.steps if s.table_name is not None]
-    objects = spark.createDataFrame(tables, "layer string, table_name string, rows bigint")
-    return objects.unionByName(views.withColumnRenamed("view_name", "table_name"))

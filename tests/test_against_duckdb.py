@@ -70,6 +70,8 @@ CASES = {
     "sales_at_product_version": order_lines_sql.SALES_WITH_VERSION_COST,
     "reconcile_sales_layers": order_lines_sql.SALES_BY_LAYER,
     "incremental_sales_load": order_deliveries_sql.DELIVERED_SALES,
+    "aggregated_sales_table": reports_sql.SALES_WITH_SUBTOTALS,
+    "profile_raw_columns": checks_sql.COLUMN_PROFILES,
     "revenue_restatements": order_deliveries_sql.RESTATED_REVENUE,
 }
 ORDERED = {"check_sales_consistency", "profile_country_mapping"}
