@@ -186,6 +186,7 @@ def remove_repeated_passages(documents: DataFrame, id: str = "doc_id", text: str
     place = ["owner", "place", "before"]
     places = ends.select(place).distinct().groupBy("owner").agg(F.collect_list(F.struct("place", "before")).alias("places"))
     near = _surroundings(chosen.join(places, F.col("id") == F.col("owner")).select("id", "text", "places")).groupBy(place).agg(F.min("near").alias("near"))
+    near = stored(near)  # so the next join reads both sides as they are, and Spark can split a passage that very many documents repeat
     known = ends.join(near, place).groupBy(F.col("id").alias("of")).agg(F.collect_list(F.struct("begin", "end", "before", "near")).alias("ends"))
     joined = chosen.join(known, F.col("id") == F.col("of"), "left").select("id", "text", "ends")
     return _cut(joined).withColumn("id", or_null("id")).withColumnRenamed("id", id)
