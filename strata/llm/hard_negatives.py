@@ -152,7 +152,8 @@ def _best_partners(queries: DataFrame, vectors: DataFrame, same_label: bool, kee
     dealt = lambda places: F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(places)).cast("int")
     asked = stored(_blocks(queries, "q", blocks).withColumn("copy", dealt(copies))).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
     given = vectors.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    found = given.join(asked, ["lane", "copy"]).drop("lane", "copy").mapInArrow(run, "query long, limit int, id long, score long")
+    # The stored size of the queries doesn't show that every lane gets a copy, so Spark might broadcast them all.
+    found = given.join(asked.hint("merge"), ["lane", "copy"]).drop("lane", "copy").mapInArrow(run, "query long, limit int, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query", "limit").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= keep)
 

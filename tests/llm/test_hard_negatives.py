@@ -45,6 +45,14 @@ def test_results_agree_with_a_recount(spark, monkeypatch):
     assert hard_negatives.mine_hard_negatives(frame.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_queries_are_not_broadcast(spark):
+    """Every lane has a copy of the queries, so a broadcast would hold many times their size."""
+    rows = [(n, [float(n % 7), float(n % 5)], n % 3) for n in range(60)]
+    found = hard_negatives.mine_hard_negatives(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), F.col("vec_id") % 10 == 0)
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [lane" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 @pytest.mark.parametrize(("width", "largest"), [(1, 3), (64, 300), (3000, 256), (40, 2_000_000)])
 def test_products_are_exact(width, largest):
     rng = np.random.default_rng(width)
