@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import calendar_months_between, match_key
@@ -299,14 +299,29 @@ def aggregated_sales(star: DataFrame) -> DataFrame:
 
     ``by_year``, ``by_country`` and ``by_category`` tell which columns a row is grouped by, as
     a NULL may also be a missing date, customer or product.  Subtotals count each order
-    and customer once.  Lines of an order are summed per category first, so the eight
-    groupings multiply those sums and not the lines.
+    and customer once.  For that, each one's different years, countries and categories are
+    put in one list.  Those with equal lists are counted together, and of a list only the
+    first entry that reaches a subtotal counts there.  So subtotals are formed from few rows.
     """
-    groups = ["order_year", "country", "category"]
-    orders = star.withColumn("order_year", F.year("order_date")).groupBy(*groups, "order_number", "customer_key").agg(
-        F.sum(F.col("sales_amount").cast("long")).alias("sales"), F.sum(F.col("quantity").cast("long")).alias("units"), F.count(F.lit(1)).alias("lines"))
-    flags = [(F.grouping(c) == 0).alias(f"by_{c.removeprefix('order_')}") for c in groups]
-    totals = orders.cube(*groups).agg(
-        *flags, F.sum("sales").alias("total_sales"), F.sum("units").alias("total_quantity"), F.sum("lines").alias("line_count"),
-        F.countDistinct("order_number").alias("order_count"), F.countDistinct("customer_key").alias("customer_count"))
-    return totals.select("by_year", "by_country", "by_category", *groups, "total_sales", "total_quantity", "line_count", "order_count", "customer_count")
+    groups, flags = ["order_year", "country", "category"], ["by_year", "by_country", "by_category"]
+    amounts = {"sales": F.col("sales_amount"), "units": F.col("quantity"), "lines": F.lit(1)}
+
+    def entry(order: Column, customer: Column, **given: Column) -> Column:
+        return F.struct(order.cast("string").alias("order_number"), customer.cast("long").alias("customer_key"),
+                        *[given.get(name, F.lit(None)).cast("long").alias(name) for name in amounts])
+
+    none = F.lit(None)
+    # The amounts belong to no order or customer, so their list is the only one that holds any.
+    entries = F.array(entry(none, none, **amounts), entry(F.col("order_number"), none), entry(none, F.col("customer_key")))
+    places = star.select(F.year("order_date").alias("order_year"), "country", "category", F.inline(entries)).groupBy(
+        *groups, "order_number", "customer_key").agg(*[F.sum(name).alias(name) for name in amounts])
+    lists = places.groupBy("order_number", "customer_key").agg(F.sort_array(F.collect_list(F.struct(*groups, *amounts))).alias("places")).groupBy(
+        "places").agg(F.count("order_number").alias("orders"), F.count("customer_key").alias("customers"))
+    for flag in flags:
+        lists = lists.withColumn(flag, F.explode(F.array(F.lit(True), F.lit(False))))
+    reached = F.transform("places", lambda place: F.struct(*[F.when(F.col(flag), place[c]).alias(c) for flag, c in zip(flags, groups)]))
+    first = F.transform("reached", lambda place, n: F.array_position("reached", place) == n + 1)
+    rows = lists.withColumn("reached", reached).select(*flags, "orders", "customers", F.inline(F.arrays_zip("reached", "places", first.alias("first"))))
+    return rows.groupBy(*flags, *[F.col(f"reached.{c}").alias(c) for c in groups]).agg(
+        F.sum("places.sales").alias("total_sales"), F.sum("places.units").alias("total_quantity"), F.sum("places.lines").alias("line_count"),
+        F.sum(F.when(F.col("first"), F.col("orders"))).alias("order_count"), F.sum(F.when(F.col("first"), F.col("customers"))).alias("customer_count"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 from strata import jobs
+from strata.plans import reports
 
 
 def _plan(df) -> str:
@@ -37,3 +38,8 @@ def test_single_partition_exchange_only_over_bucket_sizes(spark, data_root):
         for i in found:
             # the only single-partition exchange feeds the running sum over per-bucket row counts
             assert any("HashAggregate" in x for x in lines[i + 1:i + 3]), name
+
+
+def test_subtotals_do_not_multiply_lines(spark, data_root):
+    star = jobs.sales_star_flat(spark, os.path.join(data_root, "sf0.001"))
+    assert "Expand" not in _plan(reports.aggregated_sales(star))
