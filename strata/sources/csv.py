@@ -51,9 +51,11 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
 
 def write_extract(df: DataFrame, path: str) -> None:
     """Write a table as a comma-separated extract with a header row and
-    unquoted values, spaces kept; NULL becomes an empty field."""
+    unquoted values, spaces kept; NULL becomes an empty field.  Its files are
+    compressed, as text repeats much."""
     (
         df.write.mode("overwrite")
+        .option("compression", "gzip")
         .option("header", True)
         .option("sep", ",")
         .option("quote", "")

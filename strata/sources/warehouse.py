@@ -102,7 +102,7 @@ class Warehouse:
 
     def _create(self, name: str, ddl: str, path: str, partition_by: str = "") -> None:
         # Without partitions, a table also reads the folders of streamed batches beneath its own.
-        how = f"PARTITIONED BY ({partition_by})" if partition_by else "OPTIONS (recursiveFileLookup 'true')"
+        how = f"OPTIONS (compression 'zstd') PARTITIONED BY ({partition_by})" if partition_by else "OPTIONS (compression 'zstd', recursiveFileLookup 'true')"
         self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet {how} LOCATION '{path}'")
 
     def bind_table(self, layer: str, table: str, ddl: str) -> str:
@@ -238,7 +238,7 @@ class Warehouse:
     def write_result(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Store a result as a table (schema taken from ``df``) and return it read back."""
         path = self.path(layer, table)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
         name = self.name(layer, table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.catalog.createTable(name, path=path, source="parquet")

@@ -279,3 +279,17 @@ def test_a_failing_check_does_not_stop_the_others(spark, scratch):
     found = {r.check_name: (r.violations, r.passed) for r in checks.run_suite(wh, results, "suite").collect()}
     assert found == {"broken": (None, False), "clean": (0, True), "dirty": (3, False)}
     assert "no such day" in wh.read("audit", "suite__errors").first()["error"]
+
+
+def test_stored_files_are_small(spark, scratch):
+    """Extracts and tables are compressed well: the text of a million characters takes less than a tenth."""
+    rows = spark.range(20_000, numPartitions=1).selectExpr("concat('AA_', id % 7) id", "repeat('Bikes', 5) cat", "repeat('Roads', 5) subcat", "'Yes' maintenance")
+    write_extract(rows, os.path.join(scratch, "extract"))
+    files = [f for f in os.listdir(os.path.join(scratch, "extract")) if f.startswith("part-")]
+    assert sum(os.path.getsize(os.path.join(scratch, "extract", f)) for f in files) < 100_000
+    assert ingest_csv(spark, os.path.join(scratch, "extract"), "erp_px_cat_g1v2").exceptAll(rows).isEmpty()
+    wh = Warehouse(spark, os.path.join(scratch, "warehouse"), prefix="small_")
+    wh.create_layers()
+    wh.write_version(rows, "silver", "texts")
+    stored = [os.path.join(d, f) for d, _, names in os.walk(os.path.join(scratch, "warehouse")) for f in names if f.endswith(".parquet")]
+    assert stored and all(f.endswith(".zstd.parquet") or ".zstd." in f for f in stored)
