@@ -40,6 +40,8 @@ def test_single_partition_exchange_only_over_bucket_sizes(spark, data_root):
             assert any("HashAggregate" in x for x in lines[i + 1:i + 3]), name
 
 
-def test_subtotals_do_not_multiply_lines(spark, data_root):
-    star = jobs.sales_star_flat(spark, os.path.join(data_root, "sf0.001"))
-    assert "Expand" not in _plan(reports.aggregated_sales(star))
+def test_subtotals_do_not_multiply_lines(spark):
+    star = spark.sql("SELECT 'A' order_number, id customer_key, DATE'2013-01-01' order_date, 'DE' country, 'Bikes' category, 5 sales_amount, 1 quantity FROM range(3)")
+    totals = reports.aggregated_sales(star)
+    assert "Expand" not in _plan(totals)
+    assert {(r.total_sales, r.line_count, r.order_count, r.customer_count) for r in totals.collect()} == {(15, 3, 1, 3)} and totals.count() == 8
