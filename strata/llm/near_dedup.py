@@ -1,16 +1,15 @@
 """Near duplicates by an LSH forest, confirmed on full shingle sets.
 
 Each document's set of word shingles gets a MinHash signature.  The forest
-reads it in several orders, each a tree: documents that share a long enough
-beginning of an order form a region.  Regions that are too large are split by
-longer beginnings, so depth adapts to how crowded a part of the forest is.
+reads it in several orders, each a tree: documents that share the beginning of an
+order form a region.
 
 Within regions, documents whose signatures agree well enough are joined into
 clusters, which only serve to bring similar documents together: each cluster's
 shingle sets are then built again and compared exactly, all with all, as one
-matrix product.  Clusters too large for a task are spread over several, each
-with the same sample of the cluster; documents that found no link to the
-cluster's main part are afterwards compared with every other member.
+matrix product.  Regions and clusters too large for a task are spread over several,
+each with the same sample of the group; documents that found no link to the
+group's main part are afterwards compared with every other member.
 """
 
 from __future__ import annotations
@@ -28,13 +27,12 @@ from strata.llm.texts import flat, groups, lower_case, mix, or_null, shingle_has
 
 #: Trees, and MinHash values in each tree's order.
 TREES, VALUES = 16, 8
-#: Values that documents of a region share at least, and more for regions of over MOST_IN_REGION documents.
-DEPTHS = (3, 5, 8)
-MOST_IN_REGION = 1000
+#: Values that documents of a region share at least.
+DEPTH = 3
 #: Signatures must agree in this share below the similarity sought: four standard deviations.
 SLACK = 0.14
-#: Documents that are compared all with all in one task.
-MOST_COMPARED = 512
+#: Documents whose signatures, or whose full sets, are compared all with all in one task.
+MOST_IN_REGION, MOST_COMPARED = 1000, 512
 _SEEDS = np.random.default_rng(9).integers(1, 1 << 63, TREES * VALUES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -123,26 +121,10 @@ def _grouped_links(rows: DataFrame, find: Callable[[pa.Table], list[tuple[int, i
 
 
 def _regions(sketches: DataFrame) -> DataFrame:
-    """Rows (key, id, signature): each tree's regions of two documents or more, split by depth where crowded."""
+    """Rows (node, component): the documents of each tree's regions."""
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    waiting = sketches.select("id", "signature", trees.alias("tree"))
-    found = None
-    for level, depth in enumerate(DEPTHS):
-        key = F.xxhash64("tree", F.expr(f"substring(signature, tree * {2 * VALUES} + 1, {2 * depth})"))
-        last = level == len(DEPTHS) - 1
-        rows = waiting.select("id", "tree", key.alias("key"))
-        sizes = stored(rows.groupBy("key").count().where("count > 1"))
-        here = rows.join(sizes, "key")
-        if last:  # what shares a whole order is alike throughout; each tree parts it differently, so the parts connect
-            share = F.when(F.col("count") > MOST_IN_REGION, F.pmod(F.xxhash64("id", "tree"), F.ceil(F.col("count") / MOST_IN_REGION))).otherwise(0)
-            here = here.withColumn("key", F.xxhash64("key", share))
-        part = (here if last else here.where(F.col("count") <= MOST_IN_REGION)).select("id", "key")
-        found = part if found is None else found.union(part)
-        if last or sizes.where(F.col("count") > MOST_IN_REGION).isEmpty():
-            break
-        crowded = stored(here.where(F.col("count") > MOST_IN_REGION).select("id", "tree"))
-        waiting = crowded.join(sketches.select("id", "signature"), "id")
-    return stored(found).join(sketches.select("id", "signature"), "id")
+    beginning = F.expr(f"substring(signature, tree * {2 * VALUES} + 1, {2 * DEPTH})")
+    return sketches.select("id", "signature", trees.alias("tree")).select(F.col("id").alias("node"), F.xxhash64("tree", beginning).alias("component"))
 
 
 def _alike(least: float) -> Callable[[pa.Table], list[tuple[int, int]]]:
@@ -195,24 +177,28 @@ def _similar(size: int, percent: int) -> Callable[[pa.Table], list[tuple[int, in
     return find
 
 
-def _confirmed(documents: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """Exact links within clusters (node, component); ``documents`` (id, text) holds each node once, as its id."""
-    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    places = stored(clusters.join(sizes, "component"))
-    half = MOST_COMPARED // 2
+def _links_within(grouped: DataFrame, rows: DataFrame, find: Callable[[pa.Table], list[tuple[int, int]]], most: int) -> DataFrame:
+    """Links that connect whatever ``find`` links within groups (node, component) of any size.
+
+    ``rows`` holds each node once, as its id, with what ``find`` compares.  A task gets
+    about ``most`` members of a group at once.
+    """
+    sizes = grouped.groupBy("component").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    places = stored(grouped.join(sizes, "component"))
+    half = most // 2
     parts = F.ceil(F.col("members") / half).cast("int")
-    large = F.col("members") > MOST_COMPARED
-    # The sample goes to every task of the cluster, other members to one.
+    large = F.col("members") > most
+    # The sample goes to every task of the group, other members to one.
     sampled = F.pmod(F.xxhash64("node", F.lit(1)), F.col("members")) < half
     spread = F.when(~large, F.array(F.lit(0))).when(sampled, F.sequence(F.lit(0), parts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("node"), parts).cast("int")))
-    texts = lambda keys: documents.join(keys, F.col("id") == F.col("node")).select("id", "key", "text")
+    compared = lambda keys: rows.join(keys, F.col("id") == F.col("node")).drop("node")
     keys = places.select("node", F.explode(spread).alias("part"), "component").select("node", F.xxhash64("component", "part").alias("key"))
-    links = stored(_grouped_links(texts(keys), _similar(size, percent)))
+    links = stored(_grouped_links(compared(keys), find))
     crowded = stored(places.where(large))
     if crowded.isEmpty():
         return links
-    # Members outside their cluster's main part meet all the others.
+    # Members outside their group's main part meet all the others.
     joined = connected_components(links).withColumnsRenamed({"node": "n", "component": "linked"})
     state = stored(crowded.join(joined, F.col("node") == F.col("n"), "left").select("node", "component", "members", F.coalesce("linked", "node").alias("linked")))
     main = state.groupBy("component", "linked").count().groupBy(F.col("component").alias("c")).agg(F.max_by("linked", F.struct("count", "linked")).alias("main"))
@@ -223,7 +209,7 @@ def _confirmed(documents: DataFrame, clusters: DataFrame, size: int, percent: in
     hosts = state.join(blocks, F.col("component") == F.col("c")).select(
         "node", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"))
     keys = guests.union(hosts).distinct().select("node", F.xxhash64("component", "part", "block").alias("key"))
-    return links.union(stored(_grouped_links(texts(keys), _similar(size, percent))))
+    return links.union(stored(_grouped_links(compared(keys), find)))
 
 
 def find_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -243,11 +229,11 @@ def find_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text
     # Equal sets count once from here on, as one of their rows.
     alike = stored(sketches.where("n_shingles > 0").groupBy("look", "n_shingles")
                    .agg(F.min("node").alias("node"), F.min("id").alias("first"), F.first("signature").alias("signature")))
-    regions = _regions(alike.select(F.col("node").alias("id"), "signature"))
-    clusters = connected_components(_grouped_links(regions, _alike(percent / 100 - SLACK)))
+    looks = alike.select(F.col("node").alias("id"), "signature")
+    clusters = connected_components(_links_within(_regions(looks), looks, _alike(percent / 100 - SLACK), MOST_IN_REGION))
     # Rows that agree in id and text are the same node, whose text is compared once.
     texts = stored(chosen.join(clusters, "node", "left_semi").groupBy(F.col("node").alias("id")).agg(F.first("text").alias("text")))
-    components = connected_components(_confirmed(texts, clusters, shingle_words, percent))
+    components = connected_components(_links_within(clusters, texts, _similar(shingle_words, percent), MOST_COMPARED))
     nodes = alike.join(components, "node", "left").select("look", "n_shingles", "first", F.coalesce("component", "node").alias("component"))
     final = stored(nodes.join(nodes.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("look", "n_shingles", "component_id"))
     joined = sketches.select("id", "look", "n_shingles").join(final, ["look", "n_shingles"], "left")

@@ -172,6 +172,18 @@ def test_a_large_family_of_near_copies_stays_whole(spark, monkeypatch):
     assert {r["component_id"] for r in near_dedup.find_near_copies(pages, shingle_words=2).collect()} == {0}
 
 
+def test_pairs_in_crowded_regions_are_found(spark, monkeypatch):
+    """Form letters share many words, so they crowd the same regions; each has just one near copy, barely similar enough."""
+    rng = random.Random(21)
+    form, texts = _prose(rng, 91), {}
+    for n in range(0, 300, 2):
+        own = _prose(rng, 45).split()
+        texts[n], texts[n + 1] = f"{form} {' '.join(own)}", f"{form} {' '.join(own[:31] + _prose(rng, 14).split())}"
+    monkeypatch.setattr(near_dedup, "MOST_IN_REGION", 2)
+    found = _by_id(near_dedup.find_near_copies(spark.createDataFrame([(None, n, t, None, None) for n, t in texts.items()], SCHEMA), shingle_words=2))
+    assert {n: row["component_id"] for n, row in found.items()} == {n: n - n % 2 for n in texts}
+
+
 def test_near_copies_with_missing_or_repeated_ids(spark):
     """Rows that share an id, or have none, don't connect the texts that each of them resembles."""
     rng = random.Random(7)
