@@ -21,7 +21,17 @@ def distinct_rows(df: DataFrame, exprs: Sequence[Column | str]) -> DataFrame:
     return df.select(*exprs).distinct()
 
 
+#: About how many rows a task counts at once where most of them differ.
+ROWS_IN_TASK = 1_000_000
+
+
 def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     """Rows present more than once (all columns equal, NULL equal to NULL),
-    each once, with its number of copies."""
-    return count_by(df, df.columns, name, having=F.col(name) > 1)
+    each once, with its number of copies.
+
+    As most rows differ, counting keeps nearly all of them in memory.  So they are
+    first dealt out to tasks of ``ROWS_IN_TASK`` rows, copies of a row to several.
+    """
+    tasks = df.count() // ROWS_IN_TASK + 1
+    dealt = df.withColumn("_deal", F.monotonically_increasing_id() % 8).repartition(tasks, *df.columns, "_deal")
+    return count_by(dealt, df.columns, name, having=F.col(name) > 1)

@@ -12,6 +12,7 @@ from strata.operators import (
     derive_end_dates,
     repeated_rows,
 )
+from strata.operators import aggregates
 from strata.operators import quality as q
 from strata.plans import silver
 
@@ -96,3 +97,12 @@ def test_quality_primitives(spark):
     text = spark.createDataFrame([(" a",), ("b ",), ("c",), (None,), ("\td",)], "v string")
     long = q.unpivot_text(text, "t", ["v"])
     assert sorted(r.value for r in q.check_whitespace(long).collect()) == [" a", "b "]
+
+
+def test_repeated_rows_are_counted_in_tasks_of_limited_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(aggregates, "ROWS_IN_TASK", 50)
+    df = spark.range(500).selectExpr("if(id < 300, NULL, id DIV 2) AS a", "if(id < 300, 'x', 'y') AS b")
+    found = repeated_rows(df)
+    found.explain()
+    assert "11), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(None, "x", 300), *((k, "y", 2) for k in range(150, 250))], key=str)
