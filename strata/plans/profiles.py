@@ -11,7 +11,9 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     values, shortest and longest length, and the most common value (of several, the lowest).
 
     Equal values are counted first, so a common value never piles up in one task, and
-    each table is read once.  Only U+0020 counts as a space.
+    each table is read once.  Only U+0020 counts as a space.  The lengths are exact
+    percentiles: with these Spark keeps one entry per column in memory, where minimum
+    and maximum would have it sort all values by column for the most common one.
     """
     spark = next(iter(tables.values())).sparkSession
     place = "table_name string, column_name string"
@@ -24,9 +26,10 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     value, n = F.col("value"), F.col("n")
     blank = F.trim(value) == ""
     rows_with = lambda condition: F.coalesce(F.sum(F.when(condition, n)), F.lit(0).cast("long"))
+    lengths = F.percentile(F.char_length("value"), F.array(F.lit(0.0), F.lit(1.0)))
     top = F.min(F.when(value.isNotNull(), F.struct((-n).alias("n"), "value")))
     return counted.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("row_count"), rows_with(value.isNull()).alias("null_count"), rows_with(blank).alias("blank_count"),
         rows_with(~blank & (value.startswith(" ") | value.endswith(" "))).alias("padded_count"), F.count("value").alias("distinct_count"),
-        F.min(F.char_length("value")).alias("min_length"), F.max(F.char_length("value")).alias("max_length"), top.alias("top"),
+        lengths[0].cast("int").alias("min_length"), lengths[1].cast("int").alias("max_length"), top.alias("top"),
     ).select("*", F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.n"), F.lit(0).cast("long")).alias("top_count")).drop("top")

@@ -14,7 +14,7 @@ from strata.operators import (
 )
 from strata.operators import aggregates
 from strata.operators import quality as q
-from strata.plans import silver
+from strata.plans import profiles, silver
 
 
 def test_keep_latest_and_null_ids(spark):
@@ -106,3 +106,11 @@ def test_repeated_rows_are_counted_in_tasks_of_limited_size(spark, monkeypatch,
     found.explain()
     assert "11), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert sorted(map(tuple, found.collect()), key=str) == sorted([(None, "x", 300), *((k, "y", 2) for k in range(150, 250))], key=str)
+
+
+def test_profiles_do_not_sort_all_values(spark, capsys):
+    df = spark.createDataFrame([("a ",), ("bcd",), ("bcd",), (" ",), (None,)], "text string")
+    found = profiles.profile_columns({"t": df, "empty": df.where("false")})
+    found.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect())) == [("empty", "text", 0, 0, 0, 0, 0, None, None, None, 0), ("t", "text", 5, 1, 1, 1, 3, 1, 3, "bcd", 2)]
