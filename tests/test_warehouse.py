@@ -293,3 +293,19 @@ def test_stored_files_are_small(spark, scratch):
     wh.write_version(rows, "silver", "texts")
     stored = [os.path.join(d, f) for d, _, names in os.walk(os.path.join(scratch, "warehouse")) for f in names if f.endswith(".parquet")]
     assert stored and all(f.endswith(".zstd.parquet") or ".zstd." in f for f in stored)
+
+
+def test_silver_suite_cleanses_each_table_once(spark, scratch, monkeypatch):
+    """Checks read stored tables; one that can't be cleansed only fails its own checks."""
+    from strata import jobs
+    from strata.plans import checks
+
+    rows = {t: [tuple("1" for _ in columns)] for t, columns in schemas.BRONZE_COLUMNS.items()}
+    rows["crm_cust_info"] = [("1", "K1", "Ann", "Lee", "S", "F", "2020-01-01")]
+    for t in schemas.TABLE_ORDER:  # the products' start date is no date
+        spark.createDataFrame(rows[t], schemas.bronze_schema(t)).write.parquet(f"{scratch}/raw/{t}.parquet")
+    seen, all_checks = {}, checks.silver_layer_checks
+    monkeypatch.setattr(checks, "silver_layer_checks", lambda raw, cleansed, as_of: seen.update(cleansed) or all_checks(raw, cleansed, as_of))
+    found = {r.check_name: r.violations for r in jobs.quality_suite_silver(spark, f"{scratch}/raw", f"{scratch}/warehouse").collect()}
+    assert [t for t, df in seen.items() if any(f"{scratch}/raw" in file for file in df.inputFiles())] == ["crm_prd_info"]
+    assert len(found) == 14 and found["check_product_date_order"] is None and found["check_product_cost"] == found["check_customer_id_keys"] == 0
