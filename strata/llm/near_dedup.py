@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from strata.llm.components import connected_components
+from strata.llm.components import connected_components, rank
 from strata.llm.storage import stored
 from strata.llm.texts import flat, groups, lower_case, mix, or_null, shingle_hashes, whole_id
 
@@ -90,10 +90,10 @@ def _by_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 class _Links:
-    """Joins rows of a task into groups and remembers the links that did so."""
+    """Joins rows of a task into groups."""
 
     def __init__(self, count: int) -> None:
-        self.parent, self.kept = list(range(count)), []
+        self.parent = list(range(count))
 
     def root(self, x: int) -> int:
         while self.parent[x] != x:
@@ -106,18 +106,21 @@ class _Links:
             x, y = self.root(a), self.root(b)
             if x != y:
                 self.parent[max(x, y)] = min(x, y)
-                self.kept.append((a, b))
+
+    def to_first(self) -> list[tuple[int, int]]:
+        """A link from each group's first row to each of its others; tasks that find the same group mostly agree in them."""
+        return [(first, x) for x in range(len(self.parent)) if (first := self.root(x)) != x]
 
 
 def _grouped_links(rows: DataFrame, find: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
-    """Links (a, b) between ids of rows with the same ``key``; ``find`` gets whole keys, sorted."""
+    """Links (a, b) between ids of rows with the same ``key``; ``find`` gets whole keys, each in order of rank."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _by_key(batches):
             ids = table.column("id").to_numpy()
             pairs = np.array(find(table), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
 
-    return rows.repartition("key").sortWithinPartitions("key", "id").mapInArrow(run, "a long, b long")
+    return rows.repartition("key").sortWithinPartitions("key", rank("id"), "id").mapInArrow(run, "a long, b long")
 
 
 def _regions(sketches: DataFrame) -> DataFrame:
@@ -142,7 +145,7 @@ def _alike(least: float) -> Callable[[pa.Table], list[tuple[int, int]]]:
                 links.join(zip(apart[agree].tolist(), (apart[agree] + step).tolist()))
                 group = np.array([links.root(x) for x in range(len(keys))]) if step < 4 or step % 16 == 0 else group
             step += 1
-        return links.kept
+        return links.to_first()
 
     return find
 
@@ -172,7 +175,7 @@ def _similar(size: int, percent: int) -> Callable[[pa.Table], list[tuple[int, in
             both = common.astype(np.int64)
             near = np.triu(100 * both >= percent * (count[:, None] + count - both), 1) & (both > 0)
             links.join((start + np.argwhere(near)).tolist())
-        return links.kept
+        return links.to_first()
 
     return find
 
@@ -188,8 +191,8 @@ def _links_within(grouped: DataFrame, rows: DataFrame, find: Callable[[pa.Table]
     half = most // 2
     parts = F.ceil(F.col("members") / half).cast("int")
     large = F.col("members") > most
-    # The sample goes to every task of the group, other members to one.
-    sampled = F.pmod(F.xxhash64("node", F.lit(1)), F.col("members")) < half
+    # The sample goes to every task of the group, other members to one.  It has the lowest ranks, so that tasks link to the same documents.
+    sampled = (rank("node") / F.lit(2.0 ** 64) + 0.5) * F.col("members") < half
     spread = F.when(~large, F.array(F.lit(0))).when(sampled, F.sequence(F.lit(0), parts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("node"), parts).cast("int")))
     compared = lambda keys: rows.join(keys, F.col("id") == F.col("node")).drop("node")
@@ -199,7 +202,7 @@ def _links_within(grouped: DataFrame, rows: DataFrame, find: Callable[[pa.Table]
     if crowded.isEmpty():
         return links
     # Members outside their group's main part meet all the others.
-    joined = connected_components(links).withColumnsRenamed({"node": "n", "component": "linked"})
+    joined = stored(connected_components(links).withColumnsRenamed({"node": "n", "component": "linked"}))
     state = stored(crowded.join(joined, F.col("node") == F.col("n"), "left").select("node", "component", "members", F.coalesce("linked", "node").alias("linked")))
     main = state.groupBy("component", "linked").count().groupBy(F.col("component").alias("c")).agg(F.max_by("linked", F.struct("count", "linked")).alias("main"))
     loose = stored(state.join(main, F.col("component") == F.col("c")).where("linked <> main").select("node", "component", "members"))
@@ -209,7 +212,8 @@ def _links_within(grouped: DataFrame, rows: DataFrame, find: Callable[[pa.Table]
     hosts = state.join(blocks, F.col("component") == F.col("c")).select(
         "node", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"))
     keys = guests.union(hosts).distinct().select("node", F.xxhash64("component", "part", "block").alias("key"))
-    return links.union(stored(_grouped_links(compared(keys), find)))
+    # What is joined so far needs one link a document from here on.
+    return joined.select(F.col("linked").alias("a"), F.col("n").alias("b")).union(stored(_grouped_links(compared(keys), find)))
 
 
 def find_near_copies(documents: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from strata.llm import chunk_dedup, exact_dedup, near_dedup, suffix_dedup
+from strata.llm import chunk_dedup, components, exact_dedup, near_dedup, storage, suffix_dedup
 from strata.llm.components import connected_components
 
 SCHEMA = "text_sha256 int, doc_id long, text string, key string, component string"  # names that operators use too
@@ -200,6 +200,20 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{k: 7 for k in [7, *range(100, 161)]}, 1: 1, 2: 1}
 
 
+def test_components_of_a_dense_group_take_its_links_up_once(spark, monkeypatch):
+    rows = []
+
+    def stored(frame):
+        rows.append((frame := storage.stored(frame)).count())
+        return frame
+
+    monkeypatch.setattr(components, "stored", stored)
+    links = [(a, b) for a in range(60) for b in range(60) if a != b]
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {(r["node"], r["component"]) for r in found} == {(n, 0) for n in range(60)}
+    assert sum(rows) < 60 * 59 / 2 + 5 * 60
+
+
 FINDERS = [exact_dedup.find_exact_copies, suffix_dedup.remove_repeated_strings, chunk_dedup.remove_repeated_passages, near_dedup.find_near_copies]
 
 
